@@ -83,7 +83,7 @@ def _sql(c: str) -> str:
 def us_date(c: str | Column) -> Column:
     """``MM/dd/yyyy`` naming a real calendar day, as a date; else NULL."""
     c = col(c)
-    return F.when(matches(c, US_DATE), F.try_to_date(c, F.lit("MM/dd/yyyy")))
+    return F.when(matches(c, US_DATE), F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def date_part_texts(c: str | Column) -> tuple[Column, Column, Column]:
@@ -105,7 +105,7 @@ def us_date_in_range(c: str | Column, min_year: int = 1900, max_year: int = 2018
           & d.try_cast("int").between(1, 31)
           & (y.try_cast("int") > min_year) & (y.try_cast("int") < max_year))
     if calendar:
-        ok = ok & F.try_to_date(c, F.lit("MM/dd/yyyy")).isNotNull()
+        ok = ok & F.try_to_date(c, "MM/dd/yyyy").isNotNull()
     return F.when(matches(c, US_DATE), ok).otherwise(F.lit(False))
 
 
