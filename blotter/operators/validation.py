@@ -15,23 +15,27 @@ from blotter.functions import cells
 from blotter.functions.rules import INVALID, LABELS, NULL, VALID, Rule
 
 
+def labelled(df: DataFrame, rules: list[Rule], keep: list[str] | None = None) -> DataFrame:
+    """One label column ``_l<i>`` per rule, next to the ``keep`` columns.
+
+    Each rule's expression is built once; later steps refer to it by name,
+    which keeps both the plan and the generated code small.
+    """
+    return df.select(*(keep or []), *[r.label().alias(f"_l{i}") for i, r in enumerate(rules)])
+
+
 def validity_summary(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Count cells per column and label; labels with no cells are absent.
 
-    Output ``(col_name, label, n)``; per column the counts sum to the row count.
+    Output ``(col_name, label, n)``; per column the counts sum to the row
+    count. Each line is unpivoted to one ``(column, label)`` row per rule and
+    counted by one aggregate, which combines map-side into at most three
+    rows per column and task before the shuffle.
     """
-    aggs = []
-    for i, rule in enumerate(rules):
-        label = rule.label()
-        for j, lab in enumerate(LABELS):
-            aggs.append(F.count_if(label == F.lit(lab)).alias(f"n_{i}_{j}"))
-    wide = df.agg(*aggs)
-    stacked = ", ".join(
-        f"'{rule.column}', '{lab}', n_{i}_{j}"
-        for i, rule in enumerate(rules) for j, lab in enumerate(LABELS))
-    long = wide.selectExpr(
-        f"stack({len(rules) * len(LABELS)}, {stacked}) as (col_name, label, n)")
-    return long.where(F.col("n") > 0).select("col_name", "label", F.col("n").cast("bigint"))
+    pairs = F.array(*[F.struct(F.lit(r.column).alias("col_name"), F.col(f"_l{i}").alias("label"))
+                      for i, r in enumerate(rules)])
+    return (labelled(df, rules).select(F.inline(pairs))
+            .groupBy("col_name", "label").agg(F.count(F.lit(1)).alias("n")))
 
 
 def cell_validity(df: DataFrame, rules: list[Rule], id_col: str = "cmplnt_num") -> DataFrame:
@@ -40,11 +44,12 @@ def cell_validity(df: DataFrame, rules: list[Rule], id_col: str = "cmplnt_num")
     A narrow transformation (``inline`` of one struct per rule), so it
     streams through each partition without a shuffle.
     """
+    keep = [id_col] + [r.column for r in rules if r.column != id_col]
     structs = [
         F.struct(F.lit(r.column).alias("col_name"), F.col(r.column).alias("value"),
-                 F.lit(r.base_type).alias("base_type"), r.label().alias("label"))
-        for r in rules]
-    return (df.select(F.col(id_col).alias(id_col), F.inline(F.array(*structs)))
+                 F.lit(r.base_type).alias("base_type"), F.col(f"_l{i}").alias("label"))
+        for i, r in enumerate(rules)]
+    return (labelled(df, rules, keep).select(F.col(id_col), F.inline(F.array(*structs)))
             .select(id_col, "col_name", "value", "base_type", "label"))
 
 
@@ -53,39 +58,30 @@ def quality_audit(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
     ``n_missing`` counts NULL or '' cells, ``n_space`` cells of one space;
     ``min_text``/``max_text`` and the exact ``n_distinct`` skip NULL, '' and
-    ' '. The counts come from one aggregate; distinct values from a second
-    aggregate over ``(column, value)`` pairs, which partial aggregation
-    shrinks before the shuffle even for columns with few values.
+    ' '. Each line is unpivoted once into ``(column, value, label)`` rows.
+    Per-column counts and extremes come from one aggregate; distinct values
+    from a second aggregate over ``(column, value)``, which partial
+    aggregation shrinks before the shuffle even for columns with few values.
     """
-    counts = []
-    for i, r in enumerate(rules):
-        c = F.col(r.column)
-        label = r.label()
-        present = cells.is_present(c, cells.MISSING_OR_SPACE)
-        counts += [
-            F.count_if(cells.is_missing(c, cells.MISSING)).alias(f"m{i}"),
-            F.count_if(c == F.lit(" ")).alias(f"s{i}"),
-            F.count_if(label == F.lit(VALID)).alias(f"v{i}"),
-            F.count_if(label == F.lit(INVALID)).alias(f"x{i}"),
-            F.count_if(label == F.lit(NULL)).alias(f"z{i}"),
-            F.min(F.when(present, c)).alias(f"lo{i}"),
-            F.max(F.when(present, c)).alias(f"hi{i}"),
-        ]
-    wide = df.agg(F.count(F.lit(1)).alias("n_rows"), *counts)
-    rows = ", ".join(
-        f"'{r.column}', n_rows, m{i}, s{i}, v{i}, x{i}, z{i}, lo{i}, hi{i}"
-        for i, r in enumerate(rules))
-    per_col = wide.selectExpr(
-        f"stack({len(rules)}, {rows}) as "
-        "(col_name, n_rows, n_missing, n_space, n_valid, n_invalid, n_null, min_text, max_text)")
-
-    pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(r.column).alias("col_name"), F.col(r.column).alias("value"))
-        for r in rules])))
-    distinct = (pairs.where(cells.is_present("value", cells.MISSING_OR_SPACE))
-                .select("col_name", "value").distinct()
+    keep = [r.column for r in rules]
+    cells_ = labelled(df, rules, keep).select(F.inline(F.array(*[
+        F.struct(F.lit(r.column).alias("col_name"), F.col(r.column).alias("value"),
+                 F.col(f"_l{i}").alias("label"))
+        for i, r in enumerate(rules)])))
+    v = F.col("value")
+    present = cells.is_present(v, cells.MISSING_OR_SPACE)
+    per_col = cells_.groupBy("col_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(cells.is_missing(v, cells.MISSING)).alias("n_missing"),
+        F.count_if(v == F.lit(" ")).alias("n_space"),
+        F.count_if(F.col("label") == VALID).alias("n_valid"),
+        F.count_if(F.col("label") == INVALID).alias("n_invalid"),
+        F.count_if(F.col("label") == NULL).alias("n_null"),
+        F.min(F.when(present, v)).alias("min_text"),
+        F.max(F.when(present, v)).alias("max_text"))
+    distinct = (cells_.where(present).select("col_name", "value").distinct()
                 .groupBy("col_name").agg(F.count(F.lit(1)).alias("n_distinct")))
-
+    # One row per rule on each side.
     out = per_col.join(F.broadcast(distinct), "col_name", "left")
     n_distinct = F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint")
     n_present = F.col("n_rows") - F.col("n_missing") - F.col("n_space")

@@ -53,12 +53,12 @@ def radius_boxes(spark: SparkSession, tables_dir: str, radii=RADII) -> DataFrame
 
 def season_list_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Game items of the stored team-season pages."""
-    return S.season_list_items(read_table(spark, tables_dir, "season_pages"))
+    return S.season_list_items(read_table(spark, tables_dir, "season_pages", spread="url"))
 
 
 def game_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date, attendance and venue blocks of the stored game pages."""
-    return S.game_page_fields(read_table(spark, tables_dir, "game_pages"))
+    return S.game_page_fields(read_table(spark, tables_dir, "game_pages", spread="url"))
 
 
 def schedule(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def typed_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None =
     with each line's reason. Both are overwritten on a re-run, never appended.
     """
     base = out_dir or fresh_dir(spark, "typed_complaints")
-    raw = read_table(spark, tables_dir, "complaints")
+    raw = read_table(spark, tables_dir, "complaints", spread=KEY)
     reason = quarantine_reason()
     (raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(f"{base}/quarantine"))
