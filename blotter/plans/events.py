@@ -194,3 +194,218 @@ def fit_results_text(spark: SparkSession, tables_dir: str, out_dir: str | None =
     path = out_dir or fresh_dir(spark, "fit_results")
     text.write_result_lines(fits(spark, tables_dir), path)
     return text.read_result_lines(spark, path)
+
+
+# --- DuckDB statements of the same results --------------------------------
+
+def _latest_pages(table: str) -> str:
+    return (f"(SELECT url, arg_max(html, fetched_at) AS html FROM {table} "
+            f"WHERE http_status = 200 GROUP BY url)")
+
+
+def _visible(h: str) -> str:
+    for pat in (r"(?s)<!--.*?-->", r"(?is)<script\b[^>]*>.*?</script\s*>",
+                r"(?is)<style\b[^>]*>.*?</style\s*>"):
+        h = f"regexp_replace({h}, '{pat}', '', 'g')"
+    return h
+
+
+def _text(x: str) -> str:
+    return f"trim(regexp_replace(regexp_replace({x}, '(?s)<[^>]*>', '', 'g'), '[\\t\\r\\n]', '', 'g'))"
+
+
+SEASON_ITEMS_SQL = f"""
+SELECT page_url, CAST(item_no AS INT) AS item_no, {_text('item')} AS text,
+  CASE WHEN regexp_matches(item, '(?is)<a\\b[^>]*\\bhref\\s*=')
+       THEN regexp_extract(item, '(?is)<a\\b[^>]*\\bhref\\s*=\\s*["'']([^"'']*)["'']', 1) END AS href
+FROM (SELECT url AS page_url, unnest(l) AS item, generate_subscripts(l, 1) AS item_no FROM (
+  SELECT url, regexp_extract_all({_visible('html')},
+    '(?is)<li\\b[^>]*\\bclass\\s*=\\s*(?:"result"|''result'')[^>]*>(.*?)</li\\s*>', 1) AS l
+  FROM {_latest_pages('season_pages')}))"""
+
+GAME_FIELDS_SQL = f"""
+SELECT url, {_text('c[1]')} AS date_text, {_text('c[3]')} AS attendance_text, {_text('c[4]')} AS venue_text
+FROM (SELECT url, regexp_extract_all(regexp_extract({_visible('html')},
+    '(?is)<div\\b[^>]*\\bclass\\s*=\\s*(?:"scorebox_meta"|''scorebox_meta'')[^>]*>((?:\\s*<div\\b[^>]*>.*?</div\\s*>)*)', 1),
+    '(?is)<div\\b[^>]*>(.*?)</div\\s*>', 1) AS c
+  FROM {_latest_pages('game_pages')})"""
+
+SCHEDULE_SQL = f"""
+WITH items AS ({SEASON_ITEMS_SQL}), fields AS ({GAME_FIELDS_SQL}),
+g AS (SELECT regexp_extract(page_url, '/teams/([^/]+)/([0-9]+)\\.html', 1) AS team_code,
+             TRY_CAST(regexp_extract(page_url, '/teams/([^/]+)/([0-9]+)\\.html', 2) AS INT) AS season,
+             CASE WHEN regexp_matches(href, '^[A-Za-z][A-Za-z0-9+.-]*://') THEN href
+                  WHEN starts_with(href, '/') THEN regexp_extract(page_url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/]+)', 1) || href
+                  ELSE regexp_extract(page_url, '^(.*/)', 1) || href END AS url,
+             TRY_CAST(regexp_extract(text, '^\\s*([0-9]+)\\.', 1) AS INT) AS game_no, text
+      FROM items WHERE href IS NOT NULL)
+SELECT v.site, g.team_code, g.season, g.game_no,
+  CAST(TRY_STRPTIME(CAST(g.season AS VARCHAR) || ' ' ||
+       regexp_extract(text, '\\b(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{{1,2}})\\b', 1) || ' ' ||
+       regexp_extract(text, '\\b(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{{1,2}})\\b', 2),
+       '%Y %b %d') AS DATE) AS game_date,
+  regexp_replace(f.venue_text, '^Venue: ', '') AS venue,
+  CASE WHEN regexp_full_match(replace(regexp_replace(f.attendance_text, '^Attendance: ', ''), ',', ''), '[0-9]+')
+       THEN TRY_CAST(replace(regexp_replace(f.attendance_text, '^Attendance: ', ''), ',', '') AS INT) END AS attendance,
+  contains(text, 'beat') AS win, contains(text, 'lost') AS lost, g.url
+FROM g JOIN fields f USING (url)
+JOIN (SELECT DISTINCT team_code, venue_name, site FROM venues) v
+  ON v.team_code = g.team_code AND v.venue_name = regexp_replace(f.venue_text, '^Venue: ', '')"""
+
+_E2 = "(1/298.257222101) * (2 - 1/298.257222101)"
+RADIUS_BOXES_SQL = f"""
+WITH c AS (SELECT site, any_value(latitude) AS lat, any_value(longitude) AS lon FROM venues GROUP BY site),
+b AS (SELECT site, r AS radius_m, lat, lon,
+        degrees(r / (6378137.0 * (1 - {_E2}) / pow(1 - {_E2} * pow(sin(radians(lat)), 2), 1.5))) AS dlat,
+        degrees(r / (6378137.0 / sqrt(1 - {_E2} * pow(sin(radians(lat)), 2)) * cos(radians(lat)))) AS dlon
+      FROM c, (SELECT unnest([250, 500, 1000, 2000]) AS r))
+SELECT site, CAST(radius_m AS INT) AS radius_m, lat - dlat AS lat_min, lat + dlat AS lat_max,
+  lon - dlon AS lon_min, lon + dlon AS lon_max FROM b"""
+
+_DEC = "CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({c} AS DOUBLE) END"
+EVENT_SUBSETS_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM complaints WHERE cmplnt_num <> 'cmplnt_num'),
+p AS (SELECT cmplnt_num,
+        CASE WHEN regexp_full_match(cmplnt_fr_dt, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+             THEN CAST(TRY_STRPTIME(cmplnt_fr_dt, '%m/%d/%Y') AS DATE) END AS start_date,
+        ofns_desc AS category, {_DEC.format(c='latitude')} AS latitude, {_DEC.format(c='longitude')} AS longitude
+      FROM lines),
+boxes AS ({RADIUS_BOXES_SQL}),
+days AS (SELECT DISTINCT site, game_date FROM ({SCHEDULE_SQL}) WHERE game_date IS NOT NULL)
+SELECT b.radius_m, b.site, p.cmplnt_num, p.start_date, p.category, p.latitude, p.longitude,
+  d.game_date IS NOT NULL AS is_event_day
+FROM p JOIN boxes b ON p.latitude > b.lat_min AND p.latitude < b.lat_max
+                   AND p.longitude > b.lon_min AND p.longitude < b.lon_max
+LEFT JOIN days d ON d.site = b.site AND d.game_date = p.start_date
+WHERE p.start_date >= DATE '2009-01-01' AND p.category <> '' AND p.latitude IS NOT NULL
+  AND p.longitude IS NOT NULL"""
+
+EVENT_SUBSET_COUNTS_SQL = f"""
+SELECT radius_m, site, is_event_day, CAST(count(*) AS BIGINT) AS n,
+  CAST(count(DISTINCT start_date) AS BIGINT) AS n_days, CAST(count(DISTINCT category) AS BIGINT) AS n_categories
+FROM ({EVENT_SUBSETS_SQL}) GROUP BY ALL"""
+
+_GRID = f"""(SELECT b.radius_m, b.site, c.category FROM ({RADIUS_BOXES_SQL}) b,
+  (SELECT DISTINCT ofns_desc AS category FROM complaints WHERE cmplnt_num <> 'cmplnt_num' AND ofns_desc <> ''
+   UNION SELECT 'all') c)"""
+
+DAILY_SERIES_SQL = f"""
+WITH s AS ({EVENT_SUBSETS_SQL}),
+y AS (SELECT radius_m, site, start_date AS day, category, count(*) AS y FROM s GROUP BY ALL
+      UNION ALL SELECT radius_m, site, start_date, 'all', count(*) FROM s GROUP BY ALL),
+days AS (SELECT DISTINCT site, game_date AS day FROM ({SCHEDULE_SQL}) WHERE game_date IS NOT NULL)
+SELECT g.radius_m, g.site, g.category, CAST(d.day AS DATE) AS day, k.day IS NOT NULL AS flag,
+  CAST(coalesce(y.y, 0) AS BIGINT) AS y
+FROM {_GRID} g, (SELECT unnest(generate_series(DATE '2009-01-01', DATE '2015-12-31', INTERVAL 1 DAY)) AS day) d
+LEFT JOIN y ON y.radius_m = g.radius_m AND y.site = g.site AND y.category = g.category AND y.day = d.day
+LEFT JOIN days k ON k.site = g.site AND k.day = d.day"""
+
+
+def _fits_sql(series: str) -> str:
+    """Fits from a dense series ``(radius_m, site, category, day, flag, y)``.
+
+    Two-sided t p-values use the finite series for even degrees of freedom:
+    p = 1 - sin(th) * sum_k c_k cos(th)^(2k), k < df/2, th = atan(|t|/sqrt(df)).
+    """
+    return f"""
+WITH s AS (SELECT radius_m, site, category, count(*) AS n, count(*) FILTER (WHERE flag) AS n1,
+             sum(y) FILTER (WHERE flag) AS s1, sum(y) FILTER (WHERE NOT flag) AS s0, sum(y * y) AS q
+           FROM ({series}) GROUP BY ALL),
+e AS (SELECT *, n - n1 AS n0, coalesce(s1, 0) AS tot1, coalesce(s0, 0) AS tot0,
+        CAST(q AS HUGEINT) * (n - n1) * n1 - CAST(coalesce(s1, 0) AS HUGEINT) * coalesce(s1, 0) * (n - n1)
+          - CAST(coalesce(s0, 0) AS HUGEINT) * coalesce(s0, 0) * n1 AS sse_num FROM s),
+f AS (SELECT *, CASE WHEN tot0 + tot1 = 0 THEN 'no_incidents' WHEN n0 = 0 OR n1 = 0 THEN 'constant_flag'
+                     WHEN sse_num = 0 THEN 'zero_residual' ELSE 'ok' END AS status FROM e),
+t AS (SELECT *, CASE WHEN status IN ('ok', 'zero_residual') THEN tot0 / n0 END AS a,
+        CASE WHEN status IN ('ok', 'zero_residual') THEN tot1 / n1 - tot0 / n0 END AS b,
+        CAST(sse_num AS DOUBLE) / (n0 * n1) / (n - 2) AS s2 FROM f),
+tt AS (SELECT *, CASE WHEN status = 'ok' THEN b / sqrt(s2 * (1.0 / n0 + 1.0 / n1)) END AS t_b,
+         CASE WHEN status = 'ok' THEN a / sqrt(s2 / n0) END AS t_a FROM t),
+k AS (SELECT range AS k, exp(lgamma(range + 0.5) - lgamma(0.5) - lgamma(range + 1)) AS c FROM range(0, 5000)),
+th AS (SELECT radius_m, site, category, n, atan(abs(t_b) / sqrt(n - 2)) AS hb,
+         atan(abs(t_a) / sqrt(n - 2)) AS ha FROM tt WHERE status = 'ok'),
+pv AS (SELECT radius_m, site, category, 1 - sin(hb) * sum(c * pow(cos(hb), 2 * k)) AS p_b,
+         1 - sin(ha) * sum(c * pow(cos(ha), 2 * k)) AS p_a
+       FROM th, k WHERE k.k < (th.n - 2) / 2 GROUP BY radius_m, site, category, hb, ha)
+SELECT tt.radius_m, tt.site, tt.category, CAST(n AS INT) AS n_days, CAST(n1 AS INT) AS n_event_days,
+  a AS intercept, b AS slope, b * b * n0 * n1 / (n * n) AS explained_variance,
+  pv.p_b AS p_slope, pv.p_a AS p_intercept, status
+FROM tt LEFT JOIN pv USING (radius_m, site, category)"""
+
+
+EVENT_STUDY_SQL = _fits_sql(DAILY_SERIES_SQL)
+
+REFERENCE_MODE_SQL = _fits_sql(f"""
+SELECT d.radius_m, d.site, d.category, d.day, (g.g IS NOT NULL AND d.y > 0) AS flag,
+  CASE WHEN g.g IS NOT NULL THEN d.y * g.g ELSE d.y END AS y
+FROM ({DAILY_SERIES_SQL}) d LEFT JOIN
+  (SELECT game_date AS day, count(*) AS g FROM ({SCHEDULE_SQL})
+   WHERE game_date BETWEEN DATE '2009-01-01' AND DATE '2015-12-31' GROUP BY 1) g USING (day)""")
+
+_FITS = f"({EVENT_STUDY_SQL})"
+
+EFFECT_MEASURES_SQL = f"""
+SELECT radius_m, site, category, intercept, intercept + slope AS event_day_mean, slope AS difference,
+  CASE WHEN intercept <> 0 THEN slope / intercept END AS relative_effect, p_slope
+FROM {_FITS} WHERE p_slope BETWEEN 0 AND 1"""
+
+RANKED_EFFECTS_SQL = f"""
+SELECT radius_m, site, category, slope, p_slope,
+  CAST(row_number() OVER (PARTITION BY radius_m, site ORDER BY slope DESC NULLS LAST, category) AS INT) AS rank
+FROM {_FITS}"""
+
+SIGNIFICANT_FITS_SQL = f"SELECT * FROM {_FITS} WHERE p_slope <= 0.05"
+
+ROBUST_CATEGORIES_SQL = f"""
+SELECT site, category, 4 AS n_radii, min(slope) AS min_slope, max(slope) AS max_slope
+FROM {_FITS} GROUP BY site, category
+HAVING count(*) FILTER (WHERE p_slope <= 0.05) = 4 AND count(DISTINCT radius_m) = 4"""
+
+SIGNIFICANT_COUNTS_SQL = f"""
+SELECT site, radius_m, CAST(count(*) AS BIGINT) AS n_fits, CAST(count(p_slope) AS BIGINT) AS n_with_p,
+  CAST(count(*) FILTER (WHERE p_slope <= 0.05) AS BIGINT) AS n_significant,
+  CAST(count(*) FILTER (WHERE p_slope <= 0.05 AND slope > 0) AS BIGINT) AS n_positive
+FROM {_FITS} WHERE category <> 'all' GROUP BY ALL"""
+
+SIGNIFICANT_POINTS_SQL = f"""
+SELECT site, cmplnt_num, start_date, category, latitude, longitude, is_event_day
+FROM ({EVENT_SUBSETS_SQL}) WHERE radius_m = 250 AND category IN
+  (SELECT category FROM {_FITS} WHERE radius_m = 250 AND p_slope < 0.05 AND category <> 'all')"""
+
+SITE_COMPARISON_SQL = f"""
+WITH m AS ({EFFECT_MEASURES_SQL}),
+ns AS (SELECT arg_max(site, lat) AS north, arg_min(site, lat) AS south FROM
+       (SELECT site, max(latitude) AS lat FROM venues GROUP BY site)),
+n AS (SELECT * FROM m WHERE site = (SELECT north FROM ns)),
+s AS (SELECT * FROM m WHERE site = (SELECT south FROM ns))
+SELECT coalesce(n.radius_m, s.radius_m) AS radius_m, coalesce(n.category, s.category) AS category,
+  (SELECT north FROM ns) AS north_site, (SELECT south FROM ns) AS south_site,
+  n.difference AS north_slope, s.difference AS south_slope, n.relative_effect AS north_relative,
+  s.relative_effect AS south_relative, n.difference - s.difference AS slope_gap,
+  n.p_slope AS north_p, s.p_slope AS south_p
+FROM n FULL OUTER JOIN s ON n.radius_m = s.radius_m AND n.category = s.category"""
+
+FIT_RESULT_LINES_SQL = f"""
+SELECT radius_m, category, site,
+  CASE WHEN intercept IS NOT NULL THEN round(intercept, 6) END AS intercept,
+  CASE WHEN slope IS NOT NULL THEN round(slope, 6) END AS slope,
+  CASE WHEN round(p_slope, 6) BETWEEN 0 AND 1 THEN round(p_slope, 6) END AS p_value,
+  round(p_slope, 6) BETWEEN 0 AND 1 AND p_slope IS NOT NULL AS usable
+FROM {_FITS}"""
+
+EFFECT_BOX_SUMMARY_SQL = f"""
+WITH v AS (SELECT * FROM {_FITS} WHERE p_slope <= 0.05 AND category <> 'all' AND category IN
+           (SELECT category FROM ({ROBUST_CATEGORIES_SQL}) WHERE category <> 'all')),
+g AS (SELECT 'site' AS grouping_set, site, NULL::INT AS radius_m, NULL::VARCHAR AS category, slope FROM v
+      UNION ALL SELECT 'site_radius', site, radius_m, NULL, slope FROM v
+      UNION ALL SELECT 'site_category', site, NULL, category, slope FROM v),
+q AS (SELECT grouping_set, site, radius_m, category, count(*) AS n,
+        quantile_cont(slope, 0.25) AS q1, quantile_cont(slope, 0.5) AS median,
+        quantile_cont(slope, 0.75) AS q3 FROM g GROUP BY ALL)
+SELECT q.grouping_set, q.site, q.radius_m, q.category, CAST(q.n AS BIGINT) AS n, q1, median, q3,
+  min(g.slope) FILTER (WHERE g.slope >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  max(g.slope) FILTER (WHERE g.slope <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  CAST(count(*) FILTER (WHERE g.slope < q1 - 1.5 * (q3 - q1) OR g.slope > q3 + 1.5 * (q3 - q1)) AS BIGINT) AS n_outliers
+FROM q JOIN g ON q.grouping_set = g.grouping_set AND q.site = g.site
+  AND q.radius_m IS NOT DISTINCT FROM g.radius_m AND q.category IS NOT DISTINCT FROM g.category
+GROUP BY q.grouping_set, q.site, q.radius_m, q.category, q.n, q1, median, q3"""
