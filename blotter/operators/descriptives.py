@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import cells, lookups
+from blotter.functions import cells
 
 
 def counts_by_year(lines: DataFrame, date_col: str = "cmplnt_fr_dt") -> DataFrame:
@@ -137,7 +137,7 @@ def counts_by_area_year(lines: DataFrame, areas: DataFrame, lo: int = 2005, hi:
     """Complete lines per start year and area, ``lo <= year <= hi``.
 
     The area matches ``areas.area_name`` ignoring case and surrounding spaces;
-    ``areas`` is a fixed lookup of a few rows, broadcast once its size is checked.
+    ``areas`` is a fixed lookup of a few rows; the planner broadcasts it by size.
     """
     year = F.regexp_extract(F.col(date_col), r"^[^/]*/[^/]*/([0-9]{4})", 1)
     complete = (cells.is_present("cmplnt_num") & cells.is_present(date_col)
@@ -148,7 +148,7 @@ def counts_by_area_year(lines: DataFrame, areas: DataFrame, lo: int = 2005, hi:
              .where(F.col("year").between(lo, hi)))
     lookup = areas.select(F.upper(F.trim("area_name")).alias("area_key"),
                           F.col("area_name").alias("area"))
-    return (keyed.join(lookups.maybe_broadcast(lookup), "area_key")
+    return (keyed.join(lookup, "area_key")
             .groupBy("year", "area").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import lookups
 from blotter.operators.event_study import ALL
 
 
@@ -112,7 +111,7 @@ def effect_box_summary(fits: DataFrame, robust: DataFrame, alpha: float = 0.05)
     """Box statistics of significant slopes of robust categories."""
     cats = robust.where(F.col("category") != ALL).select("category").distinct()
     vals = (fits.where((F.col("p_slope") <= alpha) & (F.col("category") != ALL))
-            .join(lookups.maybe_broadcast(cats), "category", "left_semi"))
+            .join(cats, "category", "left_semi"))
     sets = {"site": ["site"], "site_radius": ["site", "radius_m"],
             "site_category": ["site", "category"]}
     out = box_summary(vals, "slope", sets, ["site", "radius_m", "category"])
@@ -127,6 +126,6 @@ def significant_points(subsets: DataFrame, fits: DataFrame, radius: int = 250,
     cats = (fits.where((F.col("radius_m") == radius) & (F.col("p_slope") < alpha)
                        & (F.col("category") != ALL)).select("category").distinct())
     rows = subsets.where(F.col("radius_m") == radius)
-    return (rows.join(lookups.maybe_broadcast(cats), "category", "left_semi")
+    return (rows.join(cats, "category", "left_semi")
             .select("site", "cmplnt_num", "start_date", "category", "latitude", "longitude",
                     "is_event_day"))

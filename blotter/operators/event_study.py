@@ -46,11 +46,12 @@ def located_lines(lines: DataFrame, start: dt.date = WINDOW_START) -> DataFrame:
 def tag_event_days(tagged: DataFrame, days: DataFrame) -> DataFrame:
     """Add ``is_event_day``: the row's site had a game on its start date.
 
-    ``days`` holds distinct ``(site, day)`` pairs; its size is bounded by
-    sites times days and checked before it is broadcast.
+    ``days`` holds distinct ``(site, day)`` pairs, bounded by sites times
+    days; the planner broadcasts it from its size estimate, and adaptive
+    execution re-checks the measured size.
     """
     flags = days.select("site", F.col("day").alias("start_date"), F.lit(True).alias("_game"))
-    out = tagged.join(lookups.maybe_broadcast(flags), ["site", "start_date"], "left")
+    out = tagged.join(flags, ["site", "start_date"], "left")
     return out.withColumn("is_event_day", F.coalesce(F.col("_game"), F.lit(False))).drop("_game")
 
 
@@ -105,7 +106,7 @@ def daily_series(grid: DataFrame, counts: DataFrame, days: DataFrame,
     flags = days.where(F.col("day").between(F.lit(start), F.lit(end))).select(
         "site", "day", F.lit(True).alias("_game"))
     out = (dense.join(counts, ["radius_m", "site", "category", "day"], "left")
-           .join(lookups.maybe_broadcast(flags), ["site", "day"], "left"))
+           .join(flags, ["site", "day"], "left"))
     return out.select("radius_m", "site", "category", "day",
                       F.coalesce(F.col("_game"), F.lit(False)).alias("flag"),
                       F.coalesce(F.col("y"), F.lit(0)).cast("bigint").alias("y"))
@@ -175,14 +176,14 @@ def event_study(grid: DataFrame, counts: DataFrame, days: DataFrame,
     flags = in_window.select("site", "day", F.lit(True).alias("flag"))
     per_site = in_window.groupBy("site").agg(F.count(F.lit(1)).alias("n1"))
     flagged = (counts.where(F.col("day").between(F.lit(start), F.lit(end)))
-               .join(lookups.maybe_broadcast(flags), ["site", "day"], "left"))
+               .join(flags, ["site", "day"], "left"))
     is_game = F.coalesce(F.col("flag"), F.lit(False))
     sums = flagged.groupBy("radius_m", "site", "category").agg(
         F.sum(F.when(is_game, F.col("y")).otherwise(0)).alias("s1"),
         F.sum(F.when(is_game, 0).otherwise(F.col("y"))).alias("s0"),
         F.sum(F.col("y") * F.col("y")).alias("q"))
     cellsums = (grid.join(sums, ["radius_m", "site", "category"], "left")
-                .join(lookups.maybe_broadcast(per_site), "site", "left")
+                .join(per_site, "site", "left")
                 .select("radius_m", "site", "category", F.lit(n_days).alias("n"),
                         F.coalesce("n1", F.lit(0)).alias("n1"),
                         F.coalesce("s1", F.lit(0)).alias("s1"),
@@ -212,7 +213,7 @@ def event_study_reference_mode(grid: DataFrame, counts: DataFrame, schedule: Dat
     games = (schedule.where(F.col("game_date").between(F.lit(start), F.lit(end)))
              .groupBy(F.col("game_date").alias("day")).agg(F.count(F.lit(1)).alias("g")))
     withg = (counts.where(F.col("day").between(F.lit(start), F.lit(end)))
-             .join(lookups.maybe_broadcast(games), "day", "left"))
+             .join(games, "day", "left"))
     is_game = F.col("g").isNotNull()
     y = F.when(is_game, F.col("y") * F.col("g")).otherwise(F.col("y"))
     sums = withg.groupBy("radius_m", "site", "category").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import cells, lookups
+from blotter.functions import cells
 from blotter.sources import html
 
 # English month abbreviations, January to December.
@@ -40,8 +40,8 @@ def schedule_table(items: DataFrame, fields: DataFrame, venues: DataFrame) -> Da
     """Home games per site: date, venue, attendance and result.
 
     A game is kept when its venue is one of the team's own venues; the site
-    comes from that venue row. ``venues`` is a fixed lookup, broadcast after a
-    size check.
+    comes from that venue row. ``venues`` is a fixed lookup that the planner
+    broadcasts by size.
     """
     linked = items.where(F.col("href").isNotNull())
     team = F.regexp_extract("page_url", r"/teams/([^/]+)/([0-9]+)\.html", 1)
@@ -62,7 +62,7 @@ def schedule_table(items: DataFrame, fields: DataFrame, venues: DataFrame) -> Da
         cells.labelled_number(F.col("attendance_text"), "Attendance: ").alias("attendance"))
     home = venues.select("team_code", F.col("venue_name").alias("venue"), "site").distinct()
     return (games.join(detail, "url", "inner")
-            .join(lookups.maybe_broadcast(home), ["team_code", "venue"], "inner")
+            .join(home, ["team_code", "venue"], "inner")
             .select("site", "team_code", "season", "game_no", "game_date", "venue",
                     "attendance", "win", "lost", "url"))
 

@@ -68,9 +68,26 @@ def is_header_line(columns: list[str] | None = None) -> Column:
                   [F.coalesce(F.col(c) == F.lit(c), F.lit(False)) for c in cols])
 
 
-def drop_header_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Remove repeated header lines wherever they appear."""
-    return df.filter(~is_header_line(columns or [c for c in COMPLAINT_COLUMNS if c in df.columns]))
+def drop_header_lines(df: DataFrame, columns: list[str] | None = None,
+                      prune: bool = True) -> DataFrame:
+    """Remove repeated header lines wherever they appear.
+
+    A header line has every field equal to its column name, so it also has
+    the first column equal to its name. With ``prune`` the lines are split on
+    that one column: lines whose first field is not its name are kept after a
+    filter on that column alone (pushed into the scan, so a job still reads
+    only the columns it uses); the rare lines whose first field is the name
+    are checked on every column, and Parquet statistics let the scan skip
+    nearly all row groups for that branch. Without ``prune`` (streams) one
+    filter over all columns is used.
+    """
+    cols = columns or [c for c in COMPLAINT_COLUMNS if c in df.columns]
+    if not prune:
+        return df.filter(~is_header_line(cols))
+    first = F.col(cols[0])
+    plain = df.where(first.isNull() | (first != F.lit(cols[0])))
+    suspect = df.where(first == F.lit(cols[0])).where(~is_header_line(cols))
+    return plain.unionByName(suspect)
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def line_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return drop_header_lines(reader.parquet(folder))
+    return drop_header_lines(reader.parquet(folder), prune=False)
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:
