@@ -58,38 +58,35 @@ def quality_audit(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
     ``n_missing`` counts NULL or '' cells, ``n_space`` cells of one space;
     ``min_text``/``max_text`` and the exact ``n_distinct`` skip NULL, '' and
-    ' '. Each line is unpivoted once into ``(column, value, label)`` rows.
-    Per-column counts and extremes come from one aggregate; distinct values
-    from a second aggregate over ``(column, value)``, which partial
-    aggregation shrinks before the shuffle even for columns with few values.
+    ' '. Each line is unpivoted once into ``(column, value, label)`` rows and
+    grouped by ``(column, value, label)``; a value's label depends only on
+    the value, so the groups are the distinct values and every statistic
+    follows from that one grouped table, whose partial aggregation already
+    collapses repeated values map-side.
     """
     keep = [r.column for r in rules]
     cells_ = labelled(df, rules, keep).select(F.inline(F.array(*[
         F.struct(F.lit(r.column).alias("col_name"), F.col(r.column).alias("value"),
                  F.col(f"_l{i}").alias("label"))
         for i, r in enumerate(rules)])))
-    v = F.col("value")
+    values = cells_.groupBy("col_name", "value", "label").agg(F.count(F.lit(1)).alias("n"))
+    v, n = F.col("value"), F.col("n")
     present = cells.is_present(v, cells.MISSING_OR_SPACE)
-    per_col = cells_.groupBy("col_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(cells.is_missing(v, cells.MISSING)).alias("n_missing"),
-        F.count_if(v == F.lit(" ")).alias("n_space"),
-        F.count_if(F.col("label") == VALID).alias("n_valid"),
-        F.count_if(F.col("label") == INVALID).alias("n_invalid"),
-        F.count_if(F.col("label") == NULL).alias("n_null"),
+
+    def total(cond):
+        return F.sum(F.when(cond, n).otherwise(0)).cast("bigint")
+
+    out = values.groupBy("col_name").agg(
+        F.sum(n).cast("bigint").alias("n_rows"),
+        total(cells.is_missing(v, cells.MISSING)).alias("n_missing"),
+        total(v == F.lit(" ")).alias("n_space"),
+        total(F.col("label") == VALID).alias("n_valid"),
+        total(F.col("label") == INVALID).alias("n_invalid"),
+        total(F.col("label") == NULL).alias("n_null"),
         F.min(F.when(present, v)).alias("min_text"),
-        F.max(F.when(present, v)).alias("max_text"))
-    distinct = (cells_.where(present).select("col_name", "value").distinct()
-                .groupBy("col_name").agg(F.count(F.lit(1)).alias("n_distinct")))
-    # One row per rule on each side.
-    out = per_col.join(F.broadcast(distinct), "col_name", "left")
-    n_distinct = F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint")
+        F.max(F.when(present, v)).alias("max_text"),
+        F.count_if(present).cast("bigint").alias("n_distinct"))
     n_present = F.col("n_rows") - F.col("n_missing") - F.col("n_space")
     return out.select(
-        "col_name",
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ("n_rows", "n_missing", "n_space", "n_valid", "n_invalid", "n_null")],
-        "min_text", "max_text",
-        n_distinct.alias("n_distinct"),
-        (n_distinct == n_present).alias("key_unique"),
-    )
+        "col_name", "n_rows", "n_missing", "n_space", "n_valid", "n_invalid", "n_null",
+        "min_text", "max_text", "n_distinct", (F.col("n_distinct") == n_present).alias("key_unique"))
