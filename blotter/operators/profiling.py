@@ -40,9 +40,11 @@ def key_uniqueness(lines: DataFrame, key: str = "cmplnt_num") -> DataFrame:
     ).select("*", (F.col("n_distinct_keys") == F.col("n_lines")).alias("is_unique"))
 
 
+SHOWN_COLUMNS = ("cmplnt_num", "cmplnt_fr_dt", "rpt_dt", "ky_cd", "pd_cd")
+
+
 def missing_value_rows(lines: DataFrame, column: str = "ofns_desc",
-                       tokens: tuple = (None, "", " "),
-                       show: tuple = ("cmplnt_num", "cmplnt_fr_dt", "rpt_dt", "ky_cd", "pd_cd")) -> DataFrame:
+                       tokens: tuple = (None, "", " "), show: tuple = SHOWN_COLUMNS) -> DataFrame:
     """Lines whose cell equals one of ``tokens`` exactly (``None`` is NULL)."""
     c = F.col(column)
     texts = tuple(t for t in tokens if t is not None)

@@ -30,8 +30,9 @@ def validity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cell_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ruled cell of every distinct complaint line, labelled."""
-    return validation.cell_validity(unique_complaint_lines(spark, tables_dir),
-                                    preset_rules(spark, tables_dir))
+    rules = preset_rules(spark, tables_dir)
+    return validation.cell_validity(
+        unique_complaint_lines(spark, tables_dir, [r.column for r in rules]), rules)
 
 
 def quality_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,15 +16,19 @@ from blotter.session import fresh_dir
 from blotter.sources import text
 from blotter.sources.tables import read_table, unique_complaint_lines
 
+# Columns the four count tables read.
+TABLE_COLUMNS = ["cmplnt_fr_dt", "rpt_dt", "cmplnt_fr_tm", "ofns_desc"]
+
 
 def counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per start year, undated lines as their own group."""
-    return D.counts_by_year(unique_complaint_lines(spark, tables_dir))
+    return D.counts_by_year(unique_complaint_lines(spark, tables_dir, ["cmplnt_fr_dt"]))
 
 
 def counts_by_hour_minute(spark: SparkSession, tables_dir: str, fold_24: bool = True) -> DataFrame:
     """Lines per start hour and minute, hour 24 folded into 0."""
-    return D.counts_by_hour_minute(unique_complaint_lines(spark, tables_dir), fold_24=fold_24)
+    return D.counts_by_hour_minute(unique_complaint_lines(spark, tables_dir, ["cmplnt_fr_tm"]),
+                                   fold_24=fold_24)
 
 
 def counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,12 +43,13 @@ def minute_heaping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def counts_by_category_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per category and start year."""
-    return D.counts_by_category_year(unique_complaint_lines(spark, tables_dir))
+    return D.counts_by_category_year(
+        unique_complaint_lines(spark, tables_dir, ["ofns_desc", "cmplnt_fr_dt"]))
 
 
 def counts_by_year_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per start year and report year."""
-    return D.counts_by_year_pair(unique_complaint_lines(spark, tables_dir))
+    return D.counts_by_year_pair(unique_complaint_lines(spark, tables_dir, ["cmplnt_fr_dt", "rpt_dt"]))
 
 
 def reporting_lag_histogram(spark: SparkSession, tables_dir: str, min_year: int = 1900) -> DataFrame:
@@ -87,7 +92,7 @@ def category_period_change(spark: SparkSession, tables_dir: str, min_year: int =
 
 def counts_by_area_year(spark: SparkSession, tables_dir: str, lo: int = 2005, hi: int = 2015) -> DataFrame:
     """Complete lines per start year and area, the complaint side of the census panel."""
-    return D.counts_by_area_year(unique_complaint_lines(spark, tables_dir),
+    return D.counts_by_area_year(unique_complaint_lines(spark, tables_dir, ["cmplnt_fr_dt", "boro_nm"]),
                                  read_table(spark, tables_dir, "areas"), lo, hi)
 
 
@@ -98,7 +103,7 @@ def descriptive_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     is then written from there as printed tuples to ``out_dir/<table>``.
     """
     base = out_dir or fresh_dir(spark, "descriptive_tables")
-    tables = D.descriptive_tables(unique_complaint_lines(spark, tables_dir))
+    tables = D.descriptive_tables(unique_complaint_lines(spark, tables_dir, TABLE_COLUMNS))
     tables.write.mode("errorifexists").parquet(f"{base}/_counts")
     counts = spark.read.parquet(f"{base}/_counts")
     for name in text.COUNT_TABLES:
@@ -115,7 +120,7 @@ def descriptive_chart_tables(spark: SparkSession, tables_dir: str, k: int = 6,
     ``n`` the count and ``value`` the plotted derived value (log count, share
     or rank). All charts come from one pass over the lines.
     """
-    counts = D.descriptive_tables(unique_complaint_lines(spark, tables_dir)).cache()
+    counts = D.descriptive_tables(unique_complaint_lines(spark, tables_dir, TABLE_COLUMNS)).cache()
     year = counts.where("source_table = 'year'").select(
         F.lit("year").alias("chart"), F.lit(None).cast("string").alias("series"),
         F.col("k1").alias("x"), "n", F.log("n").alias("value"))

@@ -80,8 +80,8 @@ def _subsets(spark: SparkSession, tables_dir: str, radii=RADII,
              start: dt.date = ES.WINDOW_START) -> DataFrame:
     points = ES.located_lines(complaint_lines(spark, tables_dir), start)
     inside = spatial.points_in_boxes(points, radius_boxes(spark, tables_dir, radii))
-    # Copies of a line carry the same number; keep one per box.
-    once = inside.dropDuplicates(["radius_m", "site", "cmplnt_num"])
+    # Copies of a line are identical rows here; keep one per box.
+    once = inside.distinct()
     tagged = ES.tag_event_days(once, S.game_days(schedule(spark, tables_dir)))
     return tagged.select("radius_m", "site", "cmplnt_num", "start_date", "category",
                          "latitude", "longitude", "is_event_day")

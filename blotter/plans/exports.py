@@ -10,7 +10,8 @@ from blotter.operators import descriptives as D
 from blotter.session import fresh_dir, work_dir
 from blotter.sources import csv as csv_io
 from blotter.sources import text
-from blotter.sources.tables import (COMPLAINT_COLUMNS, KEY, is_header_line, read_table,
+from blotter.plans.descriptive import TABLE_COLUMNS
+from blotter.sources.tables import (COMPLAINT_COLUMNS, KEY, distinct_lines, is_header_line, read_table,
                                     unique_complaint_lines)
 
 DATE_COLUMNS = ["cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt"]
@@ -57,7 +58,7 @@ def typed_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None =
     reason = quarantine_reason()
     (raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(f"{base}/quarantine"))
-    kept = raw.where(reason.isNull()).dropDuplicates([KEY])
+    kept = distinct_lines(raw.where(reason.isNull()))
     typed = typed_columns(kept)
     (typed.withColumn("report_year", F.year("rpt_dt"))
      .write.mode("overwrite").partitionBy("report_year").parquet(f"{base}/typed"))
@@ -119,7 +120,7 @@ def chunk_export(spark: SparkSession, tables_dir: str, parts: int = 3,
 def tuple_text_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four count tables as printed tuples and parse them back."""
     base = out_dir or fresh_dir(spark, "count_tuples")
-    counts = D.descriptive_tables(unique_complaint_lines(spark, tables_dir))
+    counts = D.descriptive_tables(unique_complaint_lines(spark, tables_dir, TABLE_COLUMNS))
     counts.write.mode("errorifexists").parquet(f"{base}/_counts")
     counts = spark.read.parquet(f"{base}/_counts")
     parsed = None

@@ -25,7 +25,8 @@ def key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_value_rows(spark: SparkSession, tables_dir: str, column: str = "ofns_desc",
                        tokens: tuple = (None, "", " ")) -> DataFrame:
     """Distinct lines whose chosen column is missing."""
-    return P.missing_value_rows(unique_complaint_lines(spark, tables_dir), column, tokens)
+    lines = unique_complaint_lines(spark, tables_dir, list(P.SHOWN_COLUMNS) + [column])
+    return P.missing_value_rows(lines, column, tokens)
 
 
 def distinct_values(spark: SparkSession, tables_dir: str,
@@ -58,27 +59,29 @@ def column_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def code_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fine offense code's distinct parent codes."""
-    return P.code_mapping(unique_complaint_lines(spark, tables_dir))
+    return P.code_mapping(unique_complaint_lines(spark, tables_dir, ["pd_cd", "ky_cd"]))
 
 
 def date_time_component_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct date and time part texts with line counts."""
-    return P.component_domains(unique_complaint_lines(spark, tables_dir))
+    return P.component_domains(unique_complaint_lines(
+        spark, tables_dir, ["cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt", "cmplnt_fr_tm", "cmplnt_to_tm"]))
 
 
 def late_reports(spark: SparkSession, tables_dir: str, years: int = 2) -> DataFrame:
     """Complaints reported more than ``years`` calendar years after the start."""
-    return P.late_reports(unique_complaint_lines(spark, tables_dir), years)
+    return P.late_reports(unique_complaint_lines(spark, tables_dir, ["cmplnt_fr_dt", "rpt_dt"]), years)
 
 
 def reversed_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complaints whose end date is before their start date."""
-    return P.reversed_intervals(unique_complaint_lines(spark, tables_dir))
+    return P.reversed_intervals(unique_complaint_lines(spark, tables_dir, ["cmplnt_fr_dt", "cmplnt_to_dt"]))
 
 
 def anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of six known kinds of bad lines."""
-    return P.anomaly_counts(unique_complaint_lines(spark, tables_dir))
+    return P.anomaly_counts(unique_complaint_lines(
+        spark, tables_dir, ["cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt", "cmplnt_fr_tm", "pd_cd", "ky_cd"]))
 
 
 def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +91,8 @@ def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_report_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile reporting lag per category."""
-    return P.approx_report_lag_quantiles(unique_complaint_lines(spark, tables_dir))
+    return P.approx_report_lag_quantiles(
+        unique_complaint_lines(spark, tables_dir, ["ofns_desc", "cmplnt_fr_dt", "rpt_dt"]))
 
 
 # --- DuckDB statements of the same results --------------------------------

@@ -90,9 +90,17 @@ def drop_header_lines(df: DataFrame, columns: list[str] | None = None,
     return plain.unionByName(suspect)
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
-    """Keep one copy of each repeated line (lines are keyed by ``cmplnt_num``)."""
-    return df.dropDuplicates([KEY])
+def distinct_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Keep one copy of each repeated line, carrying ``columns`` (default: all).
+
+    Copies share their complaint number, so ``distinct`` over the number and
+    the columns a job uses returns exactly one row per line while shuffling
+    only those columns. With every column in the key the aggregate needs no
+    buffer and runs hash-based (``dropDuplicates`` on the number alone would
+    carry the other columns in ``first()`` buffers and fall back to sorting).
+    """
+    cols = [KEY] + [c for c in (columns or df.columns) if c != KEY]
+    return df.select(*cols).distinct()
 
 
 def complaint_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,6 +109,10 @@ def complaint_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small(lines, KEY)
 
 
-def unique_complaint_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complaint lines minus header lines, each repeated line kept once."""
-    return distinct_lines(complaint_lines(spark, tables_dir))
+def unique_complaint_lines(spark: SparkSession, tables_dir: str,
+                           columns: list[str] | None = None) -> DataFrame:
+    """Complaint lines minus header lines, each repeated line kept once.
+
+    ``columns`` names the columns the caller uses (all when omitted).
+    """
+    return distinct_lines(complaint_lines(spark, tables_dir), columns)
