@@ -8,7 +8,7 @@ stream through the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import cells
@@ -26,17 +26,18 @@ def key_uniqueness(lines: DataFrame, key: str = "cmplnt_num") -> DataFrame:
     """Do key values identify lines?
 
     A key conflicts when its lines are not identical in every column (NULL
-    equals NULL, '' differs from NULL). That is decided exactly by comparing
-    the smallest and largest whole line of each key.
+    equals NULL, '' differs from NULL). Grouping by every column gives the
+    distinct lines with their multiplicity; grouping those by key gives each
+    key's line count and its number of distinct lines. Both steps are hash
+    aggregates whose map-side combine absorbs keys with many copies.
     """
-    line = F.struct(*[F.col(c) for c in lines.columns])
-    per_key = lines.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.min(line).alias("lo"), F.max(line).alias("hi"))
+    per_line = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_m"))
+    per_key = per_line.groupBy(key).agg(F.sum("_m").alias("n"), F.count(F.lit(1)).alias("v"))
     return per_key.agg(
         F.sum("n").cast("bigint").alias("n_lines"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct_keys"),
         F.count_if(F.col("n") > 1).cast("bigint").alias("n_repeated_keys"),
-        F.count_if(~F.col("lo").eqNullSafe(F.col("hi"))).cast("bigint").alias("n_conflicting_keys"),
+        F.count_if(F.col("v") > 1).cast("bigint").alias("n_conflicting_keys"),
     ).select("*", (F.col("n_distinct_keys") == F.col("n_lines")).alias("is_unique"))
 
 
@@ -59,15 +60,26 @@ def distinct_values(lines: DataFrame, columns: list[str]) -> DataFrame:
     return unpivot_cells(lines, columns).distinct()
 
 
+def _share_within(counts: DataFrame, group: str) -> DataFrame:
+    """Add ``share``: n over the group's total, from a small per-group aggregate.
+
+    The totals have one row per group, so they are broadcast back; no window
+    gathers a whole group into one task.
+    """
+    totals = counts.groupBy(group).agg(F.sum("n").alias("_total"))
+    return counts.join(F.broadcast(totals), group).withColumn(
+        "share", F.col("n") / F.col("_total")).drop("_total")
+
+
 def value_frequencies(lines: DataFrame, columns: list[str], keep_missing: bool = True) -> DataFrame:
     """Lines per column and exact value; share is over all input lines."""
     counts = unpivot_cells(lines, columns).groupBy("col_name", "value").agg(
         F.count(F.lit(1)).alias("n"))
     # Every line has one value per column, so a column's counts sum to the line count.
-    counts = counts.withColumn("total", F.sum("n").over(Window.partitionBy("col_name")))
+    out = _share_within(counts, "col_name")
     if not keep_missing:
-        counts = counts.where(cells.is_present("value", cells.MISSING_OR_SPACE))
-    return counts.select("col_name", "value", "n", (F.col("n") / F.col("total")).alias("share"))
+        out = out.where(cells.is_present("value", cells.MISSING_OR_SPACE))
+    return out.select("col_name", "value", "n", "share")
 
 
 def conditional_frequencies(lines: DataFrame, givens: list[str] | None = None,
@@ -79,8 +91,7 @@ def conditional_frequencies(lines: DataFrame, givens: list[str] | None = None,
                  cells.is_present(g, cells.MISSING_OR_SPACE).alias("present"))
         for g in givens]))).where("present")
     counts = tagged.groupBy("given", col).agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("given"))
-    return counts.select("given", col, "n", share.alias("share"))
+    return _share_within(counts, "given").select("given", col, "n", "share")
 
 
 def coordinate_co_missing(lines: DataFrame, pairs: list[tuple[str, str]] | None = None) -> DataFrame:

@@ -143,3 +143,25 @@ SELECT cmplnt_num, CAST(position AS BIGINT) AS position,
   CAST(CASE WHEN size = 0 THEN 3 ELSE least(3, (position - 1) // size + 1) END AS INT) AS chunk,
   CAST(position - 1 - (CASE WHEN size = 0 THEN 2 ELSE least(3, (position - 1) // size + 1) - 1 END) * size AS BIGINT) AS row_index
 FROM k, n"""
+
+
+def _typed_sql(c: str) -> str:
+    if c == KEY:
+        return f"CAST({c} AS BIGINT) AS {c}"
+    if c in DATE_COLUMNS:
+        return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+                f"AND TRY_CAST(substr({c}, 7, 4) AS INT) BETWEEN 1901 AND 2017 "
+                f"THEN CAST(TRY_STRPTIME({c}, '%m/%d/%Y') AS DATE) END AS {c}")
+    if c in TIME_COLUMNS:
+        h, m, s = (f"TRY_CAST(substr({c}, {i}, 2) AS INT)" for i in (1, 4, 7))
+        return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AND {h} BETWEEN 0 AND 24 "
+                f"AND {m} BETWEEN 0 AND 59 AND {s} BETWEEN 0 AND 59 THEN ({h} % 24) * 3600 + {m} * 60 + {s} END AS {c}")
+    if c in CODE_COLUMNS:
+        return f"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS INT) END AS {c}"
+    if c in COORDINATE_COLUMNS:
+        return f"CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({c} AS DOUBLE) END AS {c}"
+    return f"CASE WHEN {c} IN ('', ' ') THEN NULL ELSE {c} END AS {c}"
+
+
+TYPED_COMPLAINTS_SQL = ("SELECT " + ", ".join(_typed_sql(c) for c in COMPLAINT_COLUMNS if c != "lat_lon")
+                        + " FROM (SELECT DISTINCT * FROM complaints WHERE regexp_full_match(cmplnt_num, '[0-9]{9}'))")
