@@ -324,8 +324,8 @@ tt AS (SELECT *, CASE WHEN status = 'ok' THEN b / sqrt(s2 * (1.0 / n0 + 1.0 / n1
 k AS (SELECT range AS k, exp(lgamma(range + 0.5) - lgamma(0.5) - lgamma(range + 1)) AS c FROM range(0, 5000)),
 th AS (SELECT radius_m, site, category, n, atan(abs(t_b) / sqrt(n - 2)) AS hb,
          atan(abs(t_a) / sqrt(n - 2)) AS ha FROM tt WHERE status = 'ok'),
-pv AS (SELECT radius_m, site, category, 1 - sin(hb) * sum(c * pow(cos(hb), 2 * k)) AS p_b,
-         1 - sin(ha) * sum(c * pow(cos(ha), 2 * k)) AS p_a
+pv AS (SELECT radius_m, site, category, greatest(0.0, 1 - sin(hb) * sum(c * pow(cos(hb), 2 * k))) AS p_b,
+         greatest(0.0, 1 - sin(ha) * sum(c * pow(cos(ha), 2 * k))) AS p_a
        FROM th, k WHERE k.k < (th.n - 2) / 2 GROUP BY radius_m, site, category, hb, ha)
 SELECT tt.radius_m, tt.site, tt.category, CAST(n AS INT) AS n_days, CAST(n1 AS INT) AS n_event_days,
   a AS intercept, b AS slope, b * b * n0 * n1 / (n * n) AS explained_variance,
