@@ -1,0 +1,103 @@
+"""Small relational steps shared by the jobs: projections, filters, sorts, unions.
+
+Each is a thin, parameterised use of the DataFrame API, so Catalyst can push
+filters into scans and prune columns as usual.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from blotter.functions import cells
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str], constants: dict | None = None) -> DataFrame:
+    """Keep the columns in ``mapping`` (old name to new name) and add constants.
+
+    Names holding dots or spaces are quoted, so census labels work as is.
+    """
+    cols = [F.col(f"`{old}`").alias(new) for old, new in mapping.items()]
+    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    return df.select(*cols)
+
+
+def drop_missing(df: DataFrame, columns: list[str], tokens: tuple = cells.MISSING) -> DataFrame:
+    """Drop rows missing any listed column (NULL or one of ``tokens``)."""
+    keep = reduce(lambda a, b: a & b, [cells.is_present(c, tokens) for c in columns])
+    return df.where(keep)
+
+
+def rows_missing(df: DataFrame, column: str, tokens: tuple = cells.MISSING_OR_SPACE) -> DataFrame:
+    """Rows whose ``column`` is NULL or exactly one of ``tokens``."""
+    return df.where(cells.is_missing(column, tokens))
+
+
+def year_range_filter(df: DataFrame, year: str | Column, lo: int | None = None,
+                      hi: int | None = None) -> DataFrame:
+    """Keep rows with ``lo <= year <= hi`` (either bound may be open)."""
+    y = cells.col(year)
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (y >= lo)
+    if hi is not None:
+        cond = cond & (y <= hi)
+    return df.where(cond)
+
+
+def category_filter(df: DataFrame, column: str, values=None, everything: str = "all") -> DataFrame:
+    """Keep rows whose ``column`` is among ``values``; ``None`` or ``everything`` keeps all."""
+    if values is None or values == everything:
+        return df
+    values = [values] if isinstance(values, str) else list(values)
+    return df.where(F.col(column).isin(*values))
+
+
+def quarantine_out_of_range(df: DataFrame, column: str, lo: float = 0.0,
+                            hi: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """NULL values outside ``[lo, hi]``, then split into (usable, rejected)."""
+    kept = df.withColumn(column, F.when(F.col(column).between(lo, hi), F.col(column)))
+    return kept.where(F.col(column).isNotNull()), kept.where(F.col(column).isNull())
+
+
+def sort_rows(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
+    """Sort by ``(column, descending)`` keys, NULLs last in either direction."""
+    order = [F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in keys]
+    return df.orderBy(*order)
+
+
+def preview_rows(df: DataFrame, n: int = 20, keys: list[tuple[str, bool]] | None = None) -> DataFrame:
+    """The first ``n`` rows in key order (a top-n, planned without a full sort)."""
+    return (sort_rows(df, keys) if keys else df).limit(n)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Stack tables with the same columns, matched by name; duplicates kept."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def union_fill(*dfs: DataFrame) -> DataFrame:
+    """Stack tables by column name, filling columns a table lacks with NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
+def recode_values(c: str | Column, mapping: dict[str, str], substrings: bool = False) -> Column:
+    """Replace whole values (or substrings) by the mapping, in the given order."""
+    out = cells.col(c)
+    if substrings:
+        for old, new in mapping.items():
+            out = F.replace(out, F.lit(old), F.lit(new))
+        return out
+    expr = None
+    for old, new in mapping.items():
+        expr = (F.when(out == old, F.lit(new)) if expr is None else expr.when(out == old, F.lit(new)))
+    return expr.otherwise(out) if expr is not None else out
+
+
+def sql_view(df: DataFrame, view: str, names: list[str] | None = None) -> DataFrame:
+    """Name positional columns and expose the table to SQL under ``view``."""
+    named = df.toDF(*names) if names else df
+    named.createOrReplaceTempView(view)
+    return named

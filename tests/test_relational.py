@@ -1,0 +1,49 @@
+"""Small relational steps on made-up frames."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from blotter.operators import relational as R
+
+
+def frame(spark):
+    return spark.createDataFrame(
+        [("a", 2010, 0.5), ("b", 2005, None), (None, 2016, 1.5), ("", 2012, 0.01)],
+        "cat string, year int, p double")
+
+
+def test_filters(spark):
+    df = frame(spark)
+    assert R.drop_missing(df, ["cat"]).count() == 2
+    assert R.rows_missing(df, "cat").count() == 2
+    assert R.year_range_filter(df, "year", 2006, 2015).count() == 2
+    assert R.category_filter(df, "cat", "all").count() == 4
+    assert R.category_filter(df, "cat", ["a", "b"]).count() == 2
+
+
+def test_quarantine_and_sort(spark):
+    ok, bad = R.quarantine_out_of_range(frame(spark), "p")
+    assert ok.count() == 2 and bad.count() == 2
+    ordered = [r.p for r in R.sort_rows(frame(spark), [("p", True)]).collect()]
+    assert ordered == [1.5, 0.5, 0.01, None]
+    assert [r.p for r in R.preview_rows(frame(spark), 1, [("p", False)]).collect()] == [0.01]
+
+
+def test_unions_and_views(spark):
+    a = spark.createDataFrame([(1, "x")], "k int, v string")
+    b = spark.createDataFrame([(2,)], "k int")
+    assert R.union_fill(a, b).where(F.col("v").isNull()).count() == 1
+    assert R.union_all(a, a).count() == 2
+    R.sql_view(a, "tiny_view", ["key", "value"])
+    assert spark.sql("select value from tiny_view").collect()[0][0] == "x"
+
+
+def test_recode_and_rename(spark):
+    df = spark.createDataFrame([("gameday",), ("not_gameday",), ("A, B",)], "f string")
+    got = [r[0] for r in df.select(R.recode_values("f", {"gameday": "1", "not_gameday": "0"})).collect()]
+    assert got == ["1", "0", "A, B"]
+    got = [r[0] for r in df.select(R.recode_values("f", {",": ";"}, substrings=True)).collect()]
+    assert got[2] == "A; B"
+    renamed = R.project_rename(spark.createDataFrame([(1,)], "`Id.2` int"), {"Id.2": "geo"}, {"year": 2010})
+    assert renamed.columns == ["geo", "year"]
