@@ -1,9 +1,9 @@
-"""Small lookup tables brought to the driver or broadcast behind a size check.
+"""Small lookup tables brought to the driver behind a size check.
 
-Only fixed-size lookups (areas, venues, rule boxes) pass through here. Each
-helper counts first and refuses anything larger than its bound, so a lookup
-that unexpectedly grows with the data fails loudly instead of being shipped
-to every task.
+Only fixed-size lookups (area names, site boxes) pass through here. Each
+helper reads at most one row past its bound and refuses anything larger, so a
+lookup that unexpectedly grows with the data fails loudly instead of being
+shipped to the driver and every task.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup that may be collected or broadcast.
+# Largest lookup that may be collected.
 MAX_LOOKUP_ROWS = 100_000
 
 
@@ -27,13 +27,3 @@ def distinct_values(df: DataFrame, column: str, max_rows: int = MAX_LOOKUP_ROWS)
     """Sorted distinct non-NULL values of a lookup column."""
     rows = checked_rows(df.select(column).where(F.col(column).isNotNull()).distinct(), max_rows)
     return sorted(r[0] for r in rows)
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most that many)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Hint a broadcast only when the row count is proven small."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
