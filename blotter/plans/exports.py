@@ -51,17 +51,19 @@ def typed_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Typed, de-duplicated complaints; unkeyable lines are quarantined.
 
     Writes ``<out>/typed`` partitioned by report year and ``<out>/quarantine``
-    with each line's reason. Both are overwritten on a re-run, never appended.
+    with each line's reason. Every run writes a complete new output folder (a
+    fresh one under the work folder unless ``out_dir`` names an unused path);
+    nothing is appended to, or deleted from, an earlier run's output.
     """
     base = out_dir or fresh_dir(spark, "typed_complaints")
     raw = read_table(spark, tables_dir, "complaints", spread=KEY)
     reason = quarantine_reason()
     (raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{base}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{base}/quarantine"))
     kept = distinct_lines(raw.where(reason.isNull()))
     typed = typed_columns(kept)
     (typed.withColumn("report_year", F.year("rpt_dt"))
-     .write.mode("overwrite").partitionBy("report_year").parquet(f"{base}/typed"))
+     .write.mode("errorifexists").partitionBy("report_year").parquet(f"{base}/typed"))
     return spark.read.parquet(f"{base}/typed").select(*typed.columns)
 
 

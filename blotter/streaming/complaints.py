@@ -7,12 +7,13 @@ far in the state store (partitioned by key across executors; use the RocksDB
 state store provider at scale), and no watermark is set because arrival order
 says nothing about dates.
 
-Each micro-batch writes the counts it changed into its own ``batch_id``
-partition of the output table, overwriting only that partition. A batch that
-is replayed after a failure therefore rewrites the same files, and the
-checkpoint makes a restarted query resume after the last committed batch, so
-no line is lost or counted twice. :func:`latest_counts` reads the table back,
-keeping each key's value from its latest batch.
+Each micro-batch appends the counts it changed, tagged with its
+``batch_id``. The checkpoint makes a restarted query resume after the last
+committed batch, so no line is lost or counted twice; a batch replayed after
+a failure produces the same rows for the same ``batch_id`` (its input offsets
+and state version are fixed), so a repeated write adds only identical copies.
+:func:`latest_counts` reads the table back, keeping each key's value from its
+latest batch, which such copies do not change. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -57,8 +58,7 @@ def write_updates(counts: DataFrame, table: str, checkpoint: str,
     """Run ``counts`` in update mode, each batch's changed rows into ``table``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table))
+         .write.mode("append").partitionBy("batch_id").parquet(table))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
