@@ -38,7 +38,9 @@ def _materialise(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    back = df.sparkSession.read.parquet(path)
+    # Partition values come back typed by inference; restore the written types.
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def sites(spark: SparkSession, tables_dir: str) -> DataFrame:
