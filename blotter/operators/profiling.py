@@ -107,13 +107,21 @@ def coordinate_co_missing(lines: DataFrame, pairs: list[tuple[str, str]] | None
 
 
 def column_extremes(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Smallest and largest value per column, as numbers and as raw text."""
-    cell = unpivot_cells(lines, columns)
-    num = cells.as_double("value")
-    return cell.groupBy("col_name").agg(
-        F.count(num).cast("bigint").alias("n_numeric"),
-        F.min(num).alias("min_num"), F.max(num).alias("max_num"),
-        F.min("value").alias("min_text"), F.max("value").alias("max_text"))
+    """Smallest and largest value per column, as numbers and as raw text.
+
+    One ungrouped aggregate over the lines computes every column's figures
+    (string minima and maxima need no sort without grouping keys); the row is
+    then stacked into one row per column.
+    """
+    aggs = []
+    for i, c in enumerate(columns):
+        num = cells.as_double(c)
+        aggs += [F.count(num).cast("bigint").alias(f"k{i}"), F.min(num).alias(f"a{i}"),
+                 F.max(num).alias(f"b{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+    wide = lines.agg(*aggs)
+    rows = ", ".join(f"'{c}', k{i}, a{i}, b{i}, lo{i}, hi{i}" for i, c in enumerate(columns))
+    return wide.selectExpr(
+        f"stack({len(columns)}, {rows}) as (col_name, n_numeric, min_num, max_num, min_text, max_text)")
 
 
 def code_mapping(lines: DataFrame, key: str = "pd_cd", parent: str = "ky_cd") -> DataFrame:
