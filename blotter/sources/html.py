@@ -58,12 +58,15 @@ def list_items(pages: DataFrame, tag: str = "li", css_class: str = "result") ->
         F.col("url").alias("page_url"),
         F.posexplode(F.regexp_extract_all(visible_markup(F.col("html")), F.lit(pattern), 1))
         .alias("pos", "item"))
-    href = F.regexp_extract("item", r"""(?is)<a\b[^>]*\bhref\s*=\s*["']([^"']*)["']""", 1)
-    has_link = F.col("item").rlike(r"""(?is)<a\b[^>]*\bhref\s*=""")
+    # The first a element decides: its href as written, NULL if it has none.
+    first_a = F.regexp_extract("item", r"(?is)<a\b[^>]*>", 0)
+    href = F.regexp_extract(first_a, r"""(?is)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", 0)
+    value = F.regexp_replace(href, r"""(?is)^href\s*=\s*["']?|["']$""", "")
+    has_link = first_a.rlike(r"(?is)\bhref\s*=")
     return items.select(
         "page_url", (F.col("pos") + 1).cast("int").alias("item_no"),
         element_text(F.col("item")).alias("text"),
-        F.when(has_link, href).alias("href"))
+        F.when(has_link, value).alias("href"))
 
 
 def child_blocks(pages: DataFrame, container_class: str = "scorebox_meta",

@@ -1,0 +1,158 @@
+"""Page extraction through a real HTML tokenizer, for pages with nested markup.
+
+The regex extraction in :mod:`blotter.sources.html` assumes that list items and
+score-box children do not nest elements of their own tag. These functions give
+the same outputs using the standard library's ``html.parser`` inside
+``mapInPandas``: Spark partitions the pages, each task tokenizes its own pages,
+and nesting, comments, scripts and unclosed void tags are handled by the
+tokenizer. They are slower than the regex path and serve pages that need them.
+"""
+
+from __future__ import annotations
+
+from html.parser import HTMLParser
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
+         "param", "source", "track", "wbr"}
+_SKIP = {"script", "style"}
+
+
+def _clean(text: str) -> str:
+    return text.replace("\t", "").replace("\n", "").replace("\r", "").strip(" ")
+
+
+class _Items(HTMLParser):
+    """Collects the text and first link of each ``<tag class="css_class">``."""
+
+    def __init__(self, tag: str, css_class: str):
+        super().__init__(convert_charrefs=False)
+        self.tag, self.css_class = tag, css_class
+        self.items: list[tuple[str, str | None]] = []
+        self._open: list[list] = []  # per open item: [depth, parts, href, seen a link]
+        self._depth = 0
+        self._skip = 0
+
+    def handle_starttag(self, tag, attrs):
+        if tag in _SKIP:
+            self._skip += 1
+            return
+        if self._skip or tag in _VOID:
+            return
+        self._depth += 1
+        a = dict(attrs)
+        if tag == self.tag and a.get("class") == self.css_class:
+            self._open.append([self._depth, [], None, False])
+        if tag == "a":
+            for item in self._open:
+                if not item[3]:  # the first link of the item decides its href
+                    item[2], item[3] = a.get("href"), True
+
+    def handle_endtag(self, tag):
+        if tag in _SKIP:
+            self._skip = max(0, self._skip - 1)
+            return
+        if self._skip or tag in _VOID:
+            return
+        if tag == self.tag and self._open and self._open[-1][0] == self._depth:
+            _, parts, href, _ = self._open.pop()
+            self.items.append((_clean("".join(parts)), href))
+        self._depth = max(0, self._depth - 1)
+
+    def handle_data(self, data):
+        if not self._skip:
+            for item in self._open:
+                item[1].append(data)
+
+    def handle_entityref(self, name):
+        self.handle_data(f"&{name};")
+
+    def handle_charref(self, name):
+        self.handle_data(f"&#{name};")
+
+
+class _Children(HTMLParser):
+    """Collects the texts of the direct ``tag`` children of the first container."""
+
+    def __init__(self, css_class: str, tag: str):
+        super().__init__(convert_charrefs=False)
+        self.css_class, self.tag = css_class, tag
+        self.blocks: list[str] | None = None
+        self._stack: list[str] = []
+        self._container_depth = None
+        self._child: list[str] | None = None
+        self._child_depth = None
+        self._skip = 0
+
+    def handle_starttag(self, tag, attrs):
+        if tag in _SKIP:
+            self._skip += 1
+            return
+        if self._skip or tag in _VOID:
+            return
+        self._stack.append(tag)
+        depth = len(self._stack)
+        if (self._container_depth is None and self.blocks is None and tag == self.tag
+                and dict(attrs).get("class") == self.css_class):
+            self._container_depth, self.blocks = depth, []
+        elif (self._container_depth is not None and depth == self._container_depth + 1
+              and tag == self.tag):
+            self._child, self._child_depth = [], depth
+
+    def handle_endtag(self, tag):
+        if tag in _SKIP:
+            self._skip = max(0, self._skip - 1)
+            return
+        if self._skip or tag in _VOID or not self._stack:
+            return
+        depth = len(self._stack)
+        if self._child is not None and depth == self._child_depth and tag == self.tag:
+            self.blocks.append(_clean("".join(self._child)))
+            self._child = None
+        elif self._container_depth is not None and depth == self._container_depth:
+            self._container_depth = None
+        self._stack.pop()
+
+    def handle_data(self, data):
+        if not self._skip and self._child is not None:
+            self._child.append(data)
+
+    def handle_entityref(self, name):
+        self.handle_data(f"&{name};")
+
+    def handle_charref(self, name):
+        self.handle_data(f"&#{name};")
+
+
+def list_items(pages: DataFrame, tag: str = "li", css_class: str = "result") -> DataFrame:
+    """Same output as :func:`blotter.sources.html.list_items`, nesting-safe."""
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for url, markup in zip(pdf["url"], pdf["html"]):
+                p = _Items(tag, css_class)
+                p.feed(markup or "")
+                p.close()
+                out += [(url, i + 1, t, h) for i, (t, h) in enumerate(p.items)]
+            yield pd.DataFrame(out, columns=["page_url", "item_no", "text", "href"])
+
+    return pages.select("url", "html").mapInPandas(
+        parse, "page_url string, item_no int, text string, href string")
+
+
+def child_blocks(pages: DataFrame, container_class: str = "scorebox_meta",
+                 tag: str = "div") -> DataFrame:
+    """Same output as :func:`blotter.sources.html.child_blocks`, nesting-safe."""
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for url, markup in zip(pdf["url"], pdf["html"]):
+                p = _Children(container_class, tag)
+                p.feed(markup or "")
+                p.close()
+                out.append((url, p.blocks or []))
+            yield pd.DataFrame(out, columns=["url", "blocks"])
+
+    return pages.select("url", "html").mapInPandas(parse, "url string, blocks array<string>")
