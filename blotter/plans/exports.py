@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import cells
 from blotter.operators import descriptives as D
-from blotter.session import fresh_dir, work_dir
+from blotter.operators import ordering
+from blotter.session import fresh_dir
 from blotter.sources import csv as csv_io
 from blotter.sources import text
 from blotter.plans.descriptive import TABLE_COLUMNS
@@ -67,31 +68,6 @@ def typed_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{base}/typed").select(*typed.columns)
 
 
-def numbered_by_key(lines: DataFrame, key_col: str = "k", buckets: int | None = None) -> DataFrame:
-    """Number rows 1..n in ascending ``key_col`` order without a single-task sort.
-
-    Rows are range-partitioned on the key and sorted within each partition;
-    each partition's row count gives its offset, so positions are global
-    while every task handles only its own range.
-    """
-    spark = lines.sparkSession
-    work_dir(spark)
-    n_parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (lines.repartitionByRange(n_parts, key_col).sortWithinPartitions(key_col)
-              .withColumn("_bucket", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    # Fix the bucket assignment before counting, so both uses see the same rows.
-    ranged = ranged.checkpoint()
-    local = F.col("_mid") - F.shiftleft(F.col("_bucket").cast("long"), 33)
-    sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_bucket", (F.sum("_size").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    # At most one row per partition, so the offsets are safe to broadcast.
-    numbered = ranged.join(F.broadcast(offsets), "_bucket")
-    position = F.coalesce(F.col("_offset"), F.lit(0)) + local + 1
-    return numbered.select(*lines.columns, position.cast("bigint").alias("position"))
-
-
 def chunk_export(spark: SparkSession, tables_dir: str, parts: int = 3,
                  out_dir: str | None = None) -> DataFrame:
     """Cut distinct complaints into ``parts`` consecutive chunks by number.
@@ -103,7 +79,7 @@ def chunk_export(spark: SparkSession, tables_dir: str, parts: int = 3,
     base = out_dir or fresh_dir(spark, "chunk_export")
     lines = unique_complaint_lines(spark, tables_dir).withColumn("k", cells.as_long(KEY)) \
         .where(F.col("k").isNotNull())
-    numbered = numbered_by_key(lines)
+    numbered = ordering.numbered(lines, ["k"])
     n = numbered.agg(F.count(F.lit(1))).first()[0]
     size = n // parts
     if size == 0:

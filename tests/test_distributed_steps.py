@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from blotter.operators import ordering
 from blotter.plans import exports, profile
 from blotter.session import fresh_dir
 from blotter.sources.tables import COMPLAINT_COLUMNS, complaint_lines, read_table, unique_complaint_lines
@@ -16,7 +17,7 @@ from blotter.streaming import complaints as stream
 
 def test_numbering_equals_a_global_row_number(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 100003).alias("k"))
-    got = exports.numbered_by_key(df, "k", buckets=7)
+    got = ordering.numbered(df, ["k"], buckets=7)
     want = df.select("k", F.row_number().over(Window.orderBy("k")).alias("position"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
