@@ -204,6 +204,24 @@ def anomaly_counts(lines: DataFrame, late_years: int = 2, gap: int = 100) -> Dat
     return counts.selectExpr(f"stack({len(names)}, {args}) as (check_name, n)").unionByName(multi)
 
 
+def missing_counts(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: lines, NULL cells, empty cells and single-space cells.
+
+    One ungrouped aggregate with integer counters for every column, stacked
+    into one row per column.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for i, c in enumerate(columns):
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"z{i}"), F.count_if(F.col(c) == "").alias(f"e{i}"),
+                 F.count_if(F.col(c) == " ").alias(f"s{i}")]
+    rows = ", ".join(f"'{c}', n_rows, z{i}, e{i}, s{i}" for i, c in enumerate(columns))
+    out = lines.agg(*aggs).selectExpr(
+        f"stack({len(columns)}, {rows}) as (col_name, n_rows, n_null, n_empty, n_space)")
+    return out.select("col_name", *[F.col(c).cast("bigint").alias(c)
+                                    for c in ("n_rows", "n_null", "n_empty", "n_space")],
+                      (F.col("n_null") + F.col("n_empty") + F.col("n_space")).cast("bigint").alias("n_missing"))
+
+
 def approx_distinct_profile(lines: DataFrame, columns: list[str], rsd: float = 0.02) -> DataFrame:
     """Exact present-cell counts and HyperLogLog++ distinct estimates per column.
 

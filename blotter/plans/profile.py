@@ -84,6 +84,11 @@ def anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, ["cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt", "cmplnt_fr_tm", "pd_cd", "ky_cd"]))
 
 
+def missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL, empty and single-space cells of every column; repeated lines all count."""
+    return P.missing_counts(complaint_lines(spark, tables_dir), COMPLAINT_COLUMNS)
+
+
 def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Present cells and estimated distinct values of every column."""
     return P.approx_distinct_profile(complaint_lines(spark, tables_dir), COMPLAINT_COLUMNS)
@@ -191,3 +196,11 @@ UNION ALL SELECT 'impossible_start_day', (SELECT count(*) FROM u
     AND TRY_STRPTIME(cmplnt_fr_dt, '%m/%d/%Y') IS NULL)"""
 
 ANOMALY_COUNTS_SQL = f"SELECT check_name, CAST(n AS BIGINT) AS n FROM ({ANOMALY_COUNTS_SQL})"
+
+MISSING_COUNTS_SQL = f"SELECT col_name, n_rows, n_null, n_empty, n_space, n_null + n_empty + n_space AS n_missing FROM (" + \
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS col_name, CAST(count(*) AS BIGINT) AS n_rows, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_null, "
+        f"CAST(count(*) FILTER (WHERE {c} = '') AS BIGINT) AS n_empty, "
+        f"CAST(count(*) FILTER (WHERE {c} = ' ') AS BIGINT) AS n_space FROM {_L}"
+        for c in COMPLAINT_COLUMNS) + ")"
