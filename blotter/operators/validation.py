@@ -1,9 +1,10 @@
 """Cell validation and column audit of raw text tables.
 
 All three operators label cells with the same rule list (see
-:mod:`blotter.functions.rules`). Summaries are single-pass aggregates: one
-``count_if`` per column and label, combined map-side before the only
-shuffle, so the job count does not grow with the number of rules.
+:mod:`blotter.functions.rules`). Each rule's label is computed once per line;
+lines are then unpivoted into one row per ruled cell and counted by a single
+aggregate that combines map-side before its shuffle, so the number of jobs
+and shuffles does not grow with the number of rules.
 """
 
 from __future__ import annotations
