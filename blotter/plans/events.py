@@ -140,9 +140,20 @@ def event_study_reference_mode(spark: SparkSession, tables_dir: str) -> DataFram
                                          schedule(spark, tables_dir))
 
 
-def effect_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_table(spark: SparkSession, tables_dir: str, fits_path: str | None = None) -> DataFrame:
+    """The fits: read from ``fits_path`` (as written by :func:`event_study`) or computed.
+
+    Summaries of one study should read the written table, so the chain from
+    pages and complaints runs once; without a path the fits are computed.
+    """
+    if fits_path:
+        return spark.read.parquet(fits_path).select(*ES.FIT_COLUMNS)
+    return fits(spark, tables_dir)
+
+
+def effect_measures(spark: SparkSession, tables_dir: str, fits_path: str | None = None) -> DataFrame:
     """Event-day mean, difference and relative effect of each usable fit."""
-    return E.effect_measures(fits(spark, tables_dir))
+    return E.effect_measures(fit_table(spark, tables_dir, fits_path))
 
 
 def _north_south(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
@@ -151,50 +162,58 @@ def _north_south(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     return rows[0]["site"], rows[1]["site"]
 
 
-def site_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_comparison(spark: SparkSession, tables_dir: str, fits_path: str | None = None) -> DataFrame:
     """The two sites' effects side by side per radius and category."""
     north, south = _north_south(spark, tables_dir)
-    return E.site_comparison(effect_measures(spark, tables_dir), north, south)
+    return E.site_comparison(effect_measures(spark, tables_dir, fits_path), north, south)
 
 
-def ranked_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ranked_effects(spark: SparkSession, tables_dir: str, fits_path: str | None = None) -> DataFrame:
     """Fits ranked by game-day effect within radius and site."""
-    return E.ranked_effects(fits(spark, tables_dir))
+    return E.ranked_effects(fit_table(spark, tables_dir, fits_path))
 
 
 def significant_fits(spark: SparkSession, tables_dir: str, alpha: float = 0.05,
-                     categories=None) -> DataFrame:
+                     categories=None, fits_path: str | None = None) -> DataFrame:
     """Fits whose slope is significant at ``alpha``."""
-    return E.significant_fits(fits(spark, tables_dir), alpha, categories)
+    return E.significant_fits(fit_table(spark, tables_dir, fits_path), alpha, categories)
 
 
 def robust_categories(spark: SparkSession, tables_dir: str, alpha: float = 0.05,
-                      radii=RADII) -> DataFrame:
+                      radii=RADII, fits_path: str | None = None) -> DataFrame:
     """Per site, categories significant at every radius."""
-    return E.robust_categories(fits(spark, tables_dir), len(radii), alpha)
+    return E.robust_categories(fit_table(spark, tables_dir, fits_path), len(radii), alpha)
 
 
-def significant_counts(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+def significant_counts(spark: SparkSession, tables_dir: str, alpha: float = 0.05,
+                       fits_path: str | None = None) -> DataFrame:
     """Significant categories per site and radius."""
-    return E.significant_counts(fits(spark, tables_dir), alpha)
+    return E.significant_counts(fit_table(spark, tables_dir, fits_path), alpha)
 
 
-def effect_box_summary(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+def effect_box_summary(spark: SparkSession, tables_dir: str, alpha: float = 0.05,
+                       fits_path: str | None = None) -> DataFrame:
     """Box statistics of significant slopes by site, radius and category."""
-    f = fits(spark, tables_dir).cache()
+    f = fit_table(spark, tables_dir, fits_path).cache()
     return E.effect_box_summary(f, E.robust_categories(f, len(RADII), alpha), alpha)
 
 
 def significant_incident_points(spark: SparkSession, tables_dir: str, radius: int = 250,
-                                alpha: float = 0.05) -> DataFrame:
-    """Complaints near a site whose category shows a significant effect there."""
-    return E.significant_points(_subsets(spark, tables_dir), fits(spark, tables_dir), radius, alpha)
+                                alpha: float = 0.05, fits_path: str | None = None,
+                                subsets_path: str | None = None) -> DataFrame:
+    """Complaints near a site whose category shows a significant effect there.
+
+    ``subsets_path`` may name the table written by :func:`event_subsets`.
+    """
+    subsets = (spark.read.parquet(subsets_path) if subsets_path else _subsets(spark, tables_dir))
+    return E.significant_points(subsets, fit_table(spark, tables_dir, fits_path), radius, alpha)
 
 
-def fit_results_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_results_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     fits_path: str | None = None) -> DataFrame:
     """Fits written as plain result lines, read back and split into usable and rejected."""
     path = out_dir or fresh_dir(spark, "fit_results")
-    text.write_result_lines(fits(spark, tables_dir), path)
+    text.write_result_lines(fit_table(spark, tables_dir, fits_path), path)
     return text.read_result_lines(spark, path)
 
 

@@ -128,3 +128,13 @@ def test_boxes_nest_and_edges_are_open(spark):
         assert big.lat_min < small.lat_min < small.lat_max < big.lat_max
     dlat, dlon = spatial.envelope_degrees(250, 40.8)
     assert rows[0].lat_max - 40.8 == pytest.approx(dlat)
+
+
+def test_summaries_read_a_written_fit_table(spark, small_dir):
+    from blotter.plans import events
+
+    written = events.event_study(spark, small_dir)
+    path = written.inputFiles()[0].rsplit("/", 1)[0]
+    a = sorted(map(str, events.ranked_effects(spark, small_dir).collect()))
+    b = sorted(map(str, events.ranked_effects(spark, small_dir, fits_path=path).collect()))
+    assert a == b
