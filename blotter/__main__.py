@@ -19,13 +19,14 @@ MODULES = [audit, census, descriptive, events, exports, profile, streams]
 
 
 def jobs() -> dict:
-    """Public functions of the job modules that take ``(spark, tables_dir)``."""
+    """Public functions of the job modules that take ``(spark, tables_dir)`` and return a DataFrame."""
     out = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
+            returns = inspect.signature(fn).return_annotation
             if (fn.__module__ == module.__name__ and not name.startswith("_")
-                    and params[:2] == ["spark", "tables_dir"]):
+                    and params[:2] == ["spark", "tables_dir"] and "DataFrame" in str(returns)):
                 out[name] = fn
     return out
 
