@@ -92,6 +92,42 @@ def date_part_texts(c: str | Column) -> tuple[Column, Column, Column]:
     return F.substring(c, 1, 2), F.substring(c, 4, 2), F.substring(c, 7, 4)
 
 
+def digit_range_pattern(lo: int, hi: int, width: int) -> str:
+    """A regex for the zero-padded ``width``-digit integers ``lo..hi``.
+
+    Ranges are written as digit classes (1901-2017 becomes
+    ``19(?:0[1-9]|[1-9][0-9])|20(?:0[0-9]|1[0-7])``-like alternatives), so one
+    regex match replaces a substring, a cast and two comparisons per value.
+    A range with no value gives a pattern that matches nothing.
+    """
+    lo, hi = max(lo, 0), min(hi, 10 ** width - 1)
+    if lo > hi:
+        return "(?!)"
+
+    def build(a: str, b: str) -> str:
+        if a == b:
+            return a
+        if set(a) == {"0"} and set(b) == {"9"}:
+            return "[0-9]" if len(a) == 1 else f"[0-9]{{{len(a)}}}"
+        if len(a) == 1:
+            return f"[{a}-{b}]"
+        if a[0] == b[0]:
+            return a[0] + "(?:" + build(a[1:], b[1:]) + ")"
+        rest = len(a) - 1
+        parts = [a[0] + "(?:" + build(a[1:], "9" * rest) + ")"]
+        if int(b[0]) - int(a[0]) > 1:
+            parts.append(f"[{int(a[0]) + 1}-{int(b[0]) - 1}]" + "[0-9]" * rest)
+        parts.append(b[0] + "(?:" + build("0" * rest, b[1:]) + ")")
+        return "(?:" + "|".join(parts) + ")"
+
+    return "(?:" + build(f"{lo:0{width}d}", f"{hi:0{width}d}") + ")"
+
+
+MONTH = "(?:0[1-9]|1[0-2])"
+DAY = "(?:0[1-9]|[12][0-9]|3[01])"
+SIXTY = "[0-5][0-9]"
+
+
 def us_date_in_range(c: str | Column, min_year: int = 1900, max_year: int = 2018,
                      calendar: bool = False) -> Column:
     """Month 01-12, day 01-31 and ``min_year < year < max_year``.
@@ -99,24 +135,17 @@ def us_date_in_range(c: str | Column, min_year: int = 1900, max_year: int = 2018
     With ``calendar`` the text must also name a real day (no 31 February).
     """
     c = col(c)
-    m, d, y = date_part_texts(c)
-    ok = (matches(c, US_DATE)
-          & m.try_cast("int").between(1, 12)
-          & d.try_cast("int").between(1, 31)
-          & (y.try_cast("int") > min_year) & (y.try_cast("int") < max_year))
+    years = digit_range_pattern(min_year + 1, max_year - 1, 4)
+    ok = matches(c, f"^{MONTH}/{DAY}/{years}$")
     if calendar:
-        ok = ok & F.try_to_date(c, "MM/dd/yyyy").isNotNull()
-    return F.when(matches(c, US_DATE), ok).otherwise(F.lit(False))
+        ok = ok & F.coalesce(F.try_to_date(c, "MM/dd/yyyy").isNotNull(), F.lit(False))
+    return ok
 
 
 def clock_time_valid(c: str | Column, max_hour: int = 23) -> Column:
     """``HH:mm:ss`` with hour 00..max_hour and minute and second 00-59."""
-    c = col(c)
-    h, m, s = F.substring(c, 1, 2), F.substring(c, 4, 2), F.substring(c, 7, 2)
-    ok = (h.try_cast("int").between(0, max_hour)
-          & m.try_cast("int").between(0, 59)
-          & s.try_cast("int").between(0, 59))
-    return F.when(matches(c, CLOCK_TIME), ok).otherwise(F.lit(False))
+    hours = digit_range_pattern(0, max_hour, 2)
+    return matches(c, f"^{hours}:{SIXTY}:{SIXTY}$")
 
 
 def clock_seconds(c: str | Column) -> Column:

@@ -112,3 +112,12 @@ def test_labelled_number(spark):
     df = one_col(spark, ["Attendance: 41,233", "Attendance: TBD", None])
     assert [r[0] for r in df.select(cells.labelled_number(F.col("c"), "Attendance: ")).collect()] == \
         [41233, None, None]
+
+
+def test_digit_range_pattern_matches_exactly():
+    import re
+
+    for lo, hi, width in [(1901, 2017, 4), (0, 23, 2), (0, 24, 2), (5, 5, 1), (123, 4567, 4), (30, 20, 2)]:
+        pattern = re.compile("^" + cells.digit_range_pattern(lo, hi, width) + "$")
+        for v in range(10 ** width):
+            assert bool(pattern.match(f"{v:0{width}d}")) == (lo <= v <= hi)
