@@ -53,20 +53,24 @@ def radius_boxes(spark: SparkSession, tables_dir: str, radii=RADII) -> DataFrame
     return spatial.radius_boxes(sites(spark, tables_dir), radii)
 
 
-def season_list_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def season_list_items(spark: SparkSession, tables_dir: str, parser: str = "regex") -> DataFrame:
     """Game items of the stored team-season pages."""
-    return S.season_list_items(read_table(spark, tables_dir, "season_pages", spread="url"))
+    return S.season_list_items(read_table(spark, tables_dir, "season_pages", spread="url"), parser)
 
 
-def game_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+def game_page_fields(spark: SparkSession, tables_dir: str, parser: str = "regex") -> DataFrame:
     """Date, attendance and venue blocks of the stored game pages."""
-    return S.game_page_fields(read_table(spark, tables_dir, "game_pages", spread="url"))
+    return S.game_page_fields(read_table(spark, tables_dir, "game_pages", spread="url"), parser)
 
 
-def schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Home games per site, rebuilt from the stored pages."""
-    return S.schedule_table(season_list_items(spark, tables_dir),
-                            game_page_fields(spark, tables_dir),
+def schedule(spark: SparkSession, tables_dir: str, parser: str = "regex") -> DataFrame:
+    """Home games per site, rebuilt from the stored pages.
+
+    ``parser="tokenizer"`` reads pages with a real HTML tokenizer, for markup
+    that nests list items or blocks of the same tag.
+    """
+    return S.schedule_table(season_list_items(spark, tables_dir, parser),
+                            game_page_fields(spark, tables_dir, parser),
                             read_table(spark, tables_dir, "venues"))
 
 

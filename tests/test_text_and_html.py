@@ -150,3 +150,11 @@ def test_tokenizer_handles_nesting(spark):
     assert [(r.text, r.href) for r in items] == [("1. Apr 2inner no linkLate", None)]
     blocks = html_dom.child_blocks(pages).collect()[0].blocks
     assert blocks == ["Mon inner", "2", "Attendance: 9"]
+
+
+def test_schedule_is_the_same_with_either_parser(spark, small_dir):
+    from blotter.plans import events
+
+    a = sorted(map(str, events.schedule(spark, small_dir).collect()))
+    b = sorted(map(str, events.schedule(spark, small_dir, parser="tokenizer").collect()))
+    assert a == b and len(a) > 0
