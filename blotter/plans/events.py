@@ -83,12 +83,14 @@ def schedule_table(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def _subsets(spark: SparkSession, tables_dir: str, radii=RADII,
-             start: dt.date = ES.WINDOW_START) -> DataFrame:
+             start: dt.date = ES.WINDOW_START, days: DataFrame | None = None) -> DataFrame:
     points = ES.located_lines(complaint_lines(spark, tables_dir), start)
     inside = spatial.points_in_boxes(points, radius_boxes(spark, tables_dir, radii))
     # Copies of a line are identical rows here; keep one per box.
     once = inside.distinct()
-    tagged = ES.tag_event_days(once, S.game_days(schedule(spark, tables_dir)))
+    if days is None:
+        days = S.game_days(schedule(spark, tables_dir))
+    tagged = ES.tag_event_days(once, days)
     return tagged.select("radius_m", "site", "cmplnt_num", "start_date", "category",
                          "latitude", "longitude", "is_event_day")
 
@@ -119,15 +121,15 @@ def _grid(spark: SparkSession, tables_dir: str, radii=RADII) -> DataFrame:
 
 def daily_event_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-filled daily counts per radius, site and category, with the game flag."""
-    counts = ES.daily_counts(_subsets(spark, tables_dir))
     days = S.game_days(schedule(spark, tables_dir))
+    counts = ES.daily_counts(_subsets(spark, tables_dir, days=days))
     return ES.daily_series(_grid(spark, tables_dir), counts, days)
 
 
 def fits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One least-squares fit per radius, site and category (not written)."""
-    counts = ES.daily_counts(_subsets(spark, tables_dir))
     days = S.game_days(schedule(spark, tables_dir))
+    counts = ES.daily_counts(_subsets(spark, tables_dir, days=days))
     return ES.event_study(_grid(spark, tables_dir), counts, days)
 
 
