@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import cells
-from blotter.functions.rules import INVALID, LABELS, NULL, VALID, Rule
+from blotter.functions.rules import INVALID, NULL, VALID, Rule
 
 
 def labelled(df: DataFrame, rules: list[Rule], keep: list[str] | None = None) -> DataFrame:
