@@ -32,15 +32,26 @@ WINDOW_END = dt.date(2015, 12, 31)
 
 # --- inputs ------------------------------------------------------------------
 
-def located_lines(lines: DataFrame, start: dt.date = WINDOW_START) -> DataFrame:
-    """Dated, categorised, located lines: ``(cmplnt_num, start_date, category, latitude, longitude)``."""
-    d = cells.us_date("cmplnt_fr_dt")
-    return (lines.select("cmplnt_num", d.alias("start_date"),
-                         F.col("ofns_desc").alias("category"),
-                         cells.as_double("latitude").alias("latitude"),
-                         cells.as_double("longitude").alias("longitude"))
-            .where((F.col("start_date") >= F.lit(start)) & cells.is_present("category")
-                   & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+def located_lines(lines: DataFrame, start: dt.date = WINDOW_START,
+                  envelope: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """Dated, categorised, located lines: ``(cmplnt_num, start_date, category, latitude, longitude)``.
+
+    Filters run cheapest first: coordinates (and the optional ``(lat_min,
+    lat_max, lon_min, lon_max)`` envelope, open bounds), then the category,
+    then the calendar parse of the start date, so the parse only runs for
+    lines near a site.
+    """
+    lat, lon = cells.as_double("latitude"), cells.as_double("longitude")
+    located = lines.select("cmplnt_num", "cmplnt_fr_dt", F.col("ofns_desc").alias("category"),
+                           lat.alias("latitude"), lon.alias("longitude"))
+    near = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    if envelope:
+        near = near & ((F.col("latitude") > envelope[0]) & (F.col("latitude") < envelope[1])
+                       & (F.col("longitude") > envelope[2]) & (F.col("longitude") < envelope[3]))
+    return (located.where(near).where(cells.is_present("category"))
+            .select("cmplnt_num", cells.us_date("cmplnt_fr_dt").alias("start_date"), "category",
+                    "latitude", "longitude")
+            .where(F.col("start_date") >= F.lit(start)))
 
 
 def tag_event_days(tagged: DataFrame, days: DataFrame) -> DataFrame:

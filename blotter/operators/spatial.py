@@ -55,6 +55,15 @@ def radius_boxes(sites: DataFrame, radii=DEFAULT_RADII) -> DataFrame:
                     (F.col("lon") - dlon).alias("lon_min"), (F.col("lon") + dlon).alias("lon_max")))
 
 
+def envelope(boxes: DataFrame, max_rows: int = MAX_BROADCAST_BOXES):
+    """``(lat_min, lat_max, lon_min, lon_max)`` around all boxes, or None when too many."""
+    rows = boxes.select("lat_min", "lat_max", "lon_min", "lon_max").limit(max_rows + 1).collect()
+    if not rows or len(rows) > max_rows:
+        return None
+    return (min(r.lat_min for r in rows), max(r.lat_max for r in rows),
+            min(r.lon_min for r in rows), max(r.lon_max for r in rows))
+
+
 def _inside(lat: str, lon: str):
     return ((F.col(lat) > F.col("lat_min")) & (F.col(lat) < F.col("lat_max"))
             & (F.col(lon) > F.col("lon_min")) & (F.col(lon) < F.col("lon_max")))

@@ -84,8 +84,9 @@ def schedule_table(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def _subsets(spark: SparkSession, tables_dir: str, radii=RADII,
              start: dt.date = ES.WINDOW_START, days: DataFrame | None = None) -> DataFrame:
-    points = ES.located_lines(complaint_lines(spark, tables_dir), start)
-    inside = spatial.points_in_boxes(points, radius_boxes(spark, tables_dir, radii))
+    boxes = radius_boxes(spark, tables_dir, radii)
+    points = ES.located_lines(complaint_lines(spark, tables_dir), start, spatial.envelope(boxes))
+    inside = spatial.points_in_boxes(points, boxes)
     # Copies of a line are identical rows here; keep one per box.
     once = inside.distinct()
     if days is None:
