@@ -207,6 +207,12 @@ def _re_escape(text: str) -> str:
     return re.escape(text)
 
 
+def keyword_flags(c: str | Column, keywords: dict[str, str]) -> list[Column]:
+    """One boolean column per ``name: keyword``, true where the text contains it (case-sensitive)."""
+    c = col(c)
+    return [c.contains(word).alias(name) for name, word in keywords.items()]
+
+
 def log_count(c: str | Column) -> Column:
     """Natural log of a count; NULL for zero."""
     c = col(c)

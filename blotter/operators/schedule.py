@@ -12,6 +12,9 @@ from blotter.sources import html, html_dom
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 _MONTH_DAY = r"\b(" + "|".join(MONTHS) + r") ([0-9]{1,2})\b"
 
+# Words of a result phrase that mark a win and a loss.
+RESULT_WORDS = {"win": "beat", "lost": "lost"}
+
 # Positions of the score box's child blocks that the schedule uses.
 SCOREBOX_FIELDS = {"date_text": 1, "attendance_text": 3, "venue_text": 4}
 
@@ -66,8 +69,7 @@ def schedule_table(items: DataFrame, fields: DataFrame, venues: DataFrame) -> Da
     games = games.select(
         "team_code", "season", "url", "game_no",
         schedule_date(F.col("text"), F.col("season")).alias("game_date"),
-        F.col("text").contains("beat").alias("win"),
-        F.col("text").contains("lost").alias("lost"))
+        *cells.keyword_flags("text", RESULT_WORDS))
     detail = fields.select(
         "url",
         F.regexp_replace("venue_text", r"^Venue: ", "").alias("venue"),
