@@ -158,3 +158,15 @@ def test_schedule_is_the_same_with_either_parser(spark, small_dir):
     a = sorted(map(str, events.schedule(spark, small_dir).collect()))
     b = sorted(map(str, events.schedule(spark, small_dir, parser="tokenizer").collect()))
     assert a == b and len(a) > 0
+
+
+def test_inferred_scan_ignores_repeated_header_lines(spark):
+    # Made-up table for the test, with its header line repeated inside the data.
+    rows = [("0", "10", "1.5", "a"), ("1", "3000000000", "2", "b"), ("idx", "big", "num", "txt"),
+            ("2", None, "-0.25", None)]
+    df = spark.createDataFrame(rows, "idx string, big string, num string, txt string")
+    path = fresh_dir(spark, "inferred-test")
+    csv_io.write_csv(df.where("idx <> 'idx' or idx is null").unionByName(df.where("idx = 'idx'")), path)
+    table, index = csv_io.csv_scan_inferred(spark, path, 0)
+    assert dict(table.dtypes) == {"big": "bigint", "num": "double", "txt": "string"}
+    assert sorted(r[0] for r in index.collect()) == [0, 1, 2]
