@@ -170,3 +170,25 @@ def test_inferred_scan_ignores_repeated_header_lines(spark):
     table, index = csv_io.csv_scan_inferred(spark, path, 0)
     assert dict(table.dtypes) == {"big": "bigint", "num": "double", "txt": "string"}
     assert sorted(r[0] for r in index.collect()) == [0, 1, 2]
+
+
+def test_two_header_csv_years_align_by_label(spark):
+    import os
+
+    base = fresh_dir(spark, "census-csv-test")
+    # Made-up yearly files for the test; the second year orders columns differently.
+    files = {
+        2010: "GEO.id2,C01,C02\nId2,Total; Estimate,Below; Estimate\n47003,100,20\n47011,200,\"1,000\"\n",
+        2011: "GEO.id2,C02,C01,C09\nId2,Below; Estimate,Total; Estimate,Extra\n47003,30,110,x\n",
+    }
+    paths = {}
+    for year, body in files.items():
+        folder = os.path.join(base.replace("file:", ""), str(year))
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part.csv"), "w") as fh:
+            fh.write(body)
+        paths[year] = folder
+    out = csv_io.yearly_files_scan(spark, paths, ["Id2", "Total; Estimate", "Below; Estimate", "Extra"])
+    got = sorted(map(tuple, out.collect()))
+    assert got == [(2010, "47003", "100", "20", None), (2010, "47011", "200", "1,000", None),
+                   (2011, "47003", "110", "30", "x")]
