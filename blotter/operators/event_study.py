@@ -211,7 +211,7 @@ def _fits(cellsums: DataFrame) -> DataFrame:
         "intercept", "slope", "explained_variance", "p_slope", "p_intercept", "status")
 
 
-def event_study_reference_mode(grid: DataFrame, counts: DataFrame, schedule: DataFrame,
+def event_study_original_flagging(grid: DataFrame, counts: DataFrame, schedule: DataFrame,
                                start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
     """The event study with the original flagging rules.
 

@@ -140,10 +140,10 @@ def event_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return _materialise(fits(spark, tables_dir).coalesce(1), path)
 
 
-def event_study_reference_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_study_original_flagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event study with the original game-date flagging and count weighting."""
     counts = ES.daily_counts(_subsets(spark, tables_dir))
-    return ES.event_study_reference_mode(_grid(spark, tables_dir), counts,
+    return ES.event_study_original_flagging(_grid(spark, tables_dir), counts,
                                          schedule(spark, tables_dir))
 
 
@@ -363,7 +363,7 @@ FROM tt LEFT JOIN pv USING (radius_m, site, category)"""
 
 EVENT_STUDY_SQL = _fits_sql(DAILY_SERIES_SQL)
 
-REFERENCE_MODE_SQL = _fits_sql(f"""
+ORIGINAL_FLAGGING_SQL = _fits_sql(f"""
 SELECT d.radius_m, d.site, d.category, d.day, (g.g IS NOT NULL AND d.y > 0) AS flag,
   CASE WHEN g.g IS NOT NULL THEN d.y * g.g ELSE d.y END AS y
 FROM ({DAILY_SERIES_SQL}) d LEFT JOIN

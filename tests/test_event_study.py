@@ -90,12 +90,12 @@ def test_sparse_fits_equal_dense_series(spark):
     assert sparse[(250, "C")].status == "no_incidents"
 
 
-def test_reference_mode_weights_and_flags(spark):
+def test_original_flagging_weights_and_flags(spark):
     grid, counts, _, start, end = _tiny_study(spark)
     schedule = spark.createDataFrame([("N", dt.date(2010, 1, 2)), ("S", dt.date(2010, 1, 2)),
                                       ("N", dt.date(2010, 1, 9))], "site string, game_date date")
     fits = {(r.radius_m, r.category): r for r in
-            ES.event_study_reference_mode(grid, counts, schedule, start, end).collect()}
+            ES.event_study_original_flagging(grid, counts, schedule, start, end).collect()}
     # Jan 2 has two games; only cells with complaints that day are flagged.
     assert fits[(500, "A")].n_event_days == 1
     assert fits[(500, "A")].intercept == pytest.approx(2 / 9)
