@@ -88,7 +88,8 @@ def chunk_export(spark: SparkSession, tables_dir: str, parts: int = 3,
         chunk = F.least(F.lit(parts), F.floor((F.col("position") - 1) / size) + 1)
     out = (numbered.withColumn("chunk", chunk.cast("int"))
            .withColumn("row_index", (F.col("position") - 1 - (F.col("chunk") - 1) * size).cast("bigint")))
-    out = out.checkpoint()
+    # Positions derive from the checkpointed ranges inside ``numbered``, so
+    # recomputing ``out`` for the files and for the result gives the same rows.
     csv_io.write_csv(out.select("chunk", "row_index", *COMPLAINT_COLUMNS)
                      .sortWithinPartitions("chunk", "row_index"),
                      base, index_col="row_index", partition_by=["chunk"])
