@@ -96,3 +96,34 @@ def test_lag_quantiles_within_rank_error(spark, small_dir):
             tol = math.ceil(0.01 * n)
             positions = [i + 1 for i, x in enumerate(v) if x == val]
             assert positions and min(abs(p - target) for p in positions) <= max(tol, 0)
+
+
+def test_validity_stream_over_several_files_equals_batch(spark, small_dir):
+    from blotter.functions.rules import complaint_rules
+    from blotter.functions.lookups import distinct_values
+    from blotter.operators import validation
+
+    raw = read_table(spark, small_dir, "complaints")
+    rules = complaint_rules(distinct_values(read_table(spark, small_dir, "areas"), "area_name"))
+    base = fresh_dir(spark, "stream-validity-test")
+    staged = _stage(spark, raw, f"{base}/landing", 3)
+    landing = f"{base}/landing"
+    # The staged files sit one folder down; the stream reads them through a glob of the parts.
+    lines = stream.line_stream(spark, landing + "/part*", raw.schema, "*.parquet", max_files_per_trigger=1)
+    q = stream.write_updates(stream.validity_counts(lines, rules), f"{base}/table", f"{base}/checkpoint")
+    q.awaitTermination()
+    got = {(r.col_name, r.label): r.n for r in
+           stream.latest_counts(spark, f"{base}/table", ["col_name", "label"]).collect()}
+    want = {(r.col_name, r.label): r.n for r in
+            validation.validity_summary(complaint_lines(spark, small_dir), rules).collect()}
+    assert got == want and len(staged) == 3
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from blotter.__main__ import jobs, main
+
+    assert main(["--list"]) == 0
+    assert "event_study" in capsys.readouterr().out
+    out = fresh_dir(spark, "cli-test")
+    assert main(["counts_by_year", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() == jobs()["counts_by_year"](spark, small_dir).count()
