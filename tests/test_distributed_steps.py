@@ -127,3 +127,14 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
     out = fresh_dir(spark, "cli-test")
     assert main(["counts_by_year", small_dir, out]) == 0
     assert spark.read.parquet(out).count() == jobs()["counts_by_year"](spark, small_dir).count()
+
+
+def test_numbering_splits_a_hot_key(spark):
+    # A third of the rows share one key value.
+    df = spark.range(0, 6000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
+    got = ordering.numbered(df, ["k"], buckets=6)
+    assert sorted(r.position for r in got.collect()) == list(range(1, 6001))
+    ks = [r.k for r in got.orderBy("position").collect()]
+    assert ks == sorted(ks)
+    per_task = got.where("k = 7").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert per_task > 1
