@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, language_id, packing, secrets, token_counts, token_files
+from blotter.llm import bpe, language_id, minhash, packing, secrets, token_counts, token_files
 from blotter.sources.tables import read_table
 
 
@@ -57,3 +57,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train(docs, learn=remainder(5) != 0)
     return language_id.identify(docs, model).select(
         "doc_id", (remainder(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document among those at least 80 % similar."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), threshold=0.8)
