@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, language_id, minhash, packing, secrets, token_counts, token_files
+from blotter.llm import (bpe, interpolated_lm, language_id, minhash, packing, secrets, substring_dedup, token_counts,
+                         token_files)
 from blotter.sources.tables import read_table
 
 
@@ -62,3 +63,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of every document among those at least 80 % similar."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), threshold=0.8)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once runs of 20 words that occur earlier are removed."""
+    kept = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"), width=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"),
+                       F.size("removed").alias("n_intervals"))
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document; a seventh of them is never learned from."""
+    scores = interpolated_lm.score_texts(read_table(spark, tables_dir, "documents"), learn=remainder(7) != 2)
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
