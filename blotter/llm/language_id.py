@@ -11,7 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.staging import id_and_text
@@ -173,6 +174,18 @@ def train(docs: DataFrame, learn: Column | None = None, sample: int = 6000, id_c
     return LanguageModel(languages, idf, weights, fit_temperature(np.array(scores), labels[test]))
 
 
+def prediction(text: Column | str, model: LanguageModel) -> Column:
+    """``lang_pred`` and ``score`` of a text column, as one struct."""
+    # Weights and document frequencies have a fixed size for each language.
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.predict(t or "") for t in texts], columns=["lang_pred", "score"])
+
+    return predict(text)
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``lang_pred`` and ``score`` of every whole text.
 
@@ -180,16 +193,5 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     or NULL ids each give a row; an empty table gives none; only the text is
     looked at.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            for low in range(0, len(batch), 1000):
-                found = [shared.value.predict(t) for t in batch.column(1)[low:low + 1000].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:low + 1000], pa.array([x for x, _ in found], pa.string()),
-                     pa.array([s for _, s in found], pa.float64())], ["doc_id", "lang_pred", "score"])
-
-    return id_and_text(docs, id_col, text_col).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return id_and_text(docs, id_col, text_col).select("doc_id", prediction("text", model).alias("p")).select(
+        "doc_id", "p.lang_pred", "p.score")

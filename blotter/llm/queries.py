@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (bpe, interpolated_lm, language_id, minhash, packing, secrets, substring_dedup, token_counts,
-                         token_files)
+from blotter.llm import (bpe, cover_tree, decontamination, interpolated_lm, language_id, minhash, packing, secrets,
+                         substring_dedup, token_counts, token_files)
 from blotter.sources.tables import read_table
 
 
@@ -77,3 +77,14 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = interpolated_lm.score_texts(read_table(spark, tables_dir, "documents"), learn=remainder(7) != 2)
     return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the same or other numbers, names and units."""
+    return decontamination.contaminated(read_table(spark, tables_dir, "documents"),
+                                        read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label with a cosine of 0.98 or more."""
+    return cover_tree.linked_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.98)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +38,7 @@ def in_parts(texts: DataFrame) -> tuple[DataFrame, int]:
         "doc_id", [k / parts for k in range(1, parts)], 0.2 / parts) or [0]).astype("i8"))
 
     @F.pandas_udf("int")
-    def part_of(ids):
-        import pandas as pd
-
+    def part_of(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, ids.fillna(-1 << 63).astype("i8"), "right").astype("i4"))
 
     placed = texts.withColumn("part", part_of("doc_id")).repartition(partitions, "part")
