@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text patterns of the raw export.
-DIGITS = r"^[0-9]+$"
-INTEGER = r"^-?[0-9]+$"
-DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DIGITS = r"^[0-9]+\z"
+INTEGER = r"^-?[0-9]+\z"
+DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 MISSING = ("",)
 MISSING_OR_SPACE = ("", " ")
@@ -67,7 +67,7 @@ def as_double(c: str | Column) -> Column:
 def last4_year(c: str | Column) -> Column:
     """The last four characters as an integer year; NULL unless they are digits."""
     c = col(c)
-    return F.when(matches(c, r"[0-9]{4}$"), F.substring(c, -4, 4).try_cast("int"))
+    return F.when(matches(c, r"[0-9]{4}\z"), F.substring(c, -4, 4).try_cast("int"))
 
 
 def tail_year(c: str | Column) -> Column:
@@ -136,7 +136,7 @@ def us_date_in_range(c: str | Column, min_year: int = 1900, max_year: int = 2018
     """
     c = col(c)
     years = digit_range_pattern(min_year + 1, max_year - 1, 4)
-    ok = matches(c, f"^{MONTH}/{DAY}/{years}$")
+    ok = matches(c, f"^{MONTH}/{DAY}/{years}\\z")
     if calendar:
         ok = ok & F.coalesce(F.try_to_date(c, "MM/dd/yyyy").isNotNull(), F.lit(False))
     return ok
@@ -145,7 +145,7 @@ def us_date_in_range(c: str | Column, min_year: int = 1900, max_year: int = 2018
 def clock_time_valid(c: str | Column, max_hour: int = 23) -> Column:
     """``HH:mm:ss`` with hour 00..max_hour and minute and second 00-59."""
     hours = digit_range_pattern(0, max_hour, 2)
-    return matches(c, f"^{hours}:{SIXTY}:{SIXTY}$")
+    return matches(c, f"^{hours}:{SIXTY}:{SIXTY}\\z")
 
 
 def clock_seconds(c: str | Column) -> Column:

@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import cells, lookups
+from blotter.functions import cells
 
 ALL = "all"
 WINDOW_START = dt.date(2009, 1, 1)
@@ -92,18 +92,14 @@ def daily_counts(subsets: DataFrame) -> DataFrame:
 def cell_grid(boxes: DataFrame, categories: DataFrame) -> DataFrame:
     """Every ``(radius_m, site, category)``: boxes times categories plus ``all``.
 
-    The box list is small and checked; it is attached to each category by an
-    ``explode`` of a literal array, so no join is planned.
+    The result itself is this product; each category carries the short list of
+    boxes along and unfolds it.
     """
-    rows = lookups.checked_rows(boxes.select("radius_m", "site").distinct())
-    pairs = F.array(*[F.struct(F.lit(r.radius_m).cast("int").alias("radius_m"),
-                               F.lit(r.site).alias("site")) for r in rows])
+    pairs = boxes.select(F.lit(1).alias("one"), "radius_m", "site").groupBy("one").agg(
+        F.collect_set(F.struct("radius_m", "site")).alias("pairs"))
     cats = categories.select("category").unionByName(
         categories.sparkSession.range(1).select(F.lit(ALL).alias("category"))).distinct()
-    if not rows:
-        return cats.where(F.lit(False)).select(F.lit(None).cast("int").alias("radius_m"),
-                                               F.lit(None).cast("string").alias("site"), "category")
-    return cats.select(F.inline(pairs), "category")
+    return cats.withColumn("one", F.lit(1)).join(pairs, "one").select(F.inline("pairs"), "category")
 
 
 def window_days(start: dt.date, end: dt.date) -> Column:

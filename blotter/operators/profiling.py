@@ -124,6 +124,18 @@ def column_extremes(lines: DataFrame, columns: list[str]) -> DataFrame:
         f"stack({len(columns)}, {rows}) as (col_name, n_numeric, min_num, max_num, min_text, max_text)")
 
 
+def year_extremes(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Smallest and largest year, the characters 7 to 10, of each date column.
+
+    One ungrouped aggregate gives all columns; other cells than four digits
+    there are skipped, and a column without a year has NULLs.
+    """
+    years = {c: F.when(F.substring(c, 7, 4).rlike("^[0-9]{4}\\z"), F.substring(c, 7, 4)).cast("int") for c in columns}
+    found = lines.agg(*(F.struct(F.lit(c).alias("col_name"), F.min(y).alias("min_year"), F.max(y).alias("max_year"))
+                        .alias(c) for c, y in years.items()))
+    return found.select(F.inline(F.array(*columns)))
+
+
 def code_mapping(lines: DataFrame, key: str = "pd_cd", parent: str = "ky_cd") -> DataFrame:
     """Each fine code's distinct parent codes; more than one breaks the dependency."""
     both = lines.where(cells.is_present(key) & cells.is_present(parent))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import cells
-from blotter.sources import html, html_dom
+from blotter.sources import html
 
 # English month abbreviations, January to December.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -19,26 +19,15 @@ RESULT_WORDS = {"win": "beat", "lost": "lost"}
 SCOREBOX_FIELDS = {"date_text": 1, "attendance_text": 3, "venue_text": 4}
 
 
-def _extractor(parser: str):
-    if parser == "regex":
-        return html
-    if parser == "tokenizer":
-        return html_dom
-    raise ValueError(f"unknown parser {parser!r}; use 'regex' or 'tokenizer'")
+def season_list_items(season_pages: DataFrame) -> DataFrame:
+    """Every game item of the latest good fetch of each season page."""
+    return html.list_items(html.latest_successful(season_pages), "li", "result")
 
 
-def season_list_items(season_pages: DataFrame, parser: str = "regex") -> DataFrame:
-    """Every game item of the latest good fetch of each season page.
-
-    ``parser="tokenizer"`` handles items that nest list elements of their own.
-    """
-    return _extractor(parser).list_items(html.latest_successful(season_pages), "li", "result")
-
-
-def game_page_fields(game_pages: DataFrame, parser: str = "regex") -> DataFrame:
+def game_page_fields(game_pages: DataFrame) -> DataFrame:
     """Date, attendance and venue blocks of each game page's score box."""
     pages = html.latest_successful(game_pages)
-    blocks = _extractor(parser).child_blocks(pages, "scorebox_meta", "div")
+    blocks = html.child_blocks(pages, "scorebox_meta", "div")
     return html.fields_by_position(blocks, SCOREBOX_FIELDS)
 
 

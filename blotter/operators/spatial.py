@@ -15,8 +15,6 @@ points and the boxes rather than their product.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,6 @@ GRS80_A = 6378137.0
 GRS80_F = 1 / 298.257222101
 
 DEFAULT_RADII = (250, 500, 1000, 2000)
-# Boxes up to this count are broadcast and tested directly.
-MAX_BROADCAST_BOXES = 10_000
 # Grid cell size in degrees for the many-box path.
 CELL_DEGREES = 0.01
 
@@ -55,13 +51,10 @@ def radius_boxes(sites: DataFrame, radii=DEFAULT_RADII) -> DataFrame:
                     (F.col("lon") - dlon).alias("lon_min"), (F.col("lon") + dlon).alias("lon_max")))
 
 
-def envelope(boxes: DataFrame, max_rows: int = MAX_BROADCAST_BOXES):
-    """``(lat_min, lat_max, lon_min, lon_max)`` around all boxes, or None when too many."""
-    rows = boxes.select("lat_min", "lat_max", "lon_min", "lon_max").limit(max_rows + 1).collect()
-    if not rows or len(rows) > max_rows:
-        return None
-    return (min(r.lat_min for r in rows), max(r.lat_max for r in rows),
-            min(r.lon_min for r in rows), max(r.lon_max for r in rows))
+def envelope(boxes: DataFrame):
+    """``(lat_min, lat_max, lon_min, lon_max)`` around all boxes, or None without boxes."""
+    found = boxes.agg(F.min("lat_min"), F.max("lat_max"), F.min("lon_min"), F.max("lon_max")).first()
+    return None if found[0] is None else tuple(found)
 
 
 def _inside(lat: str, lon: str):
@@ -69,29 +62,12 @@ def _inside(lat: str, lon: str):
             & (F.col(lon) > F.col("lon_min")) & (F.col(lon) < F.col("lon_max")))
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, lat: str = "latitude",
-                    lon: str = "longitude", max_broadcast: int = MAX_BROADCAST_BOXES,
+def points_in_boxes(points: DataFrame, boxes: DataFrame, lat: str = "latitude", lon: str = "longitude",
                     cell: float = CELL_DEGREES) -> DataFrame:
-    """Each point once per box that holds it strictly inside; box columns added."""
-    box_cols = ["site", "radius_m", "lat_min", "lat_max", "lon_min", "lon_max"]
-    boxes = boxes.select(*box_cols)
-    rows = boxes.limit(max_broadcast + 1).collect()
-    if len(rows) <= max_broadcast:
-        if not rows:
-            return points.where(F.lit(False)).select(
-                *points.columns, F.lit(None).cast("string").alias("site"),
-                F.lit(None).cast("int").alias("radius_m"))
-        env = (min(r.lat_min for r in rows), max(r.lat_max for r in rows),
-               min(r.lon_min for r in rows), max(r.lon_max for r in rows))
-        near = points.where((F.col(lat) > env[0]) & (F.col(lat) < env[1])
-                            & (F.col(lon) > env[2]) & (F.col(lon) < env[3]))
-        joined = near.join(F.broadcast(boxes), _inside(lat, lon), "inner")
-        return joined.select(*points.columns, "site", "radius_m")
-    return _grid_join(points, boxes, lat, lon, cell)
-
-
-def _grid_join(points: DataFrame, boxes: DataFrame, lat: str, lon: str, cell: float) -> DataFrame:
-    """Equi-join on grid cells, then the exact strict test."""
+    """Each point once per box that holds it strictly inside; ``site`` and ``radius_m`` added.
+
+    An equi-join on grid cells finds the boxes near a point, for any number of boxes.
+    """
     def idx(c):
         return F.floor(c / F.lit(cell)).cast("long")
 
@@ -102,12 +78,3 @@ def _grid_join(points: DataFrame, boxes: DataFrame, lat: str, lon: str, cell: fl
     keyed = points.select("*", idx(F.col(lat)).alias("cy"), idx(F.col(lon)).alias("cx"))
     joined = keyed.join(cells, ["cy", "cx"], "inner").where(_inside(lat, lon))
     return joined.select(*points.columns, "site", "radius_m")
-
-
-def envelope_degrees(radius_m: float, lat: float) -> tuple[float, float]:
-    """Half sizes (dlat, dlon) of a box, for callers working in Python."""
-    e2 = GRS80_F * (2 - GRS80_F)
-    w = 1 - e2 * math.sin(math.radians(lat)) ** 2
-    m = GRS80_A * (1 - e2) / w ** 1.5
-    n = GRS80_A / math.sqrt(w)
-    return math.degrees(radius_m / m), math.degrees(radius_m / (n * math.cos(math.radians(lat))))

@@ -44,7 +44,7 @@ def quality_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     audit = validation.quality_audit(complaint_lines(spark, tables_dir),
                                      preset_rules(spark, tables_dir))
     path = out_dir or fresh_dir(spark, "quality_audit")
-    audit.coalesce(1).write.mode("errorifexists").parquet(path)
+    audit.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -14,7 +14,7 @@ from blotter.operators import descriptives as D
 from blotter.plans.audit import DISTINCT_LINES_SQL as _U
 from blotter.session import fresh_dir
 from blotter.sources import text
-from blotter.sources.tables import read_table, unique_complaint_lines
+from blotter.sources.tables import read_table, unique_complaint_lines, stored
 
 # Columns the four count tables read.
 TABLE_COLUMNS = ["cmplnt_fr_dt", "rpt_dt", "cmplnt_fr_tm", "ofns_desc"]
@@ -80,7 +80,7 @@ def top_k_categories(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFr
 def top_category_trends(spark: SparkSession, tables_dir: str, k: int = 6,
                         min_year: int = 2006) -> DataFrame:
     """Yearly counts of the k largest categories."""
-    per_year = counts_by_category_year(spark, tables_dir).cache()
+    per_year = stored(counts_by_category_year(spark, tables_dir), "category_years")
     top = D.top_k_categories(D.category_shares(D.category_totals(per_year, min_year)), k)
     return D.top_category_trends(per_year, top, min_year)
 
@@ -120,7 +120,7 @@ def descriptive_chart_tables(spark: SparkSession, tables_dir: str, k: int = 6,
     ``n`` the count and ``value`` the plotted derived value (log count, share
     or rank). All charts come from one pass over the lines.
     """
-    counts = D.descriptive_tables(unique_complaint_lines(spark, tables_dir, TABLE_COLUMNS)).cache()
+    counts = stored(D.descriptive_tables(unique_complaint_lines(spark, tables_dir, TABLE_COLUMNS)), "count_tables")
     year = counts.where("source_table = 'year'").select(
         F.lit("year").alias("chart"), F.lit(None).cast("string").alias("series"),
         F.col("k1").alias("x"), "n", F.log("n").alias("value"))

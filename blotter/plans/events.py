@@ -27,10 +27,12 @@ from blotter.operators import spatial
 from blotter.session import fresh_dir
 from blotter.sources import csv as csv_io
 from blotter.sources import text
-from blotter.sources.tables import complaint_lines, read_table
+from blotter.sources.tables import complaint_lines, read_table, stored
 
 RADII = spatial.DEFAULT_RADII
 
+SUBSET_COLUMNS = ["radius_m", "site", "cmplnt_num", "start_date", "category", "latitude", "longitude", "is_event_day"]
+
 
 def _materialise(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and continue from the written copy."""
@@ -53,24 +55,20 @@ def radius_boxes(spark: SparkSession, tables_dir: str, radii=RADII) -> DataFrame
     return spatial.radius_boxes(sites(spark, tables_dir), radii)
 
 
-def season_list_items(spark: SparkSession, tables_dir: str, parser: str = "regex") -> DataFrame:
+def season_list_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Game items of the stored team-season pages."""
-    return S.season_list_items(read_table(spark, tables_dir, "season_pages", spread="url"), parser)
+    return S.season_list_items(read_table(spark, tables_dir, "season_pages"))
 
 
-def game_page_fields(spark: SparkSession, tables_dir: str, parser: str = "regex") -> DataFrame:
+def game_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date, attendance and venue blocks of the stored game pages."""
-    return S.game_page_fields(read_table(spark, tables_dir, "game_pages", spread="url"), parser)
-
+    return S.game_page_fields(read_table(spark, tables_dir, "game_pages"))
 
-def schedule(spark: SparkSession, tables_dir: str, parser: str = "regex") -> DataFrame:
-    """Home games per site, rebuilt from the stored pages.
 
-    ``parser="tokenizer"`` reads pages with a real HTML tokenizer, for markup
-    that nests list items or blocks of the same tag.
-    """
-    return S.schedule_table(season_list_items(spark, tables_dir, parser),
-                            game_page_fields(spark, tables_dir, parser),
+def schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home games per site, rebuilt from the stored pages."""
+    return S.schedule_table(season_list_items(spark, tables_dir),
+                            game_page_fields(spark, tables_dir),
                             read_table(spark, tables_dir, "venues"))
 
 
@@ -82,18 +80,19 @@ def schedule_table(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return games
 
 
-def _subsets(spark: SparkSession, tables_dir: str, radii=RADII,
-             start: dt.date = ES.WINDOW_START, days: DataFrame | None = None) -> DataFrame:
+def _complaints_in_boxes(spark: SparkSession, tables_dir: str, radii=RADII,
+                         start: dt.date = ES.WINDOW_START) -> DataFrame:
     boxes = radius_boxes(spark, tables_dir, radii)
     points = ES.located_lines(complaint_lines(spark, tables_dir), start, spatial.envelope(boxes))
     inside = spatial.points_in_boxes(points, boxes)
     # Copies of a line are identical rows here; keep one per box.
-    once = inside.distinct()
+    return inside.distinct()
+
+
+def _subsets(spark: SparkSession, tables_dir: str, days: DataFrame | None = None) -> DataFrame:
     if days is None:
         days = S.game_days(schedule(spark, tables_dir))
-    tagged = ES.tag_event_days(once, days)
-    return tagged.select("radius_m", "site", "cmplnt_num", "start_date", "category",
-                         "latitude", "longitude", "is_event_day")
+    return ES.tag_event_days(_complaints_in_boxes(spark, tables_dir), days).select(*SUBSET_COLUMNS)
 
 
 def event_subsets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,6 +104,19 @@ def event_subsets(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return _materialise(_subsets(spark, tables_dir), path, ["radius_m"])
 
 
+def event_subsets_any_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complaints near each site, flagged by a game of any site and repeated once per game.
+
+    The original maps were drawn from such rows: a day with two games weighs
+    double. Written as Parquet partitioned by radius and returned from there.
+    """
+    games = schedule(spark, tables_dir).select(F.col("game_date").alias("start_date"), F.lit(True).alias("_game"))
+    rows = _complaints_in_boxes(spark, tables_dir).join(games, "start_date", "left").withColumn(
+        "is_event_day", F.coalesce("_game", F.lit(False)))
+    path = out_dir or fresh_dir(spark, "event_subsets_any_site")
+    return _materialise(rows.select(*SUBSET_COLUMNS), path, ["radius_m"])
+
+
 def event_subset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, days and categories per radius, site and event-day flag."""
     return ES.subset_counts(_subsets(spark, tables_dir))
@@ -129,7 +141,7 @@ def daily_event_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One least-squares fit per radius, site and category (not written)."""
-    days = S.game_days(schedule(spark, tables_dir))
+    days = stored(S.game_days(schedule(spark, tables_dir)), "game_days")
     counts = ES.daily_counts(_subsets(spark, tables_dir, days=days))
     return ES.event_study(_grid(spark, tables_dir), counts, days)
 
@@ -137,7 +149,7 @@ def fits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The home-game effect per radius, site and category; the fit table is written."""
     path = out_dir or fresh_dir(spark, "event_study")
-    return _materialise(fits(spark, tables_dir).coalesce(1), path)
+    return _materialise(fits(spark, tables_dir), path)
 
 
 def event_study_original_flagging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,9 +176,7 @@ def effect_measures(spark: SparkSession, tables_dir: str, fits_path: str | None
 
 
 def _north_south(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    rows = (sites(spark, tables_dir).groupBy("site").agg(F.max("latitude").alias("lat"))
-            .orderBy(F.desc("lat"), "site").limit(2).collect())
-    return rows[0]["site"], rows[1]["site"]
+    return tuple(sites(spark, tables_dir).agg(F.max_by("site", "latitude"), F.min_by("site", "latitude")).first())
 
 
 def site_comparison(spark: SparkSession, tables_dir: str, fits_path: str | None = None) -> DataFrame:
@@ -201,7 +211,7 @@ def significant_counts(spark: SparkSession, tables_dir: str, alpha: float = 0.05
 def effect_box_summary(spark: SparkSession, tables_dir: str, alpha: float = 0.05,
                        fits_path: str | None = None) -> DataFrame:
     """Box statistics of significant slopes by site, radius and category."""
-    f = fit_table(spark, tables_dir, fits_path).cache()
+    f = stored(fit_table(spark, tables_dir, fits_path), "fits")
     return E.effect_box_summary(f, E.robust_categories(f, len(RADII), alpha), alpha)
 
 
@@ -212,8 +222,15 @@ def significant_incident_points(spark: SparkSession, tables_dir: str, radius: in
 
     ``subsets_path`` may name the table written by :func:`event_subsets`.
     """
-    subsets = (spark.read.parquet(subsets_path) if subsets_path else _subsets(spark, tables_dir))
-    return E.significant_points(subsets, fit_table(spark, tables_dir, fits_path), radius, alpha)
+    if subsets_path and fits_path:
+        subsets, found = spark.read.parquet(subsets_path), fit_table(spark, tables_dir, fits_path)
+    else:
+        days = stored(S.game_days(schedule(spark, tables_dir)), "game_days")
+        subsets = spark.read.parquet(subsets_path) if subsets_path else stored(
+            _subsets(spark, tables_dir, days=days), "event_subsets")
+        found = fit_table(spark, tables_dir, fits_path) if fits_path else ES.event_study(
+            _grid(spark, tables_dir), ES.daily_counts(subsets), days)
+    return E.significant_points(subsets, found, radius, alpha)
 
 
 def fit_results_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

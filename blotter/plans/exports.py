@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ DATE_COLUMNS = ["cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt"]
 TIME_COLUMNS = ["cmplnt_fr_tm", "cmplnt_to_tm"]
 CODE_COLUMNS = ["ky_cd", "pd_cd", "addr_pct_cd", "x_coord_cd", "y_coord_cd"]
 COORDINATE_COLUMNS = ["latitude", "longitude"]
-NINE_DIGITS = r"^[0-9]{9}$"
+NINE_DIGITS = r"^[0-9]{9}\z"
 
 
 def typed_columns(lines: DataFrame) -> DataFrame:
@@ -51,13 +53,13 @@ def quarantine_reason():
 def typed_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed, de-duplicated complaints; unkeyable lines are quarantined.
 
-    Writes ``<out>/typed`` partitioned by report year and ``<out>/quarantine``
-    with each line's reason. Every run writes a complete new output folder (a
-    fresh one under the work folder unless ``out_dir`` names an unused path);
-    nothing is appended to, or deleted from, an earlier run's output.
+    Writes ``typed`` partitioned by report year and ``quarantine`` with each
+    line's reason. A later run into the same ``out_dir`` writes a complete new
+    output in a folder of its own and returns that, so it replaces the earlier
+    result for its caller without appending to or deleting what others may read.
     """
-    base = out_dir or fresh_dir(spark, "typed_complaints")
-    raw = read_table(spark, tables_dir, "complaints", spread=KEY)
+    base = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else fresh_dir(spark, "typed_complaints")
+    raw = read_table(spark, tables_dir, "complaints")
     reason = quarantine_reason()
     (raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
      .write.mode("errorifexists").parquet(f"{base}/quarantine"))

@@ -57,6 +57,11 @@ def column_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.column_extremes(complaint_lines(spark, tables_dir), NUMERIC_CODE_COLUMNS)
 
 
+def date_year_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest year of each date column, impossible ones included."""
+    return P.year_extremes(complaint_lines(spark, tables_dir), ["cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt"])
+
+
 def code_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fine offense code's distinct parent codes."""
     return P.code_mapping(unique_complaint_lines(spark, tables_dir, ["pd_cd", "ky_cd"]))

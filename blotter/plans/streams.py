@@ -18,7 +18,7 @@ from blotter.streaming import complaints as stream
 
 def _source(spark: SparkSession, tables_dir: str, max_files: int | None):
     schema = read_table(spark, tables_dir, "complaints").schema
-    return stream.line_stream(spark, tables_dir.rstrip("/"), schema, "complaints*.parquet", max_files)
+    return stream.line_stream(spark, f"{tables_dir.rstrip('/')}/complaints*.parquet", schema, max_files)
 
 
 def daily_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import fresh_dir
+
 # The 24 columns of a complaint export, in file order.
 COMPLAINT_COLUMNS = [
     "cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm", "cmplnt_to_dt", "cmplnt_to_tm",
@@ -31,34 +33,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str,
-               spread: bool | str = False) -> DataFrame:
-    """Read one of the study's Parquet tables from ``tables_dir``.
-
-    With ``spread`` a scan that yields fewer partitions than the session's
-    default parallelism is spread over the cores (see :func:`spread_small`);
-    a column name as ``spread`` hashes on that column.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread_small(df, spread if isinstance(spread, str) else None) if spread else df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one of the study's Parquet tables from ``tables_dir``."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_small(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan over the cores when it has fewer partitions than cores.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that several steps use to a new folder and go on from there.
 
-    A small file with one row group is read by one task, and every
-    expression up to the first shuffle would run on that one core. Only
-    inputs smaller than (cores x split size) have so few partitions, so the
-    extra shuffle is cheap exactly when it is added; large inputs already
-    have more partitions than cores and are left alone. Hashing on ``key``
-    (rather than round-robin) needs no sort, and a later de-duplication or
-    aggregation on that key reuses the partitioning instead of shuffling
-    again. Columns a job does not use are pruned before the exchange.
+    Unlike a cached table, it never answers for input that has changed since.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key) if key else df.repartition(cores)
-    return df
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def is_header_line(columns: list[str] | None = None) -> Column:
@@ -105,8 +92,7 @@ def distinct_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 def complaint_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All complaint lines minus header lines; repeated lines all kept."""
-    lines = drop_header_lines(read_table(spark, tables_dir, "complaints"))
-    return spread_small(lines, KEY)
+    return drop_header_lines(read_table(spark, tables_dir, "complaints"))
 
 
 def unique_complaint_lines(spark: SparkSession, tables_dir: str,

@@ -23,8 +23,8 @@ SINGLE_KEY_TABLES = {"year"}
 SENTINEL = -99999.0
 
 _QUOTED = r"(None|'(?:[^'\\]|\\.)*')"
-_PAIR_LINE = r"^\(\(" + _QUOTED + r", " + _QUOTED + r"\), (-?[0-9]+)\)$"
-_SINGLE_LINE = r"^\(" + _QUOTED + r", (-?[0-9]+)\)$"
+_PAIR_LINE = r"^\(\(" + _QUOTED + r", " + _QUOTED + r"\), (-?[0-9]+)\)\z"
+_SINGLE_LINE = r"^\(" + _QUOTED + r", (-?[0-9]+)\)\z"
 
 
 def quote_key(c: Column) -> Column:
@@ -38,7 +38,7 @@ def quote_key(c: Column) -> Column:
 
 def unquote_key(token: Column) -> Column:
     """Inverse of :func:`quote_key`; ``None`` becomes NULL."""
-    body = F.regexp_replace(token, r"^'|'$", "")
+    body = F.regexp_replace(token, r"^'|'\z", "")
     pieces = F.split(body, r"\\\\", -1)
 
     def decode(p: Column) -> Column:
@@ -49,6 +49,12 @@ def unquote_key(token: Column) -> Column:
     return F.when(token != "None", F.array_join(F.transform(pieces, decode), "\\"))
 
 
+def _parsed(ok: Column) -> Column:
+    """True for a line that parses; any other line stops the job instead of vanishing."""
+    return F.when(ok, F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("line does not parse: "), F.col("value"))).cast("boolean"))
+
+
 def write_count_tuples(counts: DataFrame, table: str, path: str) -> None:
     """Write ``(k1, k2, n)`` rows of one count table as printed tuples."""
     n = F.col("n").cast("string")
@@ -74,7 +80,7 @@ def read_count_tuples(spark: SparkSession, path: str, table: str) -> DataFrame:
         k2 = unquote_key(F.regexp_extract(v, _PAIR_LINE, 2))
         n = F.regexp_extract(v, _PAIR_LINE, 3)
         ok = v.rlike(_PAIR_LINE)
-    return lines.where(ok).select(F.lit(table).alias("source_table"), k1.alias("k1"),
+    return lines.where(_parsed(ok)).select(F.lit(table).alias("source_table"), k1.alias("k1"),
                                   k2.alias("k2"), n.try_cast("bigint").alias("n"))
 
 
@@ -85,14 +91,14 @@ def write_result_lines(fits: DataFrame, path: str) -> None:
     The category is written as is, commas included.
     """
     def num(c: str) -> Column:
-        return F.format_string("%.6f", F.coalesce(F.col(c), F.lit(SENTINEL)))
+        return F.when(F.col(c).isNull(), F.lit(str(int(SENTINEL)))).otherwise(F.format_string("%.6f", F.col(c)))
 
     line = F.concat_ws(",", F.col("radius_m").cast("string"), F.col("category"),
                        F.col("site"), num("intercept"), num("slope"), num("p_slope"))
     fits.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
-_RESULT_LINE = r"^(-?[0-9]+),(.*),([^,]*),([^,]*),([^,]*),([^,]*)$"
+_RESULT_LINE = r"^(-?[0-9]+),((?s:.*)),([^,]*),([^,]*),([^,]*),([^,]*)\z"
 
 
 def read_result_lines(spark: SparkSession, path: str, p_lo: float = 0.0, p_hi: float = 1.0) -> DataFrame:
@@ -108,7 +114,7 @@ def read_result_lines(spark: SparkSession, path: str, p_lo: float = 0.0, p_hi: f
 
     p = number(6)
     p = F.when(p.between(p_lo, p_hi), p)
-    return (spark.read.text(path).where(v.rlike(_RESULT_LINE))
+    return (spark.read.text(path).where(_parsed(v.rlike(_RESULT_LINE)))
             .select(field(1).try_cast("int").alias("radius_m"), field(2).alias("category"),
                     field(3).alias("site"), number(4).alias("intercept"),
                     number(5).alias("slope"), p.alias("p_value"))

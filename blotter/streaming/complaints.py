@@ -28,13 +28,16 @@ from blotter.functions.rules import Rule
 from blotter.sources.tables import KEY, drop_header_lines
 
 
-def line_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
+def line_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Complaint lines from Parquet files arriving in ``folder``, header lines dropped."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Complaint lines from Parquet files arriving under ``path``, header lines dropped.
+
+    ``path`` may hold wildcards, and what it matches may be files or folders of files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return drop_header_lines(reader.parquet(folder), prune=False)
+    return drop_header_lines(reader.parquet(path), prune=False)
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def test_stream_resumes_without_double_counting(spark, small_dir):
     out, ck = f"{base}/table", f"{base}/checkpoint"
 
     def run():
-        lines = stream.line_stream(spark, landing, schema, "*.parquet", max_files_per_trigger=1)
+        lines = stream.line_stream(spark, landing, schema, max_files_per_trigger=1)
         q = stream.write_updates(stream.daily_counts(lines), out, ck)
         q.awaitTermination()
 
@@ -109,7 +109,7 @@ def test_validity_stream_over_several_files_equals_batch(spark, small_dir):
     staged = _stage(spark, raw, f"{base}/landing", 3)
     landing = f"{base}/landing"
     # The staged files sit one folder down; the stream reads them through a glob of the parts.
-    lines = stream.line_stream(spark, landing + "/part*", raw.schema, "*.parquet", max_files_per_trigger=1)
+    lines = stream.line_stream(spark, landing + "/part*", raw.schema, max_files_per_trigger=1)
     q = stream.write_updates(stream.validity_counts(lines, rules), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
     got = {(r.col_name, r.label): r.n for r in

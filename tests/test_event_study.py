@@ -102,7 +102,7 @@ def test_original_flagging_weights_and_flags(spark):
     assert fits[(500, "A")].slope == pytest.approx(2 - 2 / 9)
 
 
-def test_grid_join_equals_broadcast_join(spark):
+def test_grid_join_equals_a_test_of_every_box(spark):
     boxes = spatial.radius_boxes(spark.createDataFrame([("N", 40.8, -73.9), ("S", 40.75, -73.85)],
                                                        "site string, latitude double, longitude double"))
     pts = spark.range(0, 4000).select(
@@ -110,7 +110,8 @@ def test_grid_join_equals_broadcast_join(spark):
         (40.70 + (F.col("id") % 97) * 0.0015).alias("latitude"),
         (-73.95 + (F.col("id") % 89) * 0.0015).alias("longitude"))
     a = sorted(map(tuple, spatial.points_in_boxes(pts, boxes).collect()))
-    b = sorted(map(tuple, spatial.points_in_boxes(pts, boxes, max_broadcast=0).collect()))
+    b = sorted((*p, x.site, x.radius_m) for p in pts.collect() for x in boxes.collect()
+               if x.lat_min < p.latitude < x.lat_max and x.lon_min < p.longitude < x.lon_max)
     assert a == b and len(a) > 0
 
 
@@ -126,8 +127,8 @@ def test_boxes_nest_and_edges_are_open(spark):
     rows = sorted(real.collect(), key=lambda r: r.radius_m)
     for small, big in zip(rows, rows[1:]):
         assert big.lat_min < small.lat_min < small.lat_max < big.lat_max
-    dlat, dlon = spatial.envelope_degrees(250, 40.8)
-    assert rows[0].lat_max - 40.8 == pytest.approx(dlat)
+    # A degree of latitude is about 111.05 km long there.
+    assert rows[0].lat_max - 40.8 == pytest.approx(0.25 / 111.05, rel=1e-3)
 
 
 def test_summaries_read_a_written_fit_table(spark, small_dir):

@@ -123,43 +123,6 @@ def test_fresh_dirs_differ(spark):
     assert uuid.UUID(int=0)
 
 
-def test_tokenizer_and_regex_extraction_agree(spark, small_dir):
-    from blotter.sources import html_dom
-    from blotter.sources.tables import read_table
-
-    for table in ("season_pages", "game_pages"):
-        pages = html.latest_successful(read_table(spark, small_dir, table))
-        if table == "season_pages":
-            a, b = html.list_items(pages), html_dom.list_items(pages)
-        else:
-            a, b = html.child_blocks(pages), html_dom.child_blocks(pages)
-        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
-
-
-# Made-up page for the test: nested items and nested blocks.
-NESTED = """<ul><li class="result">1. <b>Apr 2</b><ul><li>inner</li></ul> <a>no link</a>
-<a href="/late">Late</a></li></ul>
-<div class="scorebox_meta"><div>Mon <div>inner</div></div><div>2</div><div>Attendance: 9</div></div>"""
-
-
-def test_tokenizer_handles_nesting(spark):
-    from blotter.sources import html_dom
-
-    pages = spark.createDataFrame([("u", NESTED)], "url string, html string")
-    items = html_dom.list_items(pages).collect()
-    assert [(r.text, r.href) for r in items] == [("1. Apr 2inner no linkLate", None)]
-    blocks = html_dom.child_blocks(pages).collect()[0].blocks
-    assert blocks == ["Mon inner", "2", "Attendance: 9"]
-
-
-def test_schedule_is_the_same_with_either_parser(spark, small_dir):
-    from blotter.plans import events
-
-    a = sorted(map(str, events.schedule(spark, small_dir).collect()))
-    b = sorted(map(str, events.schedule(spark, small_dir, parser="tokenizer").collect()))
-    assert a == b and len(a) > 0
-
-
 def test_inferred_scan_ignores_repeated_header_lines(spark):
     # Made-up table for the test, with its header line repeated inside the data.
     rows = [("0", "10", "1.5", "a"), ("1", "3000000000", "2", "b"), ("idx", "big", "num", "txt"),
