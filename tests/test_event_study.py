@@ -110,7 +110,8 @@ def test_grid_join_equals_a_test_of_every_box(spark):
         (40.70 + (F.col("id") % 97) * 0.0015).alias("latitude"),
         (-73.95 + (F.col("id") % 89) * 0.0015).alias("longitude"))
     a = sorted(map(tuple, spatial.points_in_boxes(pts, boxes).collect()))
-    b = sorted((*p, x.site, x.radius_m) for p in pts.collect() for x in boxes.collect()
+    every_box = boxes.collect()
+    b = sorted((*p, x.site, x.radius_m) for p in pts.collect() for x in every_box
                if x.lat_min < p.latitude < x.lat_max and x.lon_min < p.longitude < x.lon_max)
     assert a == b and len(a) > 0
 
