@@ -90,7 +90,7 @@ def learned_mixtures(counts: DataFrame, total: int, distinct: int, ends: int, ro
     def summed(batches):
         import pyarrow as pa
 
-        seen = np.zeros(0, "i8"), np.zeros(0, "i8")
+        seen, held = [(np.zeros(0, "i8"), np.zeros(0, "i8"))], 0
         for batch in batches:
             for words, pairs in zip(batch.column(0), batch.column(1)):
                 words, pairs = (unpacked(x.as_py()) for x in (words, pairs))
@@ -99,11 +99,12 @@ def learned_mixtures(counts: DataFrame, total: int, distinct: int, ends: int, ro
                 word = (words - 1.0) / max(total - 1, 1) * (distinct + 1)
                 code = [np.where(x > 0, np.clip(np.log2(np.maximum(x, 1e-12)) * STEPS + 500, 1, 999), 0).astype("i8")
                         for x in (pair, word)]
-                keys, n = np.unique((_buckets(contexts - 1) * 1000 + code[0]) * 1000 + code[1], return_counts=True)
-                seen = np.append(seen[0], keys), np.append(seen[1], n)
-                if len(seen[0]) > 2_000_000:
-                    seen = _added(*seen)
-        keys, n = _added(*seen)
+                keys = (_buckets(contexts - 1) * 1000 + code[0]) * 1000 + code[1]
+                seen.append((keys, np.ones(len(keys), "i8")))
+                held += len(keys)
+                if held > 1_000_000:
+                    seen, held = [_added(*map(np.concatenate, zip(*seen)))], 0
+        keys, n = _added(*map(np.concatenate, zip(*seen)))
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     rows = (counts.where("learn").select("words", "pairs").mapInArrow(summed, "key long, n long")
