@@ -148,8 +148,10 @@ def counts_by_area_year(lines: DataFrame, areas: DataFrame, lo: int = 2005, hi:
              .where(F.col("year").between(lo, hi)))
     lookup = areas.select(F.upper(F.trim("area_name")).alias("area_key"),
                           F.col("area_name").alias("area"))
-    return (keyed.join(lookup, "area_key")
-            .groupBy("year", "area").agg(F.count(F.lit(1)).alias("n")))
+    # Only one row per year and area text is left to look up.
+    counts = keyed.groupBy("year", "area_key").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.join(lookup, "area_key")
+            .groupBy("year", "area").agg(F.sum("n").cast("bigint").alias("n")))
 
 
 # --- the four tables in one pass --------------------------------------------

@@ -190,8 +190,9 @@ def impossible_day(c: str | Column) -> Column:
 def anomaly_counts(lines: DataFrame, late_years: int = 2, gap: int = 100) -> DataFrame:
     """Counts of six kinds of bad lines, always six rows.
 
-    Five counts come from one aggregate over the lines; the sixth (fine codes
-    with several parents) needs a grouping by fine code.
+    Lines are counted once per pair of fine and parent code, then per fine
+    code, which tells the codes with several parents, then in total. All three
+    steps sum integers, so none sorts, and the lines are read once.
     """
     sy, ry = cells.tail_year("cmplnt_fr_dt"), cells.tail_year("rpt_dt")
     dated = cells.is_present("cmplnt_fr_dt") & cells.is_present("rpt_dt")
@@ -200,20 +201,20 @@ def anomaly_counts(lines: DataFrame, late_years: int = 2, gap: int = 100) -> Dat
     y1, y2 = cells.last4_year("cmplnt_fr_dt"), cells.last4_year("rpt_dt")
     century = y1.isNotNull() & y2.isNotNull() & ((y2 - y1) == gap)
     hour24 = F.coalesce(F.col("cmplnt_fr_tm").startswith("24:"), F.lit(False))
-    counts = lines.agg(
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late_report"),
-        F.count_if(F.coalesce(e_date < s_date, F.lit(False))).alias("reversed_interval"),
-        F.count_if(F.coalesce(century, F.lit(False))).alias("century_miscode"),
-        F.count_if(hour24).alias("start_hour_24"),
-        F.count_if(F.coalesce(impossible_day("cmplnt_fr_dt"), F.lit(False))).alias("impossible_start_day"),
-    )
-    multi = code_mapping(lines).agg(
-        F.count_if(F.col("n_parents") > 1).cast("bigint").alias("n")).select(
-        F.lit("multi_parent_fine_code").alias("check_name"), "n")
-    names = ["late_report", "reversed_interval", "century_miscode",
-             "start_hour_24", "impossible_start_day"]
-    args = ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
-    return counts.selectExpr(f"stack({len(names)}, {args}) as (check_name, n)").unionByName(multi)
+    checks = {"late_report": late, "reversed_interval": e_date < s_date, "century_miscode": century,
+              "start_hour_24": hour24, "impossible_start_day": impossible_day("cmplnt_fr_dt")}
+
+    def summed():
+        return [F.sum(name).alias(name) for name in checks]
+
+    pairs = lines.groupBy("pd_cd", "ky_cd").agg(*[
+        F.count_if(F.coalesce(check, F.lit(False))).alias(name) for name, check in checks.items()])
+    codes = pairs.groupBy("pd_cd").agg(
+        *summed(), F.count_if(cells.is_present("pd_cd") & cells.is_present("ky_cd")).alias("parents"))
+    counts = codes.agg(*summed(), F.count_if(F.col("parents") > 1).alias("multi_parent_fine_code"))
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("n"))
+        for name in [*checks, "multi_parent_fine_code"]])))
 
 
 def missing_counts(lines: DataFrame, columns: list[str]) -> DataFrame:

@@ -54,6 +54,17 @@ def cell_validity(df: DataFrame, rules: list[Rule], id_col: str = "cmplnt_num")
             .select(id_col, "col_name", "value", "base_type", "label"))
 
 
+def text_extremes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Smallest and largest text per column, skipping NULL, '' and ' '."""
+    found = []
+    for i, c in enumerate(columns):
+        text = F.when(cells.is_present(c, cells.MISSING_OR_SPACE), F.col(c))
+        found += [F.min(text).alias(f"lo{i}"), F.max(text).alias(f"hi{i}")]
+    return df.agg(*found).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("col_name"), F.col(f"lo{i}").alias("min_text"), F.col(f"hi{i}").alias("max_text"))
+        for i, c in enumerate(columns)])))
+
+
 def quality_audit(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Profile and validate every ruled column, one row per column.
 
@@ -61,9 +72,10 @@ def quality_audit(df: DataFrame, rules: list[Rule]) -> DataFrame:
     ``min_text``/``max_text`` and the exact ``n_distinct`` skip NULL, '' and
     ' '. Each line is unpivoted once into ``(column, value, label)`` rows and
     grouped by ``(column, value, label)``; a value's label depends only on
-    the value, so the groups are the distinct values and every statistic
-    follows from that one grouped table, whose partial aggregation already
-    collapses repeated values map-side.
+    the value, so the groups are the distinct values and every count follows
+    from that one grouped table, whose partial aggregation already collapses
+    repeated values map-side. The text extremes come from an ungrouped
+    aggregate of their own: under a grouping key Spark would sort for them.
     """
     keep = [r.column for r in rules]
     cells_ = labelled(df, rules, keep).select(F.inline(F.array(*[
@@ -84,9 +96,9 @@ def quality_audit(df: DataFrame, rules: list[Rule]) -> DataFrame:
         total(F.col("label") == VALID).alias("n_valid"),
         total(F.col("label") == INVALID).alias("n_invalid"),
         total(F.col("label") == NULL).alias("n_null"),
-        F.min(F.when(present, v)).alias("min_text"),
-        F.max(F.when(present, v)).alias("max_text"),
         F.count_if(present).cast("bigint").alias("n_distinct"))
+    # One row per rule on either side.
+    out = out.join(F.broadcast(text_extremes(df, keep)), "col_name")
     n_present = F.col("n_rows") - F.col("n_missing") - F.col("n_space")
     return out.select(
         "col_name", "n_rows", "n_missing", "n_space", "n_valid", "n_invalid", "n_null",
