@@ -23,6 +23,8 @@ from blotter.llm.word_hash import mixed, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 
+PARITY_BITS = 512
+
 
 def shingles(texts: list[str], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Hashes of all word runs, each one's text, and a digest of every text's words.
@@ -88,8 +90,17 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     return mixed(keys + np.arange(bands, dtype="u8")).view("i8")
 
 
+def parities(runs: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """Whether an odd number of a text's runs falls into each of ``PARITY_BITS`` places, as 64-bit integers.
+
+    Two texts differ in at least as many runs as they differ in bits.
+    """
+    counts = np.bincount(owner * PARITY_BITS + (runs % np.uint64(PARITY_BITS)).astype("i8"), minlength=texts * PARITY_BITS)
+    return np.packbits((counts & 1).astype("u1").reshape(texts, PARITY_BITS), axis=1).view("i8")
+
+
 def signed_documents(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Per document its word digest and its band keys; no keys without words."""
+    """Per document its word digest, band keys, number of runs and parities; no keys without words."""
     def sign(batches):
         import pyarrow as pa
 
@@ -98,17 +109,18 @@ def signed_documents(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 texts = batch.column(1)[low:low + 500].to_pylist()
                 runs, owner, digests = shingles(texts)
                 keys = band_keys(signatures(runs, owner, len(texts), bands * rows), bands)
-                has_words = np.bincount(owner, minlength=len(texts)) > 0
+                weight = np.bincount(owner, minlength=len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[low:low + 500], pa.array(digests, pa.binary()),
-                     pa.array([k if w else [] for k, w in zip(keys, has_words)], pa.list_(pa.int64()))],
-                    ["doc_id", "words", "keys"])
+                     pa.array([k if w else [] for k, w in zip(keys, weight)], pa.list_(pa.int64())), pa.array(weight),
+                     pa.array(list(parities(runs, owner, len(texts))), pa.list_(pa.int64()))],
+                    ["doc_id", "words", "keys", "weight", "parity"])
 
-    return docs.mapInArrow(sign, "doc_id long, words binary, keys array<long>")
+    return docs.mapInArrow(sign, "doc_id long, words binary, keys array<long>, weight long, parity array<long>")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose similarity reaches ``threshold``, computed exactly."""
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Sorted run hashes of every text, four bytes each."""
     def runs_of(batches):
         import pyarrow as pa
 
@@ -122,10 +134,11 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFr
                      pa.array([(p >> np.uint64(32)).astype("<u4").tobytes() for p in parts],
                               pa.binary())], ["doc_id", "runs"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    runs = staged(docs.join(needed, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
-        runs_of, "doc_id long, runs binary"), "word_runs")
+    return docs.select("doc_id", "text").mapInArrow(runs_of, "doc_id long, runs binary")
+
 
+def similar_pairs(runs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose similarity by :func:`word_runs` reaches ``threshold``."""
     def compare(batches):
         import pyarrow as pa
 
@@ -152,15 +165,60 @@ def weighted_jaccard(left: np.ndarray, right: np.ndarray) -> float:
     return float(shared / (len(both) - shared))
 
 
+def band_links(banded: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect all similar classes sharing a band, found through hubs.
+
+    ``banded`` has ``doc_id``, ``key``, ``size`` (classes in the band), ``weight`` (runs of
+    the text) and ``parity``. In the first round the hub of a band is the class that shares
+    most bands with others, which is the common original where one was edited
+    many times. A hub is compared with its whole band and then leaves it. Bands
+    whose other classes are not all in one group by then get further hubs, more
+    in every round, from outside their largest group. So each pair that could
+    still join two groups is compared in the end, but a large group is never
+    compared with itself.
+    """
+    popular = banded.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    best = banded.join(popular, "doc_id").groupBy("key").agg(
+        F.max(F.struct("met", (-F.col("doc_id")).alias("low"))).alias("best"))
+    rest = banded.join(best.select("key", (-F.col("best.low")).alias("first")), "key").select(
+        *banded.columns, (F.col("doc_id") == F.col("first")).alias("is_hub")).withColumn("component", F.col("doc_id"))
+    links, hubs = None, 1
+    while True:
+        rest = staged(rest, "bands")
+        if rest.isEmpty():
+            return links if links is not None else rest.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
+        hub = rest.where("is_hub").select("key", F.col("doc_id").alias("hub"), F.col("component").alias("hub_component"),
+                                          F.col("weight").alias("hub_weight"), F.col("parity").alias("hub_parity"))
+        # At least so many runs occur in one of the two texts only; similar ones have fewer.
+        apart = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("hub_parity")[k])) for k in range(PARITY_BITS // 64))
+        met = rest.join(hub, "key").where(
+            (F.col("component") != F.col("hub_component"))
+            & (F.least("weight", "hub_weight") >= F.greatest("weight", "hub_weight") * threshold)
+            & (apart * (1 + threshold) <= (F.col("weight") + F.col("hub_weight")) * (1 - threshold) + 1e-6))
+        pairs = staged(met.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(),
+                       "candidate_pairs")
+        found = staged(similar_pairs(runs, pairs, threshold), "similar_pairs")
+        links = found if links is None else links.unionByName(found)
+        groups = components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "now")
+        left = (rest.where("not is_hub").join(groups, "doc_id", "left")
+                .withColumn("component", F.coalesce("now", "doc_id")).drop("now", "is_hub"))
+        groups = left.groupBy("key", "component").count().groupBy("key").agg(
+            F.count(F.lit(1)).alias("groups"), F.max(F.struct("count", "component"))["component"].alias("largest"))
+        hubs *= 8
+        # The same texts become hubs in all their bands, so few pairs are compared twice.
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
+        rest = left.join(groups.where("groups > 1").drop("groups"), "key").withColumn(
+            "is_hub", (F.col("component") != F.col("largest")) & (turn < hubs)).drop("largest")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by similarities of at least ``threshold``.
 
     Copies of the same words are one class from the start. Classes that share
-    a band meet through the band's hub: the class that shares most bands with
-    others, which is the common original where one was edited many times. Each
-    such pair is verified on the full texts. With 20 bands of 4 coordinates, a
-    pair of similarity 0.8 shares no band in 3 of 100,000 cases.
+    a band meet through the band's hubs (:func:`band_links`), and each such pair is
+    verified on the full texts. With 20 bands of 4 coordinates, a pair of
+    similarity 0.8 shares no band in 3 of 100,000 cases.
 
     Returns ``doc_id``, ``component_id`` (smallest id of the group, itself
     included), ``copies_of`` (smallest id with the same words) and ``kept``
@@ -176,17 +234,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20, ro
                      "copies")
     firsts = worded.join(copies.select(F.col("copies_of").alias("doc_id")), "doc_id", "left_semi")
 
-    spread = firsts.select("doc_id", F.explode("keys").alias("key"))
+    spread = firsts.select("doc_id", "weight", "parity", F.explode("keys").alias("key"))
     # Only bands that two classes share matter.
-    shared = spread.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = spread.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     banded = staged(spread.join(shared, "key"), "shared_bands")
-    popular = banded.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    hubs = banded.join(popular, "doc_id").groupBy("key").agg(
-        F.max(F.struct("met", (-F.col("doc_id")).alias("low"))).alias("best"))
-    pairs = staged(banded.join(hubs, "key").select(F.col("doc_id").alias("a"), (-F.col("best.low")).alias("b"))
-                   .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                   "candidate_pairs")
-    links = similar_pairs(texts, pairs, threshold)
+    runs = staged(word_runs(texts.join(banded.select("doc_id").distinct(), "doc_id", "left_semi")), "word_runs")
+    links = band_links(banded, runs, threshold)
     # A document under several texts belongs to the classes of all of them.
     joined = components(links.unionByName(members.select(F.col("doc_id").alias("a"), F.col("copies_of").alias("b"))))
     copy = members.groupBy("doc_id").agg(F.min("copies_of").alias("copies_of"))

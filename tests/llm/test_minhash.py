@@ -87,3 +87,26 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id or -1, r.component_id or -1) for r in minhash.near_duplicates(docs).collect()))
     assert got == [(-1, -1), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, 4), (6, 4), (7, 7), (8, 7)]
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_chains_stay_in_one_group(spark):
+    # Each text resembles only its neighbours; all share a long common passage.
+    common = [f"w{k}" for k in range(150)]
+    chains = {c * 100 + k: " ".join(common + [f"{c}-{n}" for n in range(k * 8, k * 8 + 60)])
+              for c in range(3) for k in range(12)}
+    rows = minhash.near_duplicates(spark.createDataFrame(list(chains.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == groups(chains)
+    assert len({r.component_id for r in rows}) == 3
+
+
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    words = [f"w{k}" for k in range(300)]
+    for changes in (0, 1, 5, 40):
+        other = list(words)
+        for k in rng.integers(0, 300, changes):
+            other[k] = "new"
+        runs, owner, _ = minhash.shingles([" ".join(words), " ".join(other)])
+        a, b = (Counter(runs[owner == k].tolist()) for k in (0, 1))
+        bits = minhash.parities(runs, owner, 2).view("u8")
+        assert int(np.bitwise_count(bits[0] ^ bits[1]).sum()) <= sum(((a - b) + (b - a)).values())
