@@ -133,8 +133,8 @@ def category_period_change(category_year: DataFrame, min_year: int = 2006) -> Da
 
 
 def counts_by_area_year(lines: DataFrame, areas: DataFrame, lo: int = 2005, hi: int = 2015,
-                        date_col: str = "cmplnt_fr_dt", area_col: str = "boro_nm") -> DataFrame:
-    """Complete lines per start year and area, ``lo <= year <= hi``.
+                        date_col: str = "cmplnt_fr_dt", area_col: str = "boro_nm", by: tuple[str, ...] = ()) -> DataFrame:
+    """Complete lines per start year and area, ``lo <= year <= hi``, and per column of ``by``.
 
     The area matches ``areas.area_name`` ignoring case and surrounding spaces;
     ``areas`` is a fixed lookup of a few rows; the planner broadcasts it by size.
@@ -144,14 +144,14 @@ def counts_by_area_year(lines: DataFrame, areas: DataFrame, lo: int = 2005, hi:
                 & cells.is_present(area_col))
     keyed = (lines.where(complete)
              .select(F.when(year != "", year.try_cast("int")).alias("year"),
-                     F.upper(F.trim(F.col(area_col))).alias("area_key"))
+                     F.upper(F.trim(F.col(area_col))).alias("area_key"), *by)
              .where(F.col("year").between(lo, hi)))
     lookup = areas.select(F.upper(F.trim("area_name")).alias("area_key"),
                           F.col("area_name").alias("area"))
     # Only one row per year and area text is left to look up.
-    counts = keyed.groupBy("year", "area_key").agg(F.count(F.lit(1)).alias("n"))
+    counts = keyed.groupBy("year", "area_key", *by).agg(F.count(F.lit(1)).alias("n"))
     return (counts.join(lookup, "area_key")
-            .groupBy("year", "area").agg(F.sum("n").cast("bigint").alias("n")))
+            .groupBy("year", "area", *by).agg(F.sum("n").cast("bigint").alias("n")))
 
 
 # --- the four tables in one pass --------------------------------------------

@@ -78,3 +78,23 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, lat: str = "latitude",
     keyed = points.select("*", idx(F.col(lat)).alias("cy"), idx(F.col(lon)).alias("cx"))
     joined = keyed.join(cells, ["cy", "cx"], "inner").where(_inside(lat, lon))
     return joined.select(*points.columns, "site", "radius_m")
+
+
+def tile_counts(points: DataFrame, zooms: tuple[int, ...], by: tuple[str, ...] = ()) -> DataFrame:
+    """Points per web-map tile at every zoom, and per column of ``by``.
+
+    ``points`` has ``latitude`` and ``longitude`` in degrees; points beyond 85
+    degrees of latitude or without a place are left out. Tiles are counted once
+    at the finest zoom and summed up from there, as each coarser tile holds
+    whole finer ones.
+    """
+    finest, lat = max(zooms), F.radians("latitude")
+    across = (F.col("longitude") + 180) / 360
+    down = (1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / F.pi()) / 2
+    fine = (points.where(F.col("latitude").between(-85, 85) & (F.col("longitude") >= -180) & (F.col("longitude") < 180))
+            .groupBy(F.floor(across * 2 ** finest).cast("int").alias("x"), F.floor(down * 2 ** finest).cast("int").alias("y"), *by)
+            .agg(F.count(F.lit(1)).alias("n")))
+    tiles = F.array(*(F.struct(F.lit(z).alias("zoom"), F.shiftright("x", finest - z).alias("tile_x"),
+                               F.shiftright("y", finest - z).alias("tile_y")) for z in zooms))
+    return (fine.select(F.inline(tiles), *by, "n").groupBy("zoom", "tile_x", "tile_y", *by)
+            .agg(F.sum("n").alias("n")))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions import cells
 from blotter.operators import descriptives as D
+from blotter.operators import spatial
 from blotter.plans.audit import DISTINCT_LINES_SQL as _U
 from blotter.session import fresh_dir
 from blotter.sources import text
@@ -96,6 +98,14 @@ def counts_by_area_year(spark: SparkSession, tables_dir: str, lo: int = 2005, hi
                                  read_table(spark, tables_dir, "areas"), lo, hi)
 
 
+def map_tile_counts(spark: SparkSession, tables_dir: str, zooms: tuple[int, ...] = (11, 13, 16)) -> DataFrame:
+    """Lines per web-map tile and start year, for heat maps at several zooms."""
+    lines = unique_complaint_lines(spark, tables_dir, ["cmplnt_fr_dt", "latitude", "longitude"])
+    points = lines.select(cells.last4_year("cmplnt_fr_dt").alias("year"), cells.as_double("latitude").alias("latitude"),
+                          cells.as_double("longitude").alias("longitude"))
+    return spatial.tile_counts(points, zooms, by=("year",)).select("zoom", "tile_x", "tile_y", "year", "n")
+
+
 def descriptive_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The four count tables from one pass, each also written as a text folder.
 
@@ -155,6 +165,15 @@ _YEAR = "CASE WHEN regexp_matches({c}, '[0-9]{{4}}$') THEN CAST(right({c}, 4) AS
 _SY = _YEAR.format(c="cmplnt_fr_dt")
 _RY = _YEAR.format(c="rpt_dt")
 
+MAP_TILES_SQL = f"""
+WITH p AS (SELECT {_SY} AS year, TRY_CAST(latitude AS DOUBLE) AS lat, TRY_CAST(longitude AS DOUBLE) AS lon FROM {_U}
+           WHERE regexp_full_match(latitude, '-?[0-9]+([.][0-9]+)?') AND regexp_full_match(longitude, '-?[0-9]+([.][0-9]+)?'))
+SELECT CAST(z AS INT) AS zoom, CAST(floor((lon + 180) / 360 * pow(2, z)) AS INT) AS tile_x,
+  CAST(floor((1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * pow(2, z)) AS INT) AS tile_y,
+  year, CAST(count(*) AS BIGINT) AS n
+FROM p, (VALUES (11), (13), (16)) zooms(z)
+WHERE lat BETWEEN -85 AND 85 AND lon >= -180 AND lon < 180 GROUP BY ALL"""
+
 YEAR_COUNTS_SQL = f"""
 SELECT year, CAST(count(*) AS BIGINT) AS n, ln(count(*)) AS log_n
 FROM (SELECT {_SY} AS year FROM {_U}) GROUP BY year"""
