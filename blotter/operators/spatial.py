@@ -4,13 +4,10 @@
 radius on the GRS80 ellipsoid. ``points_in_boxes`` tags each point with every
 box that holds it strictly inside.
 
-The join is a range join. With a few boxes (sites x radii) the box table is
-broadcast after its size is checked and every point is tested against it;
-points outside the overall envelope of all boxes are dropped first, so the
-test touches only nearby points. With many boxes the join switches to an
-equi-join on grid cells: each box is exploded into the cells it overlaps and
-each point computes its own cell, so the work stays proportional to the
-points and the boxes rather than their product.
+The join is an equi-join on grid cells: each box is exploded into the cells it
+overlaps and each point computes its own cell, so the work stays proportional
+to the points and the boxes rather than their product. ``tile_counts`` counts
+points per web-map tile.
 """
 
 from __future__ import annotations
@@ -23,7 +20,7 @@ GRS80_A = 6378137.0
 GRS80_F = 1 / 298.257222101
 
 DEFAULT_RADII = (250, 500, 1000, 2000)
-# Grid cell size in degrees for the many-box path.
+# Size of a grid cell in degrees.
 CELL_DEGREES = 0.01
 
 
