@@ -1,9 +1,9 @@
 """Benchmark items in training texts, also with other numbers, names or units.
 
 Texts and items become templates: numbers, units and names are replaced by
-typed placeholders. Runs of template words are joined by hash, and an
-occurrence counts only if its slots are filled consistently: wherever the item
-repeats a value, the text repeats its substitute.
+typed placeholders. Runs of template words are joined by hash. A run with the
+item's own values always counts; a changed value counts only if the text
+repeats it wherever the item repeats the original.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.n
 
 
 def template_runs(table: DataFrame, only: Broadcast | None = None) -> DataFrame:
-    """Runs of template words of every text, with the values of their slots.
+    """Runs of template words of every text, with the places and values of their slots.
 
     ``table`` has ``id`` and ``text``. With ``only`` (the benchmark's :func:`run_filter`) all
     other runs are left out where they arise. Texts shorter than ``WIDTH`` words
@@ -83,6 +83,7 @@ def template_runs(table: DataFrame, only: Broadcast | None = None) -> DataFrame:
     def runs(batches):
         import pyarrow as pa
 
+        slot_type = pa.list_(pa.struct([("spot", pa.int64()), ("value", pa.string())]))
         for batch in batches:
             for low in range(0, len(batch), 500):
                 codes, kinds, words, counts = templates(batch.column(1)[low:low + 500].to_pylist())
@@ -93,15 +94,15 @@ def template_runs(table: DataFrame, only: Broadcast | None = None) -> DataFrame:
                     there = only.value[(bits >> np.uint64(6)).astype("i8")] >> (bits & np.uint64(63)) & np.uint64(1) > 0
                     hashes, first = hashes[there], first[there]
                 owner = np.searchsorted(total, first, "right")
-                slots = [[words[k].strip(_EDGES).lower() for k in range(f, f + WIDTH) if kinds[k]]
-                         for f in first.tolist()]
                 place = first - (total - counts)[owner]
+                slots = [[{"spot": p + k, "value": words[f + k].strip(_EDGES).lower()} for k in range(WIDTH) if kinds[f + k]]
+                         for f, p in zip(first.tolist(), place.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[low:low + 500].take(pa.array(owner)), pa.array(hashes.view("i8")), pa.array(place),
-                     pa.array(np.maximum(counts - WIDTH + 1, 0)[owner]), pa.array(slots, pa.list_(pa.string()))],
+                     pa.array(np.maximum(counts - WIDTH + 1, 0)[owner]), pa.array(slots, slot_type)],
                     ["id", "run", "place", "runs", "slots"])
 
-    return table.mapInArrow(runs, "id long, run long, place long, runs long, slots array<string>")
+    return table.mapInArrow(runs, "id long, run long, place long, runs long, slots array<struct<spot:long,value:string>>")
 
 
 def run_filter(runs: DataFrame) -> np.ndarray:
@@ -134,14 +135,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, id_c
     found = template_runs(texts(docs, id_col, text_col), there)
     pairs = found.select(F.col("id").alias("doc_id"), "run", F.col("place").alias("at"), F.col("slots").alias("mine")).join(
         items.select(F.col("id").alias("item_id"), "run", "place", "runs", F.col("slots").alias("theirs")), "run")
-    fills = F.arrays_zip(F.col("theirs"), F.col("mine"))
+    fills = F.zip_with("theirs", "mine", lambda t, m: F.struct(
+        t["spot"].alias("spot"), t["value"].alias("theirs"), m["value"].alias("mine")))
     # One occurrence of an item keeps the distance between its places and the text's.
     occurrences = pairs.groupBy("doc_id", "item_id", "runs", (F.col("at") - F.col("place")).alias("shift")).agg(
-        F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set(fills))).alias("fills"))
-    values = F.array_distinct(F.transform("fills", lambda f: f["theirs"]))
-    return (occurrences.where(F.size("fills") == F.size(values))
-            .withColumn("same", F.forall("fills", lambda f: f["theirs"] == f["mine"]))
-            .select("doc_id", "item_id", "runs", "same", F.explode("places").alias("place")).distinct()
-            .groupBy("doc_id", "item_id").agg((F.count_distinct("place") / F.max("runs")).alias("found"),
+        F.collect_set(F.struct("place", fills.alias("fills"))).alias("found"))
+    occurrences = occurrences.withColumn("fills", F.array_distinct(F.flatten("found.fills")))
+
+    def inconsistent(fill):
+        """Is the item's value replaced by something else at another of its spots?"""
+        alike = F.filter("fills", lambda f: f["theirs"] == fill["theirs"])
+        return (fill["theirs"] != fill["mine"]) & (
+            F.size(F.filter(alike, lambda f: f["mine"] == fill["mine"])) < F.size(F.array_distinct(alike["spot"])))
+
+    return (occurrences.withColumn("wrong", F.filter("fills", inconsistent))
+            .select("doc_id", "item_id", "runs", "wrong", F.explode("found").alias("run"))
+            .groupBy("doc_id", "item_id", "runs", "run.place")
+            .agg(F.bool_or(~F.arrays_overlap("run.fills", "wrong")).alias("counts"),
+                 F.bool_or(F.forall("run.fills", lambda f: f["theirs"] == f["mine"])).alias("same"))
+            .groupBy("doc_id", "item_id").agg((F.count_if("counts") / F.max("runs")).alias("found"),
                                               F.bool_and("same").alias("verbatim"))
             .where(F.col("found") >= share))

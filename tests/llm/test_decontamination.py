@@ -23,6 +23,15 @@ def test_changed_values_need_consistent_slots(spark):
     assert rows[1, 0].verbatim and not rows[2, 0].verbatim
 
 
+def test_one_edit_costs_only_the_runs_that_hold_it(spark):
+    item = f"{ITEM} where {' '.join(f'stone{chr(97 + k)}' for k in range(26))} lie in the cold and shallow water all year"
+    once = item.replace("before Anna", "before Hanna")
+    rows = found(spark, [once, item], [item])
+    runs = len(item.split()) - 4
+    assert abs(rows[0, 0].found - (runs - 5) / runs) < 1e-9 and not rows[0, 0].verbatim
+    assert rows[1, 0].found == 1 and rows[1, 0].verbatim
+
+
 def test_empty_sides(spark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
