@@ -3,7 +3,8 @@
 Texts and items become templates: numbers, units and names are replaced by
 typed placeholders. Runs of template words are joined by hash. A run with the
 item's own values always counts; a changed value counts only if the text
-repeats it wherever the item repeats the original.
+repeats it wherever the item repeats the original. A capitalised word at the
+start of a sentence may be a name or not, so runs with either reading are joined.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.word_hash import window_hashes
+from blotter.llm.word_hash import mixed
 
 WIDTH = 5
 
@@ -25,6 +26,7 @@ cent cents euro euros usd eur gbp watt watts volt volts joule joules byte bytes
 
 PLAIN, NUMBER, UNIT, NAME = range(4)
 _PLACEHOLDERS = np.array([0, 11, 13, 17], "u8")
+_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 # Bits of the filter that tells which runs occur in the benchmark at all: 2 MB, whatever its size.
 FILTER_BITS = 1 << 24
@@ -58,10 +60,10 @@ class Words(dict):
 _words = Words()
 
 
-def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-    """Template words of all texts as hashes, kinds, the words themselves, and words per text.
+def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], np.ndarray]:
+    """Template words of all texts as hashes, kinds, where a name may be instead, the words themselves, and words per text.
 
-    A capitalised word is a name unless it starts a sentence.
+    A capitalised word is a name unless it starts a sentence; there it is plain, but may be a name.
     """
     split = [t.split() for t in texts]
     words, counts = [w for s in split for w in s], np.array([len(s) for s in split], "i8")
@@ -69,8 +71,27 @@ def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.n
     kinds = (packed >> np.uint64(1) & np.uint64(3)).astype("i1")
     starts = np.append(True, packed[:-1] & np.uint64(1) > 0)[:len(words)]
     starts[(np.cumsum(counts) - counts)[counts > 0]] = True
-    kinds[(kinds == NAME) & starts] = PLAIN
-    return np.where(kinds == PLAIN, packed & ~np.uint64(7), _PLACEHOLDERS[kinds]), kinds, words, counts
+    maybe = (kinds == NAME) & starts
+    kinds[maybe] = PLAIN
+    return np.where(kinds == PLAIN, packed & ~np.uint64(7), _PLACEHOLDERS[kinds]), kinds, maybe, words, counts
+
+
+def readings(codes: np.ndarray, maybe: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of ``WIDTH`` template words in each of its readings.
+
+    Returns the hashes, the index of the first word, and the reading: bit k is
+    set if the run's word k is taken for a name where it may be one.
+    """
+    last = np.repeat(np.cumsum(counts), counts)
+    first = np.flatnonzero(np.arange(len(codes)) + WIDTH <= last)
+    hashes, reading = np.zeros(len(first), "u8"), np.zeros(len(first), "i1")
+    for k in range(WIDTH):
+        both = np.flatnonzero(maybe[first + k])
+        hashes = hashes * _BASE
+        hashes = np.append(hashes + codes[first + k], hashes[both] + _PLACEHOLDERS[NAME])
+        reading = np.append(reading, reading[both] | 1 << k)
+        first = np.append(first, first[both])
+    return mixed(hashes), first, reading
 
 
 def template_runs(table: DataFrame, only: Broadcast | None = None) -> DataFrame:
@@ -86,17 +107,17 @@ def template_runs(table: DataFrame, only: Broadcast | None = None) -> DataFrame:
         slot_type = pa.list_(pa.struct([("spot", pa.int64()), ("value", pa.string())]))
         for batch in batches:
             for low in range(0, len(batch), 500):
-                codes, kinds, words, counts = templates(batch.column(1)[low:low + 500].to_pylist())
-                hashes, first = window_hashes(codes, counts, WIDTH)
+                codes, kinds, maybe, words, counts = templates(batch.column(1)[low:low + 500].to_pylist())
+                hashes, first, reading = readings(codes, maybe, counts)
                 total = np.cumsum(counts)
                 if only is not None:
                     bits = hashes % np.uint64(FILTER_BITS)
                     there = only.value[(bits >> np.uint64(6)).astype("i8")] >> (bits & np.uint64(63)) & np.uint64(1) > 0
-                    hashes, first = hashes[there], first[there]
+                    hashes, first, reading = hashes[there], first[there], reading[there]
                 owner = np.searchsorted(total, first, "right")
                 place = first - (total - counts)[owner]
-                slots = [[{"spot": p + k, "value": words[f + k].strip(_EDGES).lower()} for k in range(WIDTH) if kinds[f + k]]
-                         for f, p in zip(first.tolist(), place.tolist())]
+                slots = [[{"spot": p + k, "value": words[f + k].strip(_EDGES).lower()} for k in range(WIDTH)
+                          if kinds[f + k] or r >> k & 1] for f, p, r in zip(first.tolist(), place.tolist(), reading.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[low:low + 500].take(pa.array(owner)), pa.array(hashes.view("i8")), pa.array(place),
                      pa.array(np.maximum(counts - WIDTH + 1, 0)[owner]), pa.array(slots, slot_type)],

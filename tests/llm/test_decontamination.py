@@ -32,6 +32,13 @@ def test_one_edit_costs_only_the_runs_that_hold_it(spark):
     assert rows[1, 0].found == 1 and rows[1, 0].verbatim
 
 
+def test_names_at_sentence_starts(spark):
+    item = "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?"
+    rows = found(spark, [item.replace("Tom", "Maria"), f"it says {item[0].lower()}{item[1:]}", item], [item])
+    assert rows[0, 0].found == 1 and not rows[0, 0].verbatim
+    assert (1, 0) in rows and rows[2, 0].verbatim
+
+
 def test_empty_sides(spark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
