@@ -4,7 +4,8 @@ Texts and items become templates: numbers, units and names are replaced by
 typed placeholders. Runs of template words are joined by hash. A run with the
 item's own values always counts; a changed value counts only if the text
 repeats it wherever the item repeats the original. A capitalised word at the
-start of a sentence may be a name or not, so runs with either reading are joined.
+start of a sentence may be a name or not, and neighbouring names may be one name
+of several words, so runs are joined in each of these readings.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ _EDGES = """.,;:!?"'()[]{}<>*#$%&@~_^|/\\+=-…«»“”‘’„¿¡"""
 
 
 class Words(dict):
-    """Maps a word to its hash; the lowest three bits hold its kind and whether it ends a sentence."""
+    """Maps a word to its hash; the lowest bits hold its kind, whether it ends a sentence, and punctuation on either side."""
 
     def __missing__(self, word: str) -> int:
         core = word.strip(_EDGES)
@@ -53,45 +54,76 @@ class Words(dict):
             value = (value ^ byte) * 0x100000001B3 & 0xFFFFFFFFFFFFFFFF
         if len(self) >= 500_000:
             self.clear()
-        self[word] = value = (value ^ value >> 29) & ~7 | kind << 1 | ends
+        opened, closed = word[:1] != core[:1], word[-1:] != core[-1:]
+        self[word] = value = (value ^ value >> 29) & ~31 | opened << 4 | closed << 3 | kind << 1 | ends
         return value
 
 
 _words = Words()
 
 
-def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], np.ndarray]:
-    """Template words of all texts as hashes, kinds, where a name may be instead, the words themselves, and words per text.
+class Templates:
+    """The template words of many texts.
 
-    A capitalised word is a name unless it starts a sentence; there it is plain, but may be a name.
+    ``codes`` are their hashes, ``kinds`` their kinds and ``counts`` the words per
+    text. A capitalised word is a name unless it starts a sentence. Where a
+    longer name or one at a sentence start may begin, ``maybe`` is true, and
+    ``stops`` is the index after the name's last word. ``level`` counts the words
+    without a capital before each word: it is the same however long the names are.
     """
-    split = [t.split() for t in texts]
-    words, counts = [w for s in split for w in s], np.array([len(s) for s in split], "i8")
-    packed = np.fromiter(map(_words.__getitem__, words), "u8", len(words))
-    kinds = (packed >> np.uint64(1) & np.uint64(3)).astype("i1")
-    starts = np.append(True, packed[:-1] & np.uint64(1) > 0)[:len(words)]
-    starts[(np.cumsum(counts) - counts)[counts > 0]] = True
-    maybe = (kinds == NAME) & starts
-    kinds[maybe] = PLAIN
-    return np.where(kinds == PLAIN, packed & ~np.uint64(7), _PLACEHOLDERS[kinds]), kinds, maybe, words, counts
-
-
-def readings(codes: np.ndarray, maybe: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every run of ``WIDTH`` template words in each of its readings.
-
-    Returns the hashes, the index of the first word, and the reading: bit k is
-    set if the run's word k is taken for a name where it may be one.
-    """
-    last = np.repeat(np.cumsum(counts), counts)
-    first = np.flatnonzero(np.arange(len(codes)) + WIDTH <= last)
-    hashes, reading = np.zeros(len(first), "u8"), np.zeros(len(first), "i1")
-    for k in range(WIDTH):
-        both = np.flatnonzero(maybe[first + k])
-        hashes = hashes * _BASE
-        hashes = np.append(hashes + codes[first + k], hashes[both] + _PLACEHOLDERS[NAME])
-        reading = np.append(reading, reading[both] | 1 << k)
-        first = np.append(first, first[both])
-    return mixed(hashes), first, reading
+
+    def __init__(self, texts: list[str], inner: bool):
+        """With ``inner``, names may also begin at the later words of a longer name."""
+        split = [t.split() for t in texts]
+        self.words = [w for s in split for w in s]
+        self.counts, n = np.array([len(s) for s in split], "i8"), len(self.words)
+        packed = np.fromiter(map(_words.__getitem__, self.words), "u8", n)
+        self.kinds = (packed >> np.uint64(1) & np.uint64(3)).astype("i1")
+        capital = self.kinds == NAME
+        heads = np.append(True, packed[:-1] & np.uint64(1) > 0)[:n]
+        heads[(np.cumsum(self.counts) - self.counts)[self.counts > 0]] = True
+        # Does the name go on with the next word?
+        goes_on = np.append(capital[:-1] & capital[1:] & ~heads[1:] & (packed[:-1] & np.uint64(8) == 0)
+                            & (packed[1:] & np.uint64(16) == 0), False)[:n]
+        self.stops = np.flatnonzero(~goes_on)[np.cumsum(~goes_on) - ~goes_on] + 1
+        starts = capital & heads
+        begins = ~np.append(False, goes_on[:-1] & ~starts[:-1])[:n] | inner
+        self.maybe = starts | goes_on & begins
+        self.level = np.cumsum(~capital) - ~capital
+        self.kinds[starts] = PLAIN
+        self.codes = np.where(self.kinds == PLAIN, packed & ~np.uint64(31), _PLACEHOLDERS[self.kinds])
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every run of ``WIDTH`` template words in each of its readings.
+
+        Returns the hashes, the index of the first word, and the reading: bit k
+        is set if the name that may begin at template word k is taken as one.
+        """
+        last, n = np.repeat(np.cumsum(self.counts), self.counts), len(self.codes)
+        first = at = np.flatnonzero(np.arange(n) + WIDTH <= last)
+        hashes, reading = np.zeros(len(first), "u8"), np.zeros(len(first), "i1")
+        for k in range(WIDTH):
+            both = np.flatnonzero(self.maybe[at])
+            hashes = hashes * _BASE
+            hashes = np.append(hashes + self.codes[at], hashes[both] + _PLACEHOLDERS[NAME])
+            reading = np.append(reading, reading[both] | 1 << k)
+            first, at = np.append(first, first[both]), np.append(at + 1, self.stops[at[both]])
+            if k < WIDTH - 1:
+                inside = at < last[first]
+                if not inside.all():
+                    hashes, reading, first, at = hashes[inside], reading[inside], first[inside], at[inside]
+        return mixed(hashes), first, reading
+
+    def slots(self, first: int, reading: int, place: int) -> list[dict]:
+        """The values in a run that starts ``place`` words into its text."""
+        found, at = [], first
+        for k in range(WIDTH):
+            stop = int(self.stops[at]) if reading >> k & 1 else at + 1
+            if reading >> k & 1 or self.kinds[at]:
+                value = " ".join(w.strip(_EDGES).lower() for w in self.words[at:stop])
+                found.append({"spot": place + at - first, "value": value})
+            at = stop
+        return found
 
 
 def template_runs(table: DataFrame, only: Broadcast | None = None) -> DataFrame:
@@ -107,23 +139,23 @@ def template_runs(table: DataFrame, only: Broadcast | None = None) -> DataFrame:
         slot_type = pa.list_(pa.struct([("spot", pa.int64()), ("value", pa.string())]))
         for batch in batches:
             for low in range(0, len(batch), 500):
-                codes, kinds, maybe, words, counts = templates(batch.column(1)[low:low + 500].to_pylist())
-                hashes, first, reading = readings(codes, maybe, counts)
-                total = np.cumsum(counts)
+                texts = Templates(batch.column(1)[low:low + 500].to_pylist(), inner=only is None)
+                hashes, first, reading = texts.runs()
+                total = np.cumsum(texts.counts)
                 if only is not None:
                     bits = hashes % np.uint64(FILTER_BITS)
                     there = only.value[(bits >> np.uint64(6)).astype("i8")] >> (bits & np.uint64(63)) & np.uint64(1) > 0
                     hashes, first, reading = hashes[there], first[there], reading[there]
                 owner = np.searchsorted(total, first, "right")
-                place = first - (total - counts)[owner]
-                slots = [[{"spot": p + k, "value": words[f + k].strip(_EDGES).lower()} for k in range(WIDTH)
-                          if kinds[f + k] or r >> k & 1] for f, p, r in zip(first.tolist(), place.tolist(), reading.tolist())]
+                place = first - (total - texts.counts)[owner]
+                level = texts.level[first] - texts.level[first - place]
+                slots = list(map(texts.slots, first.tolist(), reading.tolist(), place.tolist()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:low + 500].take(pa.array(owner)), pa.array(hashes.view("i8")), pa.array(place),
-                     pa.array(np.maximum(counts - WIDTH + 1, 0)[owner]), pa.array(slots, slot_type)],
-                    ["id", "run", "place", "runs", "slots"])
+                    [batch.column(0)[low:low + 500].take(pa.array(owner)), pa.array(hashes.view("i8")), pa.array(place), pa.array(level),
+                     pa.array(np.maximum(texts.counts - WIDTH + 1, 0)[owner]), pa.array(slots, slot_type)],
+                    ["id", "run", "place", "level", "runs", "slots"])
 
-    return table.mapInArrow(runs, "id long, run long, place long, runs long, slots array<struct<spot:long,value:string>>")
+    return table.mapInArrow(runs, "id long, run long, place long, level long, runs long, slots array<struct<spot:long,value:string>>")
 
 
 def run_filter(runs: DataFrame) -> np.ndarray:
@@ -154,12 +186,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, id_c
     items = template_runs(texts(benchmark, item_col, item_text_col))
     there = docs.sparkSession.sparkContext.broadcast(run_filter(items))
     found = template_runs(texts(docs, id_col, text_col), there)
-    pairs = found.select(F.col("id").alias("doc_id"), "run", F.col("place").alias("at"), F.col("slots").alias("mine")).join(
-        items.select(F.col("id").alias("item_id"), "run", "place", "runs", F.col("slots").alias("theirs")), "run")
+    pairs = found.select(F.col("id").alias("doc_id"), "run", F.col("level").alias("at"), F.col("slots").alias("mine")).join(
+        items.select(F.col("id").alias("item_id"), "run", "place", "level", "runs", F.col("slots").alias("theirs")), "run")
     fills = F.zip_with("theirs", "mine", lambda t, m: F.struct(
         t["spot"].alias("spot"), t["value"].alias("theirs"), m["value"].alias("mine")))
-    # One occurrence of an item keeps the distance between its places and the text's.
-    occurrences = pairs.groupBy("doc_id", "item_id", "runs", (F.col("at") - F.col("place")).alias("shift")).agg(
+    # One occurrence of an item keeps the distance between its places and the text's, names not counted.
+    occurrences = pairs.groupBy("doc_id", "item_id", "runs", (F.col("at") - F.col("level")).alias("shift")).agg(
         F.collect_set(F.struct("place", fills.alias("fills"))).alias("found"))
     occurrences = occurrences.withColumn("fills", F.array_distinct(F.flatten("found.fills")))
 

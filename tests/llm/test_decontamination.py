@@ -39,6 +39,15 @@ def test_names_at_sentence_starts(spark):
     assert (1, 0) in rows and rows[2, 0].verbatim
 
 
+def test_names_of_other_lengths(spark):
+    longer, longest = ITEM.replace("Anna", "Mary Ann"), ITEM.replace("Anna", "Mary Ann Lee")
+    title = "When did World War Two end?"
+    rows = found(spark, [ITEM, longer, longest, ITEM.replace("Anna", "Maria"), title], [ITEM, longer, longest, title])
+    assert set(rows) == {(d, i) for d in range(4) for i in range(3)} | {(4, 3)}
+    assert all(r.found == 1 for r in rows.values())
+    assert {k for k, r in rows.items() if r.verbatim} == {(0, 0), (1, 1), (2, 2), (4, 3)}
+
+
 def test_empty_sides(spark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
