@@ -94,7 +94,8 @@ class PrefixCounts(dict):
         if not piece.isascii() and (len(lower) != len(piece) or not unicodedata.is_normalized("NFC", piece)
                                     or any(map(unicodedata.combining, piece))):
             return self.library_changes(piece)
-        if "'" in piece or any(s in piece for s in self.special):
+        # An apostrophe matters only before a letter, where both may be a contraction.
+        if "'" in piece and regex.search(r"'\p{L}", piece) or any(s in piece for s in self.special):
             return self.library_changes(piece)
         out, at = bytearray(len(piece)), 0
         for word in self.split(lower):
@@ -107,20 +108,32 @@ class PrefixCounts(dict):
                 at += 1
         return bytes(out)
 
+    def parts(self, piece: str) -> list[str]:
+        """Cut a piece where the library begins a word, so that every prefix of a part has the same tokens as in the piece."""
+        found = self.library.encode(piece, add_special_tokens=False)
+        cuts, done, word = [0], 0, None
+        for (start, end), word_id in zip(found.offsets, found.word_ids):
+            if word_id != word and start >= done and start > cuts[-1]:
+                before, first = piece[cuts[-1]:start], piece[start]
+                composes = unicodedata.combining(first) or unicodedata.normalize("NFC", before + first) != (
+                    unicodedata.normalize("NFC", before) + unicodedata.normalize("NFC", first))
+                # The beginning of a special string may continue a run of punctuation.
+                special = not before[-1].lower()[-1].isalnum() and any(piece.startswith(s, start) for s in self.special)
+                # A letter after an apostrophe is a contraction until a combining mark follows it.
+                if not composes and not special and before[-1] != "'":
+                    cuts.append(start)
+            done, word = max(done, end), word_id
+        return [piece[a:b] for a, b in pairwise([*cuts, len(piece)])]
+
     def library_changes(self, piece: str) -> bytes:
         """For contractions, combining marks and special strings, whose splits depend on what follows.
 
-        Prefixes up to ``MAX_PIECE_CHARS`` characters are encoded one by one;
-        past that, a prefix counts the tokens that end in it.
+        Every prefix is encoded; long pieces are cut into :meth:`parts` first.
         """
-        short = piece[:MAX_PIECE_CHARS]
-        counts = [0, *(len(self.library.encode(short[:k], add_special_tokens=False).ids)
-                       for k in range(1, len(short) + 1))]
-        if len(piece) > len(short):
-            ends = [e for _, e in self.library.encode(piece, add_special_tokens=False).offsets]
-            rest = np.searchsorted(np.sort(ends), np.arange(len(short) + 1, len(piece) + 1), "right")
-            counts += rest.tolist()
-            counts[-1] = len(ends)
+        if len(piece) > MAX_PIECE_CHARS and len(parts := self.parts(piece)) > 1:
+            return b"".join(self[part][1:] for part in parts)
+        counts = [0, *(len(self.library.encode(piece[:k], add_special_tokens=False).ids)
+                       for k in range(1, len(piece) + 1))]
         return np.clip(np.diff(counts), -127, 127).astype("i1").tobytes()
 
     def __missing__(self, piece: str) -> bytes:

@@ -46,6 +46,17 @@ def test_every_prefix_count_is_exact(small_dir, spark):
         assert token_counts.counts_at(table.of_text(text)).tolist() == want, text
 
 
+def test_prefix_counts_do_not_depend_on_length():
+    table = token_counts.PrefixCounts(bpe.default_vocabulary("word_bpe_49k.json"))
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    texts = ["ที่นี่มีน้ำและผู้คนมากมายในวันนี้" * 6, "we're\nthey'll,\nit's!!'s\tI'VE\n" * 6, "x!!<|endoftext|>don't" * 5,
+             "e\u0323\u0302a\u0301o\u0302\u0323'll" * 9, "\u1112\u1161\u11ab" * 30, "İ'd''re" * 12, "'" * 70 + "ve", "a'll\u0323's\u0302\u0130<|endoftext|>" * 5, "ab" * 40 + "'re"]
+    for text in texts:
+        prefixes = [text[:k] for k in range(len(text) + 1)]
+        want = [len(e.ids) for e in library.encode_batch(prefixes, add_special_tokens=False)]
+        assert token_counts.counts_at(table.of_text(text)).tolist() == want, text
+
+
 def test_token_counts_of_odd_rows(spark, odd_docs):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     got = token_counts.prefix_token_counts(odd_docs, bpe.default_vocabulary("word_bpe_49k.json"), limit=5)
