@@ -3,8 +3,8 @@
 The line-level tables are one ``groupBy`` each over de-duplicated lines; every
 aggregate combines map-side first, so a hot category (a tenth of all lines)
 costs one partial row per task, not a skewed shuffle. Roll-ups (shares, ranks,
-top-k, lag histograms) run on the small aggregated tables, where an
-unpartitioned window is cheap.
+top-k, lag histograms) run on the aggregated tables; an unpartitioned window
+is used only over hours and minutes, which are few.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import cells
+from blotter.operators.ordering import numbered
 
 
 def counts_by_year(lines: DataFrame, date_col: str = "cmplnt_fr_dt") -> DataFrame:
@@ -96,17 +97,12 @@ def category_totals(category_year: DataFrame, min_year: int = 2006) -> DataFrame
 def category_shares(totals: DataFrame) -> DataFrame:
     """Share of all categorised lines, rank by falling count, running share.
 
-    Ties rank by category text; the input has one row per category, so the
-    unpartitioned window runs over a small table.
+    Ties rank by category text. Categories may be free text, so they are ranked
+    and summed by ranges, not in one task.
     """
-    order = Window.orderBy(F.desc("n"), F.asc("category"))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("n").over(Window.partitionBy())
-    return (totals.select("category", "n", total.cast("bigint").alias("total"))
-            .select("category", "n", "total",
-                    (F.col("n") / F.col("total")).alias("share"),
-                    F.row_number().over(order).alias("rank"),
-                    (F.sum("n").over(running) / F.col("total")).alias("cum_share")))
+    ranked = numbered(totals.select("category", "n"), [F.desc("n"), "category"], name="rank", summed="n")
+    return ranked.select("category", "n", "total", (F.col("n") / F.col("total")).alias("share"),
+                         F.col("rank").cast("int").alias("rank"), (F.col("running") / F.col("total")).alias("cum_share"))
 
 
 def top_k_categories(shares: DataFrame, k: int = 6) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from blotter.operators import ordering
+from blotter.operators import descriptives, ordering
 from blotter.plans import exports, profile
 from blotter.session import fresh_dir
 from blotter.sources.tables import COMPLAINT_COLUMNS, complaint_lines, read_table, unique_complaint_lines
@@ -22,6 +22,25 @@ def test_numbering_equals_a_global_row_number(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_categories_are_ranked_in_several_tasks(spark):
+    totals = spark.range(0, 4000).select(F.concat(F.lit("c"), "id").alias("category"), (F.col("id") % 90 + 1).alias("n"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = descriptives.category_shares(totals).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    ordered = sorted(map(tuple, totals.collect()), key=lambda r: (-r[1], r[0]))
+    total, running = sum(n for _, n in ordered), 0
+    for rank, ((category, n), row) in enumerate(zip(ordered, sorted(rows, key=lambda r: r["rank"]), strict=True), 1):
+        running += n
+        assert tuple(row)[:-1] == (category, n, total, n / total, rank, running / total)
+    tasks = [r.task for r in rows]
+    assert max(map(tasks.count, set(tasks))) < len(rows) / 2
+    assert descriptives.category_shares(totals.limit(0)).count() == 0
+
+
 def test_chunks_are_consecutive(spark, small_dir):
     out = exports.chunk_export(spark, small_dir, parts=3)
     rows = out.collect()
