@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (bpe, cover_tree, decontamination, interpolated_lm, language_id, minhash, packing, secrets,
-                         substring_dedup, token_counts, token_files)
+from blotter.llm import (bpe, cover_tree, decontamination, interpolated_lm, language_id, minhash, packing, quality,
+                         secrets, substring_dedup, token_counts, token_files)
 from blotter.sources.tables import read_table
 
 
@@ -88,3 +88,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label with a cosine of 0.98 or more."""
     return cover_tree.linked_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from trusted good ones; a fifth of the documents is never learned from."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.train(docs, read_table(spark, tables_dir, "labels"), learn=remainder(5) != 0)
+    return quality.score(docs, model).select(
+        "doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
