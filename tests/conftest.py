@@ -35,3 +35,10 @@ def odd_dir():
     from frames import data_dir
 
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def medium_dir():
+    from frames import data_dir
+
+    return data_dir("sf0.1")
