@@ -33,9 +33,10 @@ WINDOW_END = dt.date(2015, 12, 31)
 # --- inputs ------------------------------------------------------------------
 
 def located_lines(lines: DataFrame, start: dt.date = WINDOW_START,
-                  envelope: tuple[float, float, float, float] | None = None) -> DataFrame:
+                  envelope: tuple[float, float, float, float] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Dated, categorised, located lines: ``(cmplnt_num, start_date, category, latitude, longitude)``.
 
+    ``keep`` names further columns to carry along.
     Filters run cheapest first: coordinates (and the optional ``(lat_min,
     lat_max, lon_min, lon_max)`` envelope, open bounds), then the category,
     then the calendar parse of the start date, so the parse only runs for
@@ -43,14 +44,14 @@ def located_lines(lines: DataFrame, start: dt.date = WINDOW_START,
     """
     lat, lon = cells.as_double("latitude"), cells.as_double("longitude")
     located = lines.select("cmplnt_num", "cmplnt_fr_dt", F.col("ofns_desc").alias("category"),
-                           lat.alias("latitude"), lon.alias("longitude"))
+                           lat.alias("latitude"), lon.alias("longitude"), *(keep or []))
     near = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     if envelope:
         near = near & ((F.col("latitude") > envelope[0]) & (F.col("latitude") < envelope[1])
                        & (F.col("longitude") > envelope[2]) & (F.col("longitude") < envelope[3]))
     return (located.where(near).where(cells.is_present("category"))
             .select("cmplnt_num", cells.us_date("cmplnt_fr_dt").alias("start_date"), "category",
-                    "latitude", "longitude")
+                    "latitude", "longitude", *(keep or []))
             .where(F.col("start_date") >= F.lit(start)))
 
 
@@ -95,8 +96,9 @@ def cell_grid(boxes: DataFrame, categories: DataFrame) -> DataFrame:
     The result itself is this product; each category carries the short list of
     boxes along and unfolds it.
     """
-    pairs = boxes.select(F.lit(1).alias("one"), "radius_m", "site").groupBy("one").agg(
-        F.collect_set(F.struct("radius_m", "site")).alias("pairs"))
+    # One row, bounded by the short lookup of sites.
+    pairs = F.broadcast(boxes.select(F.lit(1).alias("one"), "radius_m", "site").groupBy("one").agg(
+        F.collect_set(F.struct("radius_m", "site")).alias("pairs")))
     cats = categories.select("category").unionByName(
         categories.sparkSession.range(1).select(F.lit(ALL).alias("category"))).distinct()
     return cats.withColumn("one", F.lit(1)).join(pairs, "one").select(F.inline("pairs"), "category")
@@ -121,7 +123,7 @@ def daily_series(grid: DataFrame, counts: DataFrame, days: DataFrame,
 
 # --- fits ----------------------------------------------------------------------
 
-def _t_pvalue(t: Column, df: Column) -> Column:
+def t_pvalue(t: Column, df: Column) -> Column:
     """Two-sided Student-t p-value: I_{df/(df+t^2)}(df/2, 1/2)."""
     x = df / (df + t * t)
     beta = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Beta"),
@@ -162,8 +164,8 @@ def fit_from_sums(sums: DataFrame) -> DataFrame:
     ev = F.when(estimable, F.col("slope") * F.col("slope") * n0 * n1 / (n * n).cast("double"))
     return (sums.withColumn("status", status)
             .withColumn("intercept", a).withColumn("slope", b)
-            .withColumn("p_slope", F.when(tested, _t_pvalue(F.try_divide(F.col("slope"), se_b), dfree)))
-            .withColumn("p_intercept", F.when(tested, _t_pvalue(F.try_divide(F.col("intercept"), se_a), dfree)))
+            .withColumn("p_slope", F.when(tested, t_pvalue(F.try_divide(F.col("slope"), se_b), dfree)))
+            .withColumn("p_intercept", F.when(tested, t_pvalue(F.try_divide(F.col("intercept"), se_a), dfree)))
             .withColumn("explained_variance", ev))
 
 

@@ -40,9 +40,8 @@ def _materialise(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    # Partition values come back typed by inference; restore the written types.
-    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    # The schema is given, as a partitioned table without rows has no file to read it from.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def sites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,19 +88,20 @@ def _complaints_in_boxes(spark: SparkSession, tables_dir: str, radii=RADII,
     return inside.distinct()
 
 
-def _subsets(spark: SparkSession, tables_dir: str, days: DataFrame | None = None) -> DataFrame:
+def _subsets(spark: SparkSession, tables_dir: str, days: DataFrame | None = None, radii=RADII,
+             start: dt.date = ES.WINDOW_START) -> DataFrame:
     if days is None:
         days = S.game_days(schedule(spark, tables_dir))
-    return ES.tag_event_days(_complaints_in_boxes(spark, tables_dir), days).select(*SUBSET_COLUMNS)
+    return ES.tag_event_days(_complaints_in_boxes(spark, tables_dir, radii, start), days).select(*SUBSET_COLUMNS)
 
 
-def event_subsets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def event_subsets(spark: SparkSession, tables_dir: str, out_dir: str | None = None, radii=RADII) -> DataFrame:
     """Complaints inside each site's box per radius, flagged by home-game day.
 
     Written as Parquet partitioned by radius and returned from the written copy.
     """
     path = out_dir or fresh_dir(spark, "event_subsets")
-    return _materialise(_subsets(spark, tables_dir), path, ["radius_m"])
+    return _materialise(_subsets(spark, tables_dir, radii=radii), path, ["radius_m"])
 
 
 def event_subsets_any_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,38 +128,53 @@ def _categories(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.col("ofns_desc").alias("category")).distinct())
 
 
-def _grid(spark: SparkSession, tables_dir: str, radii=RADII) -> DataFrame:
-    return ES.cell_grid(radius_boxes(spark, tables_dir, radii), _categories(spark, tables_dir))
+def _grid(spark: SparkSession, tables_dir: str, radii=RADII, categories=None) -> DataFrame:
+    chosen = _categories(spark, tables_dir) if categories is None else spark.createDataFrame(
+        [(c,) for c in categories], "category string")
+    return ES.cell_grid(radius_boxes(spark, tables_dir, radii), chosen)
 
 
-def daily_event_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def study(spark: SparkSession, tables_dir: str, radii=RADII, start: dt.date = ES.WINDOW_START,
+          categories=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What every fit starts from: the grid of cells, sparse daily counts, and the schedule.
+
+    ``radii`` are distances in metres and ``categories`` the ones to fit beside
+    ``all`` (default: every category of the complaints). The schedule is stored,
+    so that the pages are parsed once.
+    """
+    games = stored(schedule(spark, tables_dir), "schedule")
+    counts = ES.daily_counts(_subsets(spark, tables_dir, S.game_days(games), radii, start))
+    return _grid(spark, tables_dir, radii, categories), counts, games
+
+
+def daily_event_series(spark: SparkSession, tables_dir: str, radii=RADII, start: dt.date = ES.WINDOW_START,
+                       end: dt.date = ES.WINDOW_END, categories=None) -> DataFrame:
     """Zero-filled daily counts per radius, site and category, with the game flag."""
-    days = S.game_days(schedule(spark, tables_dir))
-    counts = ES.daily_counts(_subsets(spark, tables_dir, days=days))
-    return ES.daily_series(_grid(spark, tables_dir), counts, days)
+    grid, counts, games = study(spark, tables_dir, radii, start, categories)
+    return ES.daily_series(grid, counts, S.game_days(games), start, end)
 
 
-def fits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fits(spark: SparkSession, tables_dir: str, radii=RADII, start: dt.date = ES.WINDOW_START,
+         end: dt.date = ES.WINDOW_END, categories=None) -> DataFrame:
     """One least-squares fit per radius, site and category (not written)."""
-    days = stored(S.game_days(schedule(spark, tables_dir)), "game_days")
-    counts = ES.daily_counts(_subsets(spark, tables_dir, days=days))
-    return ES.event_study(_grid(spark, tables_dir), counts, days)
+    grid, counts, games = study(spark, tables_dir, radii, start, categories)
+    return ES.event_study(grid, counts, S.game_days(games), start, end)
 
 
-def event_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def event_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None, radii=RADII,
+                start: dt.date = ES.WINDOW_START, end: dt.date = ES.WINDOW_END, categories=None) -> DataFrame:
     """The home-game effect per radius, site and category; the fit table is written."""
     path = out_dir or fresh_dir(spark, "event_study")
-    return _materialise(fits(spark, tables_dir), path)
+    return _materialise(fits(spark, tables_dir, radii, start, end, categories), path)
 
 
 def event_study_original_flagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event study with the original game-date flagging and count weighting."""
-    counts = ES.daily_counts(_subsets(spark, tables_dir))
-    return ES.event_study_original_flagging(_grid(spark, tables_dir), counts,
-                                         schedule(spark, tables_dir))
+    grid, counts, games = study(spark, tables_dir)
+    return ES.event_study_original_flagging(grid, counts, games)
 
 
-def fit_table(spark: SparkSession, tables_dir: str, fits_path: str | None = None) -> DataFrame:
+def fit_table(spark: SparkSession, tables_dir: str, fits_path: str | None = None, radii=RADII) -> DataFrame:
     """The fits: read from ``fits_path`` (as written by :func:`event_study`) or computed.
 
     Summaries of one study should read the written table, so the chain from
@@ -167,7 +182,7 @@ def fit_table(spark: SparkSession, tables_dir: str, fits_path: str | None = None
     """
     if fits_path:
         return spark.read.parquet(fits_path).select(*ES.FIT_COLUMNS)
-    return fits(spark, tables_dir)
+    return fits(spark, tables_dir, radii)
 
 
 def effect_measures(spark: SparkSession, tables_dir: str, fits_path: str | None = None) -> DataFrame:
@@ -199,7 +214,8 @@ def significant_fits(spark: SparkSession, tables_dir: str, alpha: float = 0.05,
 def robust_categories(spark: SparkSession, tables_dir: str, alpha: float = 0.05,
                       radii=RADII, fits_path: str | None = None) -> DataFrame:
     """Per site, categories significant at every radius."""
-    return E.robust_categories(fit_table(spark, tables_dir, fits_path), len(radii), alpha)
+    found = fit_table(spark, tables_dir, fits_path, radii).where(F.col("radius_m").isin(*radii))
+    return E.robust_categories(found, len(radii), alpha)
 
 
 def significant_counts(spark: SparkSession, tables_dir: str, alpha: float = 0.05,
@@ -261,11 +277,11 @@ def _text(x: str) -> str:
 
 SEASON_ITEMS_SQL = f"""
 SELECT page_url, CAST(item_no AS INT) AS item_no, {_text('item')} AS text,
-  CASE WHEN regexp_matches(item, '(?is)<a\\b[^>]*\\bhref\\s*=')
-       THEN regexp_extract(item, '(?is)<a\\b[^>]*\\bhref\\s*=\\s*["'']([^"'']*)["'']', 1) END AS href
+  CASE WHEN regexp_matches(item, '(?is)<a\\b[^>]*\\shref\\s*=')
+       THEN regexp_extract(item, '(?is)<a\\b[^>]*\\shref\\s*=\\s*["'']([^"'']*)["'']', 1) END AS href
 FROM (SELECT url AS page_url, unnest(l) AS item, generate_subscripts(l, 1) AS item_no FROM (
   SELECT url, regexp_extract_all({_visible('html')},
-    '(?is)<li\\b[^>]*\\bclass\\s*=\\s*(?:"result"|''result'')[^>]*>(.*?)</li\\s*>', 1) AS l
+    '(?is)<li\\b[^>]*\\sclass\\s*=\\s*(?:"result"|''result'')[^>]*>(.*?)</li\\s*>', 1) AS l
   FROM {_latest_pages('season_pages')}))"""
 
 GAME_FIELDS_SQL = f"""
@@ -346,6 +362,21 @@ LEFT JOIN y ON y.radius_m = g.radius_m AND y.site = g.site AND y.category = g.ca
 LEFT JOIN days k ON k.site = g.site AND k.day = d.day"""
 
 
+def p_values_sql(tests: str) -> str:
+    """``id`` and two-sided Student-t ``p`` from rows ``(id, t, df)``, by the finite series for whole df.
+
+    With th = atan(|t| / sqrt(df)), p is 1 - sin(th) * sum_k c_k cos(th)^(2k) for even df, and
+    1 - 2/pi * (th + sin(th) * sum_k d_k cos(th)^(2k+1)) for odd ones.
+    """
+    return f"""
+SELECT id, greatest(0.0, CASE WHEN df % 2 = 0 THEN 1 - sin(th) * even ELSE 1 - 2 / pi() * (th + sin(th) * coalesce(odd, 0)) END) AS p
+FROM (SELECT id, df, th,
+        sum(exp(lgamma(k + 0.5) - lgamma(0.5) - lgamma(k + 1)) * pow(cos(th), 2 * k)) FILTER (WHERE k < df / 2) AS even,
+        sum(exp(lgamma(k + 1) - lgamma(k + 1.5)) * sqrt(pi()) / 2 * pow(cos(th), 2 * k + 1)) FILTER (WHERE k < (df - 1) // 2) AS odd
+      FROM (SELECT id, df, atan(abs(t) / sqrt(df)) AS th FROM ({tests}) WHERE t IS NOT NULL AND df > 0), range(0, 5000) r(k)
+      GROUP BY id, df, th)"""
+
+
 def _fits_sql(series: str) -> str:
     """Fits from a dense series ``(radius_m, site, category, day, flag, y)``.
 

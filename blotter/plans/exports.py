@@ -50,6 +50,20 @@ def quarantine_reason():
             .when(~cells.matches(KEY, NINE_DIGITS), F.lit("bad_key")))
 
 
+def _split_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Write the typed and the quarantined lines and return both as written."""
+    base = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else fresh_dir(spark, "typed_complaints")
+    raw = read_table(spark, tables_dir, "complaints").select(*COMPLAINT_COLUMNS)
+    reason = quarantine_reason()
+    aside = raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
+    aside.write.mode("errorifexists").parquet(f"{base}/quarantine")
+    typed = typed_columns(distinct_lines(raw.where(reason.isNull()))).withColumn("report_year", F.year("rpt_dt"))
+    typed.write.mode("errorifexists").partitionBy("report_year").parquet(f"{base}/typed")
+    # With the schema given, results without any row can be read back too.
+    return (spark.read.schema(typed.schema).parquet(f"{base}/typed").drop("report_year"),
+            spark.read.schema(aside.schema).parquet(f"{base}/quarantine"))
+
+
 def typed_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed, de-duplicated complaints; unkeyable lines are quarantined.
 
@@ -58,16 +72,12 @@ def typed_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None =
     output in a folder of its own and returns that, so it replaces the earlier
     result for its caller without appending to or deleting what others may read.
     """
-    base = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else fresh_dir(spark, "typed_complaints")
-    raw = read_table(spark, tables_dir, "complaints")
-    reason = quarantine_reason()
-    (raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
-     .write.mode("errorifexists").parquet(f"{base}/quarantine"))
-    kept = distinct_lines(raw.where(reason.isNull()))
-    typed = typed_columns(kept)
-    (typed.withColumn("report_year", F.year("rpt_dt"))
-     .write.mode("errorifexists").partitionBy("report_year").parquet(f"{base}/typed"))
-    return spark.read.parquet(f"{base}/typed").select(*typed.columns)
+    return _split_complaints(spark, tables_dir, out_dir)[0]
+
+
+def quarantined_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines that the typed table leaves out, whole and with the reason: ``header`` or ``bad_key``."""
+    return _split_complaints(spark, tables_dir, out_dir)[1]
 
 
 def chunk_export(spark: SparkSession, tables_dir: str, parts: int = 3,
@@ -146,3 +156,9 @@ def _typed_sql(c: str) -> str:
 
 TYPED_COMPLAINTS_SQL = ("SELECT " + ", ".join(_typed_sql(c) for c in COMPLAINT_COLUMNS if c != "lat_lon")
                         + " FROM (SELECT DISTINCT * FROM complaints WHERE regexp_full_match(cmplnt_num, '[0-9]{9}'))")
+
+
+QUARANTINED_SQL = f"""
+SELECT * FROM (SELECT *, CASE WHEN {' AND '.join(f"{c} IS NOT DISTINCT FROM '{c}'" for c in COMPLAINT_COLUMNS)} THEN 'header'
+    WHEN NOT coalesce(regexp_full_match(cmplnt_num, '[0-9]{{9}}'), false) THEN 'bad_key' END AS reason FROM complaints)
+WHERE reason IS NOT NULL"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import profiling as P
+from blotter.operators import spellings
 from blotter.plans.audit import DISTINCT_LINES_SQL as _U
 from blotter.plans.audit import NON_HEADER_LINES_SQL as _L
 from blotter.sources.tables import COMPLAINT_COLUMNS, complaint_lines, unique_complaint_lines
@@ -15,6 +16,9 @@ DOMAIN_COLUMNS = ["ofns_desc", "law_cat_cd", "crm_atpt_cptd_cd", "juris_desc", "
 # Columns that hold numeric codes or coordinates.
 NUMERIC_CODE_COLUMNS = ["cmplnt_num", "ky_cd", "pd_cd", "addr_pct_cd", "x_coord_cd",
                         "y_coord_cd", "latitude", "longitude"]
+# Columns whose values are texts, chosen from a list or written by hand.
+TEXT_COLUMNS = ["ofns_desc", "pd_desc", "crm_atpt_cptd_cd", "law_cat_cd", "juris_desc", "boro_nm", "loc_of_occur_desc",
+                "prem_typ_desc", "parks_nm", "hadevelopt"]
 
 
 def key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,6 +109,11 @@ def approx_report_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
         unique_complaint_lines(spark, tables_dir, ["ofns_desc", "cmplnt_fr_dt", "rpt_dt"]))
 
 
+def spelling_clusters(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Different spellings of the same text value, with the one to keep."""
+    return spellings.spelling_clusters(complaint_lines(spark, tables_dir), columns or TEXT_COLUMNS)
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 def _cells(source: str, columns: list[str]) -> str:
@@ -209,3 +218,12 @@ MISSING_COUNTS_SQL = f"SELECT col_name, n_rows, n_null, n_empty, n_space, n_null
         f"CAST(count(*) FILTER (WHERE {c} = '') AS BIGINT) AS n_empty, "
         f"CAST(count(*) FILTER (WHERE {c} = ' ') AS BIGINT) AS n_space FROM {_L}"
         for c in COMPLAINT_COLUMNS) + ")"
+
+SPELLING_CLUSTERS_SQL = f"""
+WITH v AS (SELECT col_name, value, count(*) AS n,
+             regexp_replace(lower(strip_accents(value)), '[^\\p{{L}}\\p{{Nd}}]+', '', 'g') AS key
+           FROM {_cells(_L, TEXT_COLUMNS)} WHERE value IS NOT NULL GROUP BY ALL),
+g AS (SELECT col_name, key, CAST(count(*) AS INT) AS n_spellings FROM v WHERE key <> '' GROUP BY ALL HAVING count(*) > 1)
+SELECT col_name, value, CAST(n AS BIGINT) AS n, n_spellings,
+  first_value(value) OVER (PARTITION BY col_name, key ORDER BY n DESC, value) AS preferred
+FROM v JOIN g USING (col_name, key)"""

@@ -4,8 +4,8 @@ Stored pages are ordinary, loosely formed HTML (unclosed ``<br>``, markup in
 script strings), which XML parsers reject. The extraction therefore works on
 text: comments and the contents of ``script`` and ``style`` elements are
 removed first, then flat elements are matched by tag and exact class. Child
-blocks of a container are taken in sequence with a ``\\G``-anchored pattern,
-which stops at the container's closing tag.
+elements of a container are told from what lies in them by counting how deep
+its tags are nested.
 
 Only the latest successful fetch of each url counts; earlier failures and
 stale copies are dropped by a ``max_by`` aggregate per url.
@@ -39,7 +39,7 @@ def visible_markup(html: Column) -> Column:
 
 def _class_attr(css_class: str) -> str:
     q = css_class.replace(".", r"\.")
-    return r"""\bclass\s*=\s*(?:"%s"|'%s')""" % (q, q)
+    return r"""\sclass\s*=\s*(?:"%s"|'%s')""" % (q, q)
 
 
 def element_text(markup: Column) -> Column:
@@ -60,9 +60,9 @@ def list_items(pages: DataFrame, tag: str = "li", css_class: str = "result") ->
         .alias("pos", "item"))
     # The first a element decides: its href as written, NULL if it has none.
     first_a = F.regexp_extract("item", r"(?is)<a\b[^>]*>", 0)
-    href = F.regexp_extract(first_a, r"""(?is)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", 0)
-    value = F.regexp_replace(href, r"""(?is)^href\s*=\s*["']?|["']$""", "")
-    has_link = first_a.rlike(r"(?is)\bhref\s*=")
+    href = F.regexp_extract(first_a, r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", 0)
+    value = F.regexp_replace(href, r"""(?is)^\s*href\s*=\s*["']?|["']$""", "")
+    has_link = first_a.rlike(r"(?is)\shref\s*=")
     return items.select(
         "page_url", (F.col("pos") + 1).cast("int").alias("item_no"),
         element_text(F.col("item")).alias("text"),
@@ -79,8 +79,20 @@ def child_blocks(pages: DataFrame, container_class: str = "scorebox_meta",
     after_open = F.regexp_extract(
         visible_markup(F.col("html")),
         r"(?is)<%s\b[^>]*%s[^>]*>(.*)" % (tag, _class_attr(container_class)), 1)
-    children = F.regexp_extract_all(
-        after_open, F.lit(r"(?is)\G\s*<%s\b[^>]*>(.*?)</%s\s*>" % (tag, tag)), 1)
+    pieces = F.regexp_extract_all(after_open, F.lit(r"(?is)</?%s\b[^>]*>|[^<]+|<" % tag), 0)
+    opens, closes = (lambda x: x.rlike(r"(?i)^<%s\b" % tag)), (lambda x: x.rlike(r"(?i)^</%s\b" % tag))
+
+    def step(state: Column, piece: Column) -> Column:
+        """``depth`` counts open tags (-1: the container has ended), ``inner`` collects the current child."""
+        depth, inner, blocks = state["depth"], state["inner"], state["blocks"]
+        ended = closes(piece) & (depth == 1)
+        return F.when(depth < 0, state).otherwise(F.struct(
+            F.when(opens(piece), depth + 1).when(closes(piece), depth - 1).otherwise(depth).alias("depth"),
+            F.when((depth > 0) & ~ended, F.concat(inner, piece)).otherwise("").alias("inner"),
+            F.when(ended, F.concat(blocks, F.array(inner))).otherwise(blocks).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("inner"), F.array().cast("array<string>").alias("blocks"))
+    children = F.aggregate(pieces, start, step, lambda state: state["blocks"])
     return pages.select("url", F.transform(children, element_text).alias("blocks"))
 
 

@@ -5,7 +5,8 @@ Count tables travel as one printed tuple per line, ``((k1, k2), n)`` or
 single quotes and backslash escapes (backslash, quote, newline, carriage
 return), so any key text survives the round trip. Fit results travel as
 unquoted comma-separated lines whose category may itself hold commas; the
-reader anchors on the first field and the last four.
+reader anchors on the first field and the last four, and line breaks in a
+category travel as backslash escapes.
 
 Writers fail when the target folder exists. Readers rely on Spark's file
 listing, which skips marker files such as ``_SUCCESS``.
@@ -27,26 +28,31 @@ _PAIR_LINE = r"^\(\(" + _QUOTED + r", " + _QUOTED + r"\), (-?[0-9]+)\)\z"
 _SINGLE_LINE = r"^\(" + _QUOTED + r", (-?[0-9]+)\)\z"
 
 
+def escape(c: Column) -> Column:
+    """Backslashes and line breaks as backslash escapes."""
+    body = F.replace(c, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(body, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def unescape(c: Column) -> Column:
+    """Inverse of :func:`escape`; an escaped quote becomes a quote as well."""
+    def decode(piece: Column) -> Column:
+        for written, char in (("\\n", "\n"), ("\\r", "\r"), ("\\'", "'")):
+            piece = F.replace(piece, F.lit(written), F.lit(char))
+        return piece
+
+    return F.array_join(F.transform(F.split(c, r"\\\\", -1), decode), "\\")
+
+
 def quote_key(c: Column) -> Column:
     """A key as a quoted literal with escapes, or ``None``."""
-    body = F.replace(c, F.lit("\\"), F.lit("\\\\"))
-    body = F.replace(body, F.lit("'"), F.lit("\\'"))
-    body = F.replace(body, F.lit("\n"), F.lit("\\n"))
-    body = F.replace(body, F.lit("\r"), F.lit("\\r"))
+    body = F.replace(escape(c), F.lit("'"), F.lit("\\'"))
     return F.when(c.isNull(), F.lit("None")).otherwise(F.concat(F.lit("'"), body, F.lit("'")))
 
 
 def unquote_key(token: Column) -> Column:
     """Inverse of :func:`quote_key`; ``None`` becomes NULL."""
-    body = F.regexp_replace(token, r"^'|'\z", "")
-    pieces = F.split(body, r"\\\\", -1)
-
-    def decode(p: Column) -> Column:
-        p = F.replace(p, F.lit("\\n"), F.lit("\n"))
-        p = F.replace(p, F.lit("\\r"), F.lit("\r"))
-        return F.replace(p, F.lit("\\'"), F.lit("'"))
-
-    return F.when(token != "None", F.array_join(F.transform(pieces, decode), "\\"))
+    return F.when(token != "None", unescape(F.regexp_replace(token, r"^'|'\z", "")))
 
 
 def _parsed(ok: Column) -> Column:
@@ -88,12 +94,12 @@ def write_result_lines(fits: DataFrame, path: str) -> None:
     """Write fits as ``radius,category,site,intercept,slope,p`` text lines.
 
     Floats carry six decimals; a missing estimate is written as the sentinel.
-    The category is written as is, commas included.
+    The category is written with its commas; only backslashes and line breaks are escaped.
     """
     def num(c: str) -> Column:
         return F.when(F.col(c).isNull(), F.lit(str(int(SENTINEL)))).otherwise(F.format_string("%.6f", F.col(c)))
 
-    line = F.concat_ws(",", F.col("radius_m").cast("string"), F.col("category"),
+    line = F.concat_ws(",", F.col("radius_m").cast("string"), escape(F.col("category")),
                        F.col("site"), num("intercept"), num("slope"), num("p_slope"))
     fits.select(line.alias("value")).write.mode("errorifexists").text(path)
 
@@ -115,7 +121,7 @@ def read_result_lines(spark: SparkSession, path: str, p_lo: float = 0.0, p_hi: f
     p = number(6)
     p = F.when(p.between(p_lo, p_hi), p)
     return (spark.read.text(path).where(_parsed(v.rlike(_RESULT_LINE)))
-            .select(field(1).try_cast("int").alias("radius_m"), field(2).alias("category"),
+            .select(field(1).try_cast("int").alias("radius_m"), unescape(field(2)).alias("category"),
                     field(3).alias("site"), number(4).alias("intercept"),
                     number(5).alias("slope"), p.alias("p_value"))
             .withColumn("usable", F.col("p_value").isNotNull()))

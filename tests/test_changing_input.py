@@ -8,7 +8,7 @@ import pytest
 from frames import spark_rows
 from pyspark.sql import functions as F
 
-from blotter.plans import census, descriptive, events, exports, profile, streams
+from blotter.plans import census, descriptive, events, exports, game_effects, profile, streams
 from blotter.session import fresh_dir
 
 LOOKUPS = ["areas", "acs_poverty", "acs_age", "venues", "season_pages", "game_pages"]
@@ -99,3 +99,42 @@ def test_a_line_that_does_not_parse_stops_the_job(spark):
     spark.createDataFrame([("no tuple",)], "value string").write.text(path)
     with pytest.raises(Exception, match="does not parse"):
         text.read_count_tuples(spark, path, "year").collect()
+
+
+def test_complaints_far_from_every_site(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/complaints.parquet").limit(200).withColumn("latitude", F.lit("10.5"))
+    folder = copied(spark, small_dir, lines, "far_away")
+    assert events.event_subsets(spark, folder).columns == events.SUBSET_COLUMNS
+    for job in (events.event_subsets, events.event_subsets_any_site):
+        assert job(spark, folder).count() == 0, job.__name__
+    assert {r.status for r in events.event_study(spark, folder).collect()} == {"no_incidents"}
+    assert {r.status for r in game_effects.season_adjusted_effects(spark, folder).collect()} == {"no_incidents"}
+    assert {r.n for r in game_effects.game_hour_incidents(spark, folder).collect()} == {0}
+    assert {r.p_adjusted for r in game_effects.corrected_significance(spark, folder).collect()} == {None}
+
+
+def test_every_line_quarantined_or_none(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/complaints.parquet").where("cmplnt_num <> 'cmplnt_num'").limit(50)
+    bad = copied(spark, small_dir, lines.withColumn("cmplnt_num", F.concat("cmplnt_num", F.lit(" "))), "bad_keys")
+    assert exports.typed_complaints(spark, bad).count() == 0
+    assert {r.reason for r in exports.quarantined_complaints(spark, bad).collect()} == {"bad_key"}
+    good = copied(spark, small_dir, lines, "good_keys")
+    aside = exports.quarantined_complaints(spark, good)
+    assert aside.count() == 0 and aside.columns[-1] == "reason" and len(aside.columns) == 25
+
+
+def test_study_takes_radii_dates_and_categories(spark, small_dir):
+    import datetime as dt
+
+    every = {(r.radius_m, r.site, r.category): r for r in events.event_study(spark, small_dir).collect()}
+    some = events.event_study(spark, small_dir, radii=(500, 1500), categories=["PETTY THEFT"]).collect()
+    assert {(r.radius_m, r.category) for r in some} == {(r, c) for r in (500, 1500) for c in ("PETTY THEFT", "all")}
+    assert all(r == every[r.radius_m, r.site, r.category] for r in some if r.radius_m == 500)
+    year = events.event_study(spark, small_dir, start=dt.date(2012, 1, 1), end=dt.date(2012, 12, 31)).first()
+    assert year.n_days == 366
+    fits = events.event_study(spark, small_dir, radii=(250, 500)).collect()
+    want = {(r.site, r.category) for r in fits if all(
+        any(f.site == r.site and f.category == r.category and f.radius_m == m and f.p_slope is not None and f.p_slope <= 0.9 for f in fits)
+        for m in (250, 500))}
+    robust = events.robust_categories(spark, small_dir, alpha=0.9, radii=(250, 500)).collect()
+    assert want and {(r.site, r.category) for r in robust} == want

@@ -35,6 +35,7 @@ def test_year_tuples_round_trip(spark):
 
 def test_result_lines_keep_commas_and_sentinels(spark):
     rows = [(250, "HARASSMENT, NON-PHYSICAL", "North", 1.5, 0.25, 0.01),
+            (250, "two\r\nlines, back\\slash and \\n", "North", 1.0, 0.5, 0.2),
             (500, "OTHER LAWS (NON PENAL", "South", None, None, None),
             (250, 'SAY "X", Y', "North", 2.0, -1.0, 1.5)]
     df = spark.createDataFrame(rows, "radius_m int, category string, site string, intercept double, "
@@ -50,7 +51,7 @@ def test_result_lines_keep_commas_and_sentinels(spark):
 
 def test_raw_csv_keeps_values_and_drops_header_lines(spark):
     schema = ", ".join(f"{c} string" for c in COMPLAINT_COLUMNS)
-    odd = ["a,b", 'say "x"', " edge ", " ", "", None, "ünï", "x" * 5000]
+    odd = ["a,b", 'say "x"', " edge ", " ", "", None, "ünï", "x" * 5000, "two\nlines", 'three\r\n"short",\nlines']
     rows = [tuple(odd[(i + j) % len(odd)] for j in range(len(COMPLAINT_COLUMNS))) for i in range(len(odd))]
     rows.append(tuple(COMPLAINT_COLUMNS))
     df = spark.createDataFrame(rows, schema)
@@ -155,3 +156,17 @@ def test_two_header_csv_years_align_by_label(spark):
     got = sorted(map(tuple, out.collect()))
     assert got == [(2010, "47003", "100", "20", None), (2010, "47011", "200", "1,000", None),
                    (2011, "47003", "110", "30", "x")]
+
+
+def test_attributes_that_only_end_like_class_and_href(spark):
+    page = """<ul><li data-class="result">no item</li>
+    <li id="a" class="result"><a data-href="/wrong" href="/right">Apr 2</a></li><li class='result'><a data-href="/x">May 1</a></li></ul>"""
+    items = html.list_items(spark.createDataFrame([("u", page)], "url string, html string")).orderBy("item_no").collect()
+    assert [(r.item_no, r.text, r.href) for r in items] == [(1, "Apr 2", "/right"), (2, "May 1", None)]
+
+
+def test_child_elements_with_headings_and_nested_blocks(spark):
+    page = """<div class="scorebox_meta"><h3>Final</h3> loose text <div>Monday</div><br><div class="time">Start <div>7:05</div> p.m.</div>
+    <p>aside</p><div>Attendance: 1<b>2</b></div></div><div>outside</div>"""
+    blocks = html.child_blocks(spark.createDataFrame([("u", page)], "url string, html string")).first().blocks
+    assert blocks == ["Monday", "Start 7:05 p.m.", "Attendance: 12"]
