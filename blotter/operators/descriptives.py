@@ -181,3 +181,35 @@ def descriptive_tables(lines: DataFrame) -> DataFrame:
     )
     return (lines.select(F.inline(rows))
             .groupBy("source_table", "k1", "k2").agg(F.count(F.lit(1)).alias("n")))
+
+
+# --- weeks ------------------------------------------------------------------
+
+def weekly_comparison(complaints: DataFrame, weeks: int = 4, date_col: str = "rpt_dt", area_col: str = "boro_nm",
+                      category_col: str = "ofns_desc") -> DataFrame:
+    """Complaints of the last ``weeks`` weeks next to those of the same weeks a year (52 weeks) before.
+
+    One row per week (Monday to Sunday), area and category for every week of the
+    data and every combination that occurs. Complaints are counted per week
+    first, so the windows only run over weeks. ``n_year_ago`` is NULL where those
+    weeks begin before the first report.
+    """
+    keys = ["area", "category"]
+    dated = complaints.where(F.col(date_col).isNotNull()).select(
+        F.col(date_col).alias("day"), F.date_add(F.trunc(date_col, "week"), 6).alias("week_end"),
+        F.col(area_col).alias("area"), F.col(category_col).alias("category"))
+    counts = dated.groupBy("week_end", *keys).agg(F.count(F.lit(1)).alias("n"), F.min("day").alias("first"))
+    span = counts.agg(F.min("first").alias("begin"), F.min("week_end").alias("low"), F.max("week_end").alias("high"))
+    every = (counts.select(*keys).distinct().crossJoin(F.broadcast(span))  # one row
+             .select(*keys, "begin", F.explode(F.expr("sequence(low, high, interval 7 days)")).alias("week_end")))
+    same = (F.col("a.week_end") == F.col("b.week_end")) & F.col("a.area").eqNullSafe(F.col("b.area")) \
+        & F.col("a.category").eqNullSafe(F.col("b.category"))
+    weekly = every.alias("a").join(counts.alias("b"), same, "left").select(
+        "a.week_end", "a.area", "a.category", "begin", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_week"))
+    line = Window.partitionBy(*keys).orderBy("week_end")
+    recent = weekly.withColumn("n_recent", F.sum("n_week").over(line.rowsBetween(1 - weeks, 0)))
+    compared = recent.withColumn("n_year_ago", F.when(
+        F.date_sub("week_end", 52 * 7 + 7 * weeks - 1) >= F.col("begin"), F.lag("n_recent", 52).over(line)))
+    change = F.try_divide((F.col("n_recent") - F.col("n_year_ago")) * 100.0, F.col("n_year_ago"))
+    return compared.select("week_end", *keys, "n_week", F.col("n_recent").alias(f"n_{weeks}_weeks"), "n_year_ago",
+                           change.alias("change_pct"))

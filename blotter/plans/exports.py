@@ -14,7 +14,7 @@ from blotter.session import fresh_dir
 from blotter.sources import csv as csv_io
 from blotter.sources import text
 from blotter.plans.descriptive import TABLE_COLUMNS
-from blotter.sources.tables import (COMPLAINT_COLUMNS, KEY, distinct_lines, is_header_line, read_table,
+from blotter.sources.tables import (COMPLAINT_COLUMNS, KEY, distinct_lines, is_header_line, read_table, table_path,
                                     unique_complaint_lines)
 
 DATE_COLUMNS = ["cmplnt_fr_dt", "cmplnt_to_dt", "rpt_dt"]
@@ -80,6 +80,22 @@ def quarantined_complaints(spark: SparkSession, tables_dir: str, out_dir: str |
     return _split_complaints(spark, tables_dir, out_dir)[1]
 
 
+def import_complaints(spark: SparkSession, csv_path: str, tables_dir: str) -> DataFrame:
+    """Turn a CSV export into the complaints table that all jobs read.
+
+    ``csv_path`` is a file or folder with a header line; every field stays text.
+    The table must not exist in ``tables_dir`` yet.
+    """
+    path = table_path(tables_dir, "complaints")
+    csv_io.csv_scan_raw(spark, csv_path).toDF(*COMPLAINT_COLUMNS).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def weekly_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's and category's last four weeks next to the same weeks a year before."""
+    return D.weekly_comparison(typed_complaints(spark, tables_dir))
+
+
 def chunk_export(spark: SparkSession, tables_dir: str, parts: int = 3,
                  out_dir: str | None = None) -> DataFrame:
     """Cut distinct complaints into ``parts`` consecutive chunks by number.
@@ -162,3 +178,18 @@ QUARANTINED_SQL = f"""
 SELECT * FROM (SELECT *, CASE WHEN {' AND '.join(f"{c} IS NOT DISTINCT FROM '{c}'" for c in COMPLAINT_COLUMNS)} THEN 'header'
     WHEN NOT coalesce(regexp_full_match(cmplnt_num, '[0-9]{{9}}'), false) THEN 'bad_key' END AS reason FROM complaints)
 WHERE reason IS NOT NULL"""
+
+
+WEEKLY_COMPARISON_SQL = f"""
+WITH t AS (SELECT rpt_dt, boro_nm AS area, ofns_desc AS category, CAST(date_trunc('week', rpt_dt) AS DATE) + 6 AS week_end
+           FROM ({TYPED_COMPLAINTS_SQL}) WHERE rpt_dt IS NOT NULL),
+w AS (SELECT CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end FROM t),
+g AS (SELECT w.week_end, k.area, k.category, count(t.rpt_dt) AS n_week FROM w CROSS JOIN (SELECT DISTINCT area, category FROM t) k
+      LEFT JOIN t ON t.week_end = w.week_end AND t.area IS NOT DISTINCT FROM k.area AND t.category IS NOT DISTINCT FROM k.category
+      GROUP BY ALL),
+r AS (SELECT *, sum(n_week) OVER (PARTITION BY area, category ORDER BY week_end RANGE BETWEEN INTERVAL 21 DAY PRECEDING AND CURRENT ROW) AS recent,
+        sum(n_week) OVER (PARTITION BY area, category ORDER BY week_end RANGE BETWEEN INTERVAL 385 DAY PRECEDING AND INTERVAL 364 DAY PRECEDING) AS ago
+      FROM g),
+y AS (SELECT *, CASE WHEN week_end - 391 >= (SELECT min(rpt_dt) FROM t) THEN ago END AS n_year_ago FROM r)
+SELECT week_end, area, category, n_week, CAST(recent AS BIGINT) AS n_4_weeks, CAST(n_year_ago AS BIGINT) AS n_year_ago,
+  CASE WHEN n_year_ago > 0 THEN (recent - n_year_ago) / n_year_ago * 100 END AS change_pct FROM y"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators import dependencies
 from blotter.operators import profiling as P
 from blotter.operators import spellings
 from blotter.plans.audit import DISTINCT_LINES_SQL as _U
 from blotter.plans.audit import NON_HEADER_LINES_SQL as _L
-from blotter.sources.tables import COMPLAINT_COLUMNS, complaint_lines, unique_complaint_lines
+from blotter.sources.tables import COMPLAINT_COLUMNS, complaint_lines, stored, unique_complaint_lines
 
 # Columns whose domains the study reviews.
 DOMAIN_COLUMNS = ["ofns_desc", "law_cat_cd", "crm_atpt_cptd_cd", "juris_desc", "boro_nm",
@@ -19,6 +20,8 @@ NUMERIC_CODE_COLUMNS = ["cmplnt_num", "ky_cd", "pd_cd", "addr_pct_cd", "x_coord_
 # Columns whose values are texts, chosen from a list or written by hand.
 TEXT_COLUMNS = ["ofns_desc", "pd_desc", "crm_atpt_cptd_cd", "law_cat_cd", "juris_desc", "boro_nm", "loc_of_occur_desc",
                 "prem_typ_desc", "parks_nm", "hadevelopt"]
+# Columns among which rules are searched.
+CODED_COLUMNS = ["ky_cd", "pd_cd", "addr_pct_cd", *TEXT_COLUMNS]
 
 
 def key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +117,15 @@ def spelling_clusters(spark: SparkSession, tables_dir: str, columns: list[str] |
     return spellings.spelling_clusters(complaint_lines(spark, tables_dir), columns or TEXT_COLUMNS)
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str, share: float = 0.01, columns: list[str] | None = None) -> DataFrame:
+    """Columns, alone or in pairs, that determine another one; their conflicting values are written."""
+    columns = columns or CODED_COLUMNS
+    lines = stored(unique_complaint_lines(spark, tables_dir, columns), "coded_lines")
+    rules, conflicts = dependencies.column_dependencies(lines, columns, share)
+    stored(conflicts, "dependency_conflicts")
+    return rules
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 def _cells(source: str, columns: list[str]) -> str:
@@ -227,3 +239,15 @@ g AS (SELECT col_name, key, CAST(count(*) AS INT) AS n_spellings FROM v WHERE ke
 SELECT col_name, value, CAST(n AS BIGINT) AS n, n_spellings,
   first_value(value) OVER (PARTITION BY col_name, key ORDER BY n DESC, value) AS preferred
 FROM v JOIN g USING (col_name, key)"""
+
+COLUMN_DEPENDENCIES_SQL = f"""
+WITH l AS (SELECT row_number() OVER () AS id, * FROM {_U}),
+v AS MATERIALIZED ({' UNION ALL '.join(f"SELECT id, '{c}' AS c, {c} AS x FROM l WHERE {c} NOT IN ('', ' ')" for c in CODED_COLUMNS)}),
+d AS (SELECT id, c AS determinant, c AS c1, c AS c2, [x] AS x FROM v
+      UNION ALL SELECT a.id, a.c || ',' || b.c, a.c, b.c, [a.x, b.x] FROM v a JOIN v b ON a.id = b.id AND a.c < b.c),
+n AS (SELECT determinant, c1, c2, t.c AS target, d.x, t.x AS tx, count(*) AS n FROM d JOIN v t ON t.id = d.id AND t.c NOT IN (c1, c2) GROUP BY ALL),
+g AS (SELECT determinant, c1, c2, target, x, sum(n) AS n, max(n) AS kept FROM n GROUP BY ALL HAVING sum(n) > 1),
+r AS (SELECT determinant, c1, c2, target, sum(n) AS n_lines, count(*) AS n_values, sum(n - kept) AS n_exceptions
+      FROM g GROUP BY ALL HAVING sum(n - kept) <= 0.01 * sum(n))
+SELECT determinant, target, CAST(n_lines AS BIGINT) AS n_lines, n_values, CAST(n_exceptions AS BIGINT) AS n_exceptions FROM r
+WHERE c1 = c2 OR NOT EXISTS (SELECT 1 FROM r s WHERE s.c1 = s.c2 AND s.target = r.target AND s.c1 IN (r.c1, r.c2))"""
