@@ -165,6 +165,26 @@ def weighted_jaccard(left: np.ndarray, right: np.ndarray) -> float:
     return float(shared / (len(both) - shared))
 
 
+def own_runs(runs: DataFrame) -> DataFrame:
+    """How many runs of each text (``doc_id``) occur in no other text, repeated ones counting each time."""
+    def spread(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            for low in range(0, len(batch), 200):
+                part = batch.slice(low, 200)
+                found = [np.unique(np.frombuffer(x.as_buffer(), "<u4"), return_counts=True) for x in part.column(1)]
+                owner = part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(v) for v, _ in found])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([v for v, _ in found]).astype("i8")), owner,
+                     pa.array(np.concatenate([n for _, n in found]).astype("i8"))], ["run", "doc_id", "n"])
+
+    # A run with a single text names that text, so nothing has to be joined back.
+    alone = (runs.mapInArrow(spread, "run long, doc_id long, n long").groupBy("run")
+             .agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("doc_id"), F.min("n").alias("n")).where("texts = 1"))
+    return alone.groupBy("doc_id").agg(F.sum("n").alias("own"))
+
+
 def band_links(banded: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
     """Links that connect all similar classes sharing a band, found through hubs.
 
@@ -176,35 +196,52 @@ def band_links(banded: DataFrame, runs: DataFrame, threshold: float) -> DataFram
     in every round, from outside their largest group. So each pair that could
     still join two groups is compared in the end, but a large group is never
     compared with itself.
+
+    Texts that share one long passage and little else would make many pairs
+    just below the threshold. So before further hubs, the runs that none of the
+    other remaining texts has are counted (:func:`own_runs`): two texts share at
+    most the rest of either, which rules out nearly all such pairs, and texts
+    with too many runs of their own altogether.
     """
     popular = banded.groupBy("doc_id").agg(F.sum("size").alias("met"))
     best = banded.join(popular, "doc_id").groupBy("key").agg(
         F.max(F.struct("met", (-F.col("doc_id")).alias("low"))).alias("best"))
     rest = banded.join(best.select("key", (-F.col("best.low")).alias("first")), "key").select(
         *banded.columns, (F.col("doc_id") == F.col("first")).alias("is_hub")).withColumn("component", F.col("doc_id"))
+    rest = rest.withColumn("common", F.col("weight"))
     links, hubs = None, 1
     while True:
         rest = staged(rest, "bands")
+        if hubs > 1:
+            remaining = runs.join(rest.select("doc_id").distinct(), "doc_id", "left_semi")
+            rest = staged(rest.drop("common").join(own_runs(remaining), "doc_id", "left")
+                          .withColumn("common", F.col("weight") - F.coalesce("own", F.lit(0))).drop("own")
+                          .where(F.col("common") >= threshold * F.col("weight") - 1e-6), "bands")
         if rest.isEmpty():
             return links if links is not None else rest.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
         hub = rest.where("is_hub").select("key", F.col("doc_id").alias("hub"), F.col("component").alias("hub_component"),
-                                          F.col("weight").alias("hub_weight"), F.col("parity").alias("hub_parity"))
+                                          F.col("weight").alias("hub_weight"), F.col("parity").alias("hub_parity"),
+                                          F.col("common").alias("hub_common"))
         # At least so many runs occur in one of the two texts only; similar ones have fewer.
         apart = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("hub_parity")[k])) for k in range(PARITY_BITS // 64))
         met = rest.join(hub, "key").where(
             (F.col("component") != F.col("hub_component"))
             & (F.least("weight", "hub_weight") >= F.greatest("weight", "hub_weight") * threshold)
+            & (F.least("common", "hub_common") * (1 + threshold) >= (F.col("weight") + F.col("hub_weight")) * threshold - 1e-6)
             & (apart * (1 + threshold) <= (F.col("weight") + F.col("hub_weight")) * (1 - threshold) + 1e-6))
         pairs = staged(met.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(),
                        "candidate_pairs")
         found = staged(similar_pairs(runs, pairs, threshold), "similar_pairs")
         links = found if links is None else links.unionByName(found)
-        groups = components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "now")
-        left = (rest.where("not is_hub").join(groups, "doc_id", "left")
-                .withColumn("component", F.coalesce("now", "doc_id")).drop("now", "is_hub"))
+        # New links join the groups that were there before.
+        known = rest.select("doc_id", "component").distinct()
+        joined = found.join(known.toDF("a", "from"), "a").join(known.toDF("b", "to"), "b")
+        groups = components(joined.select(F.col("from").alias("a"), F.col("to").alias("b"))).toDF("component", "now")
+        left = (rest.where("not is_hub").join(groups, "component", "left")
+                .withColumn("component", F.coalesce("now", "component")).drop("now", "is_hub"))
         groups = left.groupBy("key", "component").count().groupBy("key").agg(
             F.count(F.lit(1)).alias("groups"), F.max(F.struct("count", "component"))["component"].alias("largest"))
-        hubs *= 8
+        hubs *= 32
         # The same texts become hubs in all their bands, so few pairs are compared twice.
         turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
         rest = left.join(groups.where("groups > 1").drop("groups"), "key").withColumn(
