@@ -5,14 +5,16 @@ levels of centres whose radii halve from level to level; two nodes whose
 centres are further apart than their covering radii and the bound allow hold no
 linked pair, and all pairs below them are skipped. The result is exact.
 
-The top level is spread over the cluster: the vectors of each label go to the
-nearest of a few pivots, and two such cells meet only where their covering
-radii allow a link. Large cells are cut into blocks, so no task holds more than
+The top level is spread over the cluster: equal vectors of a label become one,
+each goes to the nearest of some pivots, and it meets only the cells that may
+hold a link of it. Large cells are cut into blocks, so no task holds more than
 two blocks.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +26,12 @@ from blotter.llm.staging import staged
 BLOCK = 2500
 
 # Pivots per label at most.
-PIVOTS = 64
+PIVOTS = 256
 
 RADII = (1.0, 0.5, 0.25, 0.125)
 
 # Room for rounding when nodes are pruned.
-SLACK = 1e-9
+SLACK = 1e-7
 
 
 def distances(cosines: np.ndarray) -> np.ndarray:
@@ -75,7 +77,15 @@ class CoverTree:
 def linked_pairs(left: CoverTree, right: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a left and a right point with a cosine of at least ``threshold``."""
     reach = float(distances(np.array(threshold))) + SLACK
-    a, b = np.divmod(np.arange(len(left.centres[0]) * len(right.centres[0])), max(1, len(right.centres[0])))
+    # All pairs of the top level at once, as products of whole blocks.
+    top, near = right.points[right.centres[0]].T, []
+    for low in range(0, len(left.centres[0]), 512):
+        rows = slice(low, low + 512)
+        close = distances(left.points[left.centres[0][rows]] @ top) <= (
+            left.radii[0][rows, None] + right.radii[0] + reach)
+        i, j = np.nonzero(close)
+        near.append((i + low, j))
+    a, b = map(np.concatenate, zip(*near)) if near else (np.zeros(0, "i8"),) * 2
     for level in range(len(left.centres)):
         kept = []
         for low in range(0, len(a), 50_000):
@@ -123,7 +133,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "v
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("string").alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
-    usable = rows.where("vec_id is not null and label is not null and size(vector) > 0")
+    # Zero vectors must not become pivots.
+    usable = rows.where("vec_id is not null and label is not null and exists(vector, x -> x != 0)")
     # One row per label, and a few vectors of each large one.
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     wanted = {label: min(PIVOTS, -(-n // BLOCK)) for label, n in sizes.items() if n > BLOCK}
@@ -134,7 +145,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "v
         sample: dict[str, list] = {}
         for r in usable.where(drawn).orderBy(F.xxhash64("vec_id")).collect():
             sample.setdefault(r["label"], []).append(r["vector"])
-        pivots = {label: unit_vectors(v)[0][:wanted[label]] for label, v in sample.items()}
+        drawn_vectors = ((label, np.unique(unit_vectors(v)[0], axis=0)) for label, v in sample.items())
+        pivots = {label: points[:wanted[label]] for label, points in drawn_vectors if len(points)}
 
     def to_cells(batches):
         import pyarrow as pa
@@ -149,9 +161,19 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "v
                 cells[of], reach[of] = cosines.argmax(axis=1), distances(cosines.max(axis=1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(which)), pa.array(labels, pa.string()), pa.array(cells), pa.array(reach),
-                 pa.array([p.tobytes() for p in points], pa.binary())], ["vec_id", "label", "cell", "reach", "point"])
-
-    placed = staged(usable.mapInArrow(to_cells, "vec_id long, label string, cell int, reach double, point binary"), "cells")
+                 pa.array([p.tobytes() for p in points], pa.binary()),
+                 pa.array([hashlib.blake2b(p.tobytes(), digest_size=16, key=x.encode()[:64]).digest()
+                           for p, x in zip(points, labels)], pa.binary())],
+                ["vec_id", "label", "cell", "reach", "point", "same"])
+
+    every = staged(usable.mapInArrow(
+        to_cells, "vec_id long, label string, cell int, reach double, point binary, same binary"), "cells")
+    # Equal vectors are all linked; the one with the smallest id stands for them.
+    copies = every.groupBy("label", "same").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    members = staged(every.select("vec_id", "label", "same").join(copies, ["label", "same"]).select("vec_id", "first", "copies"),
+                     "equal_vectors")
+    placed = staged(every.drop("same").join(members.where("vec_id = first").select("vec_id", "copies").distinct(), "vec_id"),
+                    "distinct_vectors")
     # At most PIVOTS rows per label.
     cells: dict[str, list] = {}
     blocks = 0
@@ -173,13 +195,14 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "v
                 far = (distances(pivots[label] @ np.frombuffer(batch.column(4)[k].as_py()))
                        if len(cells[label]) > 1 else None)
                 for other, start, count, reach in cells[label]:
-                    if other == cell or far[other] <= reach + room:
+                    # Any link there is nearer to that pivot than to this one.
+                    if other == cell or far[other] <= min(reach + room, far[cell] + 2 * room):
                         out += [(min(mine, b), max(mine, b), mine <= b, k) for b in range(start, start + count)]
             low, high, is_low, row = zip(*out) if out else ((),) * 4
             row = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(is_low, pa.bool_()),
-                 batch.column(0).take(row), batch.column(4).take(row)], ["low", "high", "is_low", "vec_id", "point"])
+                 *(batch.column(c).take(row) for c in (0, 4, 5))], ["low", "high", "is_low", "vec_id", "point", "copies"])
 
     def meet(table):
         import pyarrow as pa
@@ -196,7 +219,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "v
         else:
             a, b = linked_pairs(CoverTree(points[side]), CoverTree(points[~side]), threshold)
             a, b = np.flatnonzero(side)[a], np.flatnonzero(~side)[b]
-        links = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+        copies = table.column("copies").to_numpy()
+        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         # Each vector's smallest id within reach here stands for all its links.
         lowest, before = ids.copy(), None
         while before is None or (before != lowest).any():
@@ -206,11 +230,14 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "v
         used = np.flatnonzero(links)
         return pa.table({"vec_id": ids[used], "n_links": links[used].astype("i8"), "lowest": lowest[used]})
 
-    found = staged(placed.mapInArrow(to_meetings, "low long, high long, is_low boolean, vec_id long, point binary")
+    found = staged(placed.mapInArrow(to_meetings, "low long, high long, is_low boolean, vec_id long, point binary, copies long")
                    .groupBy("low", "high").applyInArrow(meet, "vec_id long, n_links long, lowest long"), "vector_links")
-    groups = components(found.select(F.col("vec_id").alias("a"), F.col("lowest").alias("b"))).toDF("vec_id", "component_id")
-    links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    return (rows.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left")
+    groups = components(found.select(F.col("vec_id").alias("a"), F.col("lowest").alias("b"))).toDF("first", "component_id")
+    links = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n_links").alias("n_links"))
+    linked = (members.join(links, "first", "left").join(groups, "first", "left").groupBy("vec_id").agg(
+        F.sum(F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.min(F.coalesce("component_id", "first")).alias("component_id")))
+    return (rows.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))

@@ -43,3 +43,14 @@ def test_many_blocks(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id) for r in cover_tree.linked_vectors(vectors, 0.95).collect()}
     assert got == all_links(vectors.collect(), 0.95)
     assert cover_tree.linked_vectors(vectors.limit(0)).count() == 0
+
+
+def test_mostly_zero_and_equal_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    points = [p.tolist() for p in rng.normal(size=(30, 8))]
+    rows = [(k, [0.0] * 8, 1) for k in range(300)] + [(1000 + k, p, 1) for k, p in enumerate(points)]
+    rows += [(2000 + k, points[0], 1 + k % 2) for k in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    monkeypatch.setattr(cover_tree, "BLOCK", 40)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in cover_tree.linked_vectors(vectors).collect()}
+    assert got == all_links(vectors.collect(), 0.98) and got[2000] == (200, 1000) and got[5] == (0, 5)
