@@ -152,26 +152,25 @@ def train(docs: DataFrame, learn: Column | None = None, sample: int = 6000, id_c
     # The order by hash makes the sample the same in every run; the limit is its hard bound.
     chosen = known.where(drawn).orderBy(F.xxhash64("id"), "id").limit(2 * sample)
 
-    def vectors(batches):
+    def fit(batches):
+        """Runs in one task, which holds the sample as vectors, so the driver only gets the weights."""
         import pyarrow as pa
 
+        rows, labels = [], []
         for batch in batches:
-            for low in range(0, len(batch), 200):
-                part = batch.slice(low, 200)
-                rows = [weighted(ngram_counts(t), idf) for t in part.column(0).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([u.astype("<u2").tobytes() for u, _ in rows], pa.binary()),
-                     pa.array([v.astype("<f4").tobytes() for _, v in rows], pa.binary()), part.column(1)],
-                    ["used", "values", "lang"])
-
-    sampled = chosen.select("text", "lang").mapInArrow(vectors, "used binary, values binary, lang string").collect()
-    rows = [(np.frombuffer(r["used"], "<u2").astype("i8"), np.frombuffer(r["values"], "<f4").astype("f8"))
-            for r in sampled]
-    labels = np.array([languages.index(r["lang"]) for r in sampled])
-    test = np.arange(len(rows)) % 5 == 4
-    weights = train_ftrl([r for r, t in zip(rows, test) if not t], labels[~test], len(languages))
-    scores = [v @ weights[u] for (u, v), t in zip(rows, test) if t]
-    return LanguageModel(languages, idf, weights, fit_temperature(np.array(scores), labels[test]))
+            for text, lang in zip(batch.column(0), batch.column(1)):
+                used, values = weighted(ngram_counts(text.as_py()), idf)
+                rows.append((used.astype("u2"), values.astype("f4")))
+                labels.append(languages.index(lang.as_py()))
+        labels, test = np.array(labels, "i8"), np.arange(len(rows)) % 5 == 4
+        weights = train_ftrl([r for r, t in zip(rows, test) if not t], labels[~test], len(languages))
+        scores = [v @ weights[u] for (u, v), t in zip(rows, test) if t]
+        yield pa.RecordBatch.from_pydict({
+            "weights": [weights.tobytes()], "temperature": [fit_temperature(np.array(scores), labels[test])]})
+
+    found = chosen.select("text", "lang").coalesce(1).mapInArrow(fit, "weights binary, temperature double").first()
+    weights = np.frombuffer(found["weights"]).reshape(SIZE, len(languages))
+    return LanguageModel(languages, idf, weights, found["temperature"])
 
 
 def prediction(text: Column | str, model: LanguageModel) -> Column:
