@@ -55,6 +55,15 @@ def unpacked(data: bytes, dtype: str = "<u8") -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(width, -1).T).view(dtype).reshape(-1)
 
 
+def packed_steps(values: np.ndarray) -> bytes:
+    """Ascending values as their differences, whose highest bytes are mostly zero."""
+    return packed(np.diff(values, prepend=np.zeros(1, values.dtype)))
+
+
+def unpacked_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype="u8")
+
+
 def range_starts(values: np.ndarray, ranges: int) -> np.ndarray:
     """Where each hash range begins in sorted ``values``, and the end of the last one."""
     limits = [k * (1 << 64) // ranges for k in range(1, ranges)]
@@ -78,14 +87,14 @@ def ask(parts: DataFrame, ranges: int, values_of: Callable, answer: Callable) ->
         blocks = [(values[starts[r]:starts[r + 1]], counts[starts[r]:starts[r + 1]]) for r in full]
         part = table.column("part")[0].as_py()
         return pa.table({"part": pa.array([part] * len(full), pa.int32()), "range": pa.array(full, pa.int32()),
-                         "values": pa.array([packed(v) for v, _ in blocks], pa.binary()),
+                         "values": pa.array([packed_steps(v) for v, _ in blocks], pa.binary()),
                          "counts": pa.array([packed(c.astype("<u4")) for _, c in blocks], pa.binary())})
 
     def reply(table):
         import pyarrow as pa
 
         table = table.sort_by("part")
-        blocks = [unpacked(v) for v in table.column("values").to_pylist()]
+        blocks = [unpacked_steps(v) for v in table.column("values").to_pylist()]
         counts = [unpacked(c, "<u4") for c in table.column("counts").to_pylist()]
         answers = answer(np.concatenate(blocks), np.concatenate(counts))
         cuts = np.cumsum([len(b) for b in blocks])[:-1]
