@@ -93,31 +93,31 @@ class Templates:
         self.kinds[starts] = PLAIN
         self.codes = np.where(self.kinds == PLAIN, packed & ~np.uint64(31), _PLACEHOLDERS[self.kinds])
 
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every run of ``WIDTH`` template words in each of its readings.
+    def runs(self, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every run of ``width`` template words in each of its readings.
 
         Returns the hashes, the index of the first word, and the reading: bit k
         is set if the name that may begin at template word k is taken as one.
         """
         last, n = np.repeat(np.cumsum(self.counts), self.counts), len(self.codes)
-        first = at = np.flatnonzero(np.arange(n) + WIDTH <= last)
+        first = at = np.flatnonzero(np.arange(n) + width <= last)
         hashes, reading = np.zeros(len(first), "u8"), np.zeros(len(first), "i1")
-        for k in range(WIDTH):
+        for k in range(width):
             both = np.flatnonzero(self.maybe[at])
             hashes = hashes * _BASE
             hashes = np.append(hashes + self.codes[at], hashes[both] + _PLACEHOLDERS[NAME])
             reading = np.append(reading, reading[both] | 1 << k)
             first, at = np.append(first, first[both]), np.append(at + 1, self.stops[at[both]])
-            if k < WIDTH - 1:
+            if k < width - 1:
                 inside = at < last[first]
                 if not inside.all():
                     hashes, reading, first, at = hashes[inside], reading[inside], first[inside], at[inside]
-        return mixed(hashes), first, reading
+        return mixed(hashes, width - WIDTH), first, reading
 
-    def slots(self, first: int, reading: int, place: int) -> list[dict]:
+    def slots(self, first: int, reading: int, place: int, width: int) -> list[dict]:
         """The values in a run that starts ``place`` words into its text."""
         found, at = [], first
-        for k in range(WIDTH):
+        for k in range(width):
             stop = int(self.stops[at]) if reading >> k & 1 else at + 1
             if reading >> k & 1 or self.kinds[at]:
                 value = " ".join(w.strip(_EDGES).lower() for w in self.words[at:stop])
@@ -126,12 +126,13 @@ class Templates:
         return found
 
 
-def template_runs(table: DataFrame, only: Broadcast | None = None) -> DataFrame:
+def template_runs(table: DataFrame, only: Broadcast | None = None, widths: tuple[int, ...] = tuple(range(1, WIDTH + 1))) -> DataFrame:
     """Runs of template words of every text, with the places and values of their slots.
 
     ``table`` has ``id`` and ``text``. With ``only`` (the benchmark's :func:`run_filter`) all
-    other runs are left out where they arise. Texts shorter than ``WIDTH`` words
-    have no run.
+    other runs are left out where they arise. Runs have ``WIDTH`` words. A
+    benchmark item of fewer words is one run, so texts are also cut into runs of
+    the other ``widths``, those of such items.
     """
     def runs(batches):
         import pyarrow as pa
@@ -140,22 +141,28 @@ def template_runs(table: DataFrame, only: Broadcast | None = None) -> DataFrame:
         for batch in batches:
             for low in range(0, len(batch), 500):
                 texts = Templates(batch.column(1)[low:low + 500].to_pylist(), inner=only is None)
-                hashes, first, reading = texts.runs()
                 total = np.cumsum(texts.counts)
-                if only is not None:
-                    bits = hashes % np.uint64(FILTER_BITS)
-                    there = only.value[(bits >> np.uint64(6)).astype("i8")] >> (bits & np.uint64(63)) & np.uint64(1) > 0
+                for width in widths:
+                    hashes, first, reading = texts.runs(width)
+                    if only is not None:
+                        bits = hashes % np.uint64(FILTER_BITS)
+                        there = only.value[(bits >> np.uint64(6)).astype("i8")] >> (bits & np.uint64(63)) & np.uint64(1) > 0
+                    else:
+                        there = np.minimum(texts.counts, WIDTH)[np.searchsorted(total, first, "right")] == width
                     hashes, first, reading = hashes[there], first[there], reading[there]
-                owner = np.searchsorted(total, first, "right")
-                place = first - (total - texts.counts)[owner]
-                level = texts.level[first] - texts.level[first - place]
-                slots = list(map(texts.slots, first.tolist(), reading.tolist(), place.tolist()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:low + 500].take(pa.array(owner)), pa.array(hashes.view("i8")), pa.array(place), pa.array(level),
-                     pa.array(np.maximum(texts.counts - WIDTH + 1, 0)[owner]), pa.array(slots, slot_type)],
-                    ["id", "run", "place", "level", "runs", "slots"])
+                    owner = np.searchsorted(total, first, "right")
+                    place = first - (total - texts.counts)[owner]
+                    level = texts.level[first] - texts.level[first - place]
+                    slots = [texts.slots(*run, width) for run in zip(first.tolist(), reading.tolist(), place.tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0)[low:low + 500].take(pa.array(owner)), pa.array(hashes.view("i8")), pa.array(place),
+                         pa.array(level), pa.array(np.maximum(texts.counts - WIDTH + 1, 1)[owner]), pa.array(slots, slot_type),
+                         pa.array(np.full(len(owner), width))],
+                        ["id", "run", "place", "level", "runs", "slots", "width"])
+        # The process goes on to other tasks, which need the memory.
+        _words.clear()
 
-    return table.mapInArrow(runs, "id long, run long, place long, level long, runs long, slots array<struct<spot:long,value:string>>")
+    return table.mapInArrow(runs, "id long, run long, place long, level long, runs long, slots array<struct<spot:long,value:string>>, width long")
 
 
 def run_filter(runs: DataFrame) -> np.ndarray:
@@ -175,7 +182,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, id_c
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``found``
     (share of the item's runs) and ``verbatim`` (every slot holds the item's own
-    value). Items under five words can't be found. NULL and empty texts hold
+    value). Items under five words are found word for word only. NULL and empty texts hold
     nothing; rows with a NULL document or item id are ignored; rows with equal
     ids count as one text; an empty table on either side gives no rows.
     """
@@ -185,11 +192,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, id_c
 
     items = template_runs(texts(benchmark, item_col, item_text_col))
     there = docs.sparkSession.sparkContext.broadcast(run_filter(items))
-    found = template_runs(texts(docs, id_col, text_col), there)
+    # At most one row per width.
+    widths = tuple(r["width"] for r in items.select("width").distinct().collect())
+    found = template_runs(texts(docs, id_col, text_col), there, widths)
     pairs = found.select(F.col("id").alias("doc_id"), "run", F.col("level").alias("at"), F.col("slots").alias("mine")).join(
-        items.select(F.col("id").alias("item_id"), "run", "place", "level", "runs", F.col("slots").alias("theirs")), "run")
+        items.select(F.col("id").alias("item_id"), "run", "place", "level", "runs", F.col("slots").alias("theirs"), "width"), "run")
     fills = F.zip_with("theirs", "mine", lambda t, m: F.struct(
         t["spot"].alias("spot"), t["value"].alias("theirs"), m["value"].alias("mine")))
+    pairs = pairs.where((F.col("width") == WIDTH) | F.forall(fills, lambda f: f["theirs"] == f["mine"]))
     # One occurrence of an item keeps the distance between its places and the text's, names not counted.
     occurrences = pairs.groupBy("doc_id", "item_id", "runs", (F.col("at") - F.col("level")).alias("shift")).agg(
         F.collect_set(F.struct("place", fills.alias("fills"))).alias("found"))

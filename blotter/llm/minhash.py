@@ -105,13 +105,13 @@ def signed_documents(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         import pyarrow as pa
 
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                texts = batch.column(1)[low:low + 500].to_pylist()
+            for low in range(0, len(batch), 200):
+                texts = batch.column(1)[low:low + 200].to_pylist()
                 runs, owner, digests = shingles(texts)
                 keys = band_keys(signatures(runs, owner, len(texts), bands * rows), bands)
                 weight = np.bincount(owner, minlength=len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:low + 500], pa.array(digests, pa.binary()),
+                    [batch.column(0)[low:low + 200], pa.array(digests, pa.binary()),
                      pa.array([k if w else [] for k, w in zip(keys, weight)], pa.list_(pa.int64())), pa.array(weight),
                      pa.array(list(parities(runs, owner, len(texts))), pa.list_(pa.int64()))],
                     ["doc_id", "words", "keys", "weight", "parity"])
@@ -125,12 +125,12 @@ def word_runs(docs: DataFrame) -> DataFrame:
         import pyarrow as pa
 
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                texts = batch.column(1)[low:low + 500].to_pylist()
+            for low in range(0, len(batch), 200):
+                texts = batch.column(1)[low:low + 200].to_pylist()
                 runs, owner, _ = shingles(texts)
                 parts = np.split(runs, np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:low + 500],
+                    [batch.column(0)[low:low + 200],
                      pa.array([(p >> np.uint64(32)).astype("<u4").tobytes() for p in parts],
                               pa.binary())], ["doc_id", "runs"])
 

@@ -27,7 +27,7 @@ from blotter.llm.staging import id_and_text, staged
 
 LETTERS = "[A-Za-zÀ-ÿ]+"
 # Distinct words that a task counts before it passes them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 
 
 def word_counts(docs: DataFrame, pattern: str = LETTERS, shortest: int = 7, least: int = 2, id_col: str = "doc_id",

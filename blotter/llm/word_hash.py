@@ -38,8 +38,11 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, "u8"), counts
     sizes = ends - starts
     first = np.cumsum(sizes) - sizes
-    places = (np.arange(int(sizes.sum())) - np.repeat(first, sizes)) % _CYCLE
-    return mixed(np.add.reduceat(_BYTES[data[~space]] * _PLACES[places], first) + sizes.astype("u8")), counts
+    places = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+    factors = _PLACES[places % _CYCLE]
+    if sizes.max() > _CYCLE:  # very long words get new factors after each cycle
+        factors *= np.where(places < _CYCLE, np.uint64(1), mixed((places // _CYCLE).astype("u8"), 2) | np.uint64(1))
+    return mixed(np.add.reduceat(_BYTES[data[~space]] * factors, first) + sizes.astype("u8")), counts
 
 
 def window_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

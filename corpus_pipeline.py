@@ -21,8 +21,13 @@ CLEAR_LANGUAGE = 0.5
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text, without letters or without a clear language."""
+    """Drop documents without text, without letters or without a clear language.
+
+    Where no document names its language, nothing can be learned, and all stay.
+    """
     model = language_id.train(docs, learn=remainder(5) != 0)
+    if not model.languages:
+        return docs
     return docs.where(language_id.prediction("text", model)["score"] >= CLEAR_LANGUAGE)
 
 

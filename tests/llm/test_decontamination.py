@@ -65,3 +65,12 @@ def test_whole_table(spark, small_dir):
     for d, i in rows - whole:
         words = set(next(x.text for x in items if x.item_id == i).lower().split())
         assert len(words & set(docs[d].lower().split())) > 0.7 * len(words)
+
+
+def test_items_of_few_words_are_found_word_for_word(spark):
+    # Made-up items and texts.
+    items = spark.createDataFrame([(1, "Name the largest planet."), (2, "Is Anna 12?"), (3, "")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Well: name the largest planet. Done."), (2, "Is Maria 15? She is."), (3, "Ask: is Anna 12?"), (4, "planet")],
+                                 "doc_id long, text string")
+    rows = decontamination.contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.found) for r in rows} == {(1, 1, 1.0), (3, 2, 1.0)}

@@ -32,3 +32,16 @@ def test_every_stage_takes_effect(spark, small_dir):
     assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} == set(seen["secrets"])
     assert secrets.find_spans(spark.createDataFrame(list(seen["secrets"].items()), "doc_id long, text string")).where(
         "size(spans) > 0").count() == 0
+
+
+def test_documents_of_unknown_language_stay(spark):
+    docs = spark.createDataFrame([(k, f"Text number {k}.", None) for k in range(5)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_clear_languages(spark, docs, "").count() == 5
+
+
+def test_empty_and_repeated_rows(spark, small_dir):
+    docs = spark.createDataFrame([(1, "One two three four five six.", "en"), (1, "One two three four five six.", "en"), (2, None, None)],
+                                 "doc_id long, text string, lang string")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), small_dir).count() == 0, name
+        stage(spark, docs, small_dir).collect()

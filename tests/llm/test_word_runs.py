@@ -77,3 +77,11 @@ def test_pair_probabilities(spark):
     uniform = interpolated_lm.score_texts(docs, F.lit(False)).collect()
     assert all(r.score == r.base_score == 0 for r in uniform)
     assert interpolated_lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_long_words_with_swapped_halves_differ():
+    from blotter.llm.word_hash import word_hashes
+
+    a, b = b"x" * 65536 + b"y" * 65536, b"y" * 65536 + b"x" * 65536
+    hashes, _ = word_hashes([a + b" " + b, a])
+    assert hashes[0] != hashes[1] and hashes[0] == hashes[2]
