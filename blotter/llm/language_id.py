@@ -9,6 +9,7 @@ calibrated with one temperature fitted on texts it did not see.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -156,12 +157,17 @@ def train(docs: DataFrame, learn: Column | None = None, sample: int = 6000, id_c
         """Runs in one task, which holds the sample as vectors, so the driver only gets the weights."""
         import pyarrow as pa
 
-        rows, labels = [], []
+        # All vectors lie in two buffers, whose memory is given back as a whole.
+        features, weights, ends, labels = bytearray(), bytearray(), [0], []
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1)):
                 used, values = weighted(ngram_counts(text.as_py()), idf)
-                rows.append((used.astype("u2"), values.astype("f4")))
+                features += used.astype("u2").tobytes()
+                weights += values.astype("f4").tobytes()
+                ends.append(ends[-1] + len(used))
                 labels.append(languages.index(lang.as_py()))
+        used, values = np.frombuffer(features, "u2"), np.frombuffer(weights, "f4")
+        rows = [(used[a:b], values[a:b]) for a, b in pairwise(ends)]
         labels, test = np.array(labels, "i8"), np.arange(len(rows)) % 5 == 4
         weights = train_ftrl([r for r, t in zip(rows, test) if not t], labels[~test], len(languages))
         scores = [v @ weights[u] for (u, v), t in zip(rows, test) if t]
