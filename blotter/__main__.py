@@ -13,9 +13,9 @@ from __future__ import annotations
 import inspect
 import sys
 
-from blotter.plans import audit, census, descriptive, events, exports, game_effects, profile, streams
+from blotter.plans import audit, census, descriptive, events, exports, game_effects, places, profile, streams
 
-MODULES = [audit, census, descriptive, events, exports, game_effects, profile, streams]
+MODULES = [audit, census, descriptive, events, exports, game_effects, places, profile, streams]
 
 
 def jobs() -> dict:
