@@ -6,6 +6,9 @@ item's own values always counts; a changed value counts only if the text
 repeats it wherever the item repeats the original. A capitalised word at the
 start of a sentence may be a name or not, and neighbouring names may be one name
 of several words, so runs are joined in each of these readings.
+
+Runs made only of placeholders would meet every table of numbers. They are left
+out, and an item with no other runs is looked up word for word.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from blotter.llm.word_hash import mixed
 
 WIDTH = 5
 
+# Kinds of runs: template words, or that many words as they are.
+TEMPLATE, EXACT = 0, tuple(range(1, WIDTH + 1))
+
 # Words that count as a unit of measure or of money.
 UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles g kg mg gram grams kilogram kilograms ounce
 ounces pound pounds lb lbs ton tons ml l liter liters litre litres gallon gallons cup cups second seconds minute minutes
@@ -91,28 +97,43 @@ class Templates:
         self.maybe = starts | goes_on & begins
         self.level = np.cumsum(~capital) - ~capital
         self.kinds[starts] = PLAIN
-        self.codes = np.where(self.kinds == PLAIN, packed & ~np.uint64(31), _PLACEHOLDERS[self.kinds])
+        self.own = packed & ~np.uint64(31)
+        self.codes = np.where(self.kinds == PLAIN, self.own, _PLACEHOLDERS[self.kinds])
+
+    def starts(self, width: int) -> np.ndarray:
+        """Where ``width`` words follow in the same text."""
+        last = np.repeat(np.cumsum(self.counts), self.counts)
+        return np.flatnonzero(np.arange(len(last)) + width <= last)
+
+    def exact_runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of every run of ``width`` words as they are, and the index of its first word."""
+        first = self.starts(width)
+        hashes = np.zeros(len(first), "u8")
+        for k in range(width):
+            hashes = hashes * _BASE + self.own[first + k]
+        return mixed(hashes, width), first
 
-    def runs(self, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every run of ``width`` template words in each of its readings.
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every run of ``WIDTH`` template words in each of its readings.
 
-        Returns the hashes, the index of the first word, and the reading: bit k
-        is set if the name that may begin at template word k is taken as one.
+        Returns the hashes, the index of the first word, the reading (bit k
+        is set if the name that may begin at template word k is taken as one)
+        and whether the run is made only of placeholders.
         """
-        last, n = np.repeat(np.cumsum(self.counts), self.counts), len(self.codes)
-        first = at = np.flatnonzero(np.arange(n) + width <= last)
-        hashes, reading = np.zeros(len(first), "u8"), np.zeros(len(first), "i1")
-        for k in range(width):
+        last = np.repeat(np.cumsum(self.counts), self.counts)
+        first = at = self.starts(WIDTH)
+        hashes, reading, bare = np.zeros(len(first), "u8"), np.zeros(len(first), "i1"), np.ones(len(first), bool)
+        for k in range(WIDTH):
             both = np.flatnonzero(self.maybe[at])
-            hashes = hashes * _BASE
+            hashes, bare = hashes * _BASE, np.append(bare & (self.kinds[at] != PLAIN), bare[both])
             hashes = np.append(hashes + self.codes[at], hashes[both] + _PLACEHOLDERS[NAME])
             reading = np.append(reading, reading[both] | 1 << k)
             first, at = np.append(first, first[both]), np.append(at + 1, self.stops[at[both]])
-            if k < width - 1:
+            if k < WIDTH - 1:
                 inside = at < last[first]
                 if not inside.all():
-                    hashes, reading, first, at = hashes[inside], reading[inside], first[inside], at[inside]
-        return mixed(hashes, width - WIDTH), first, reading
+                    hashes, reading, bare, first, at = (x[inside] for x in (hashes, reading, bare, first, at))
+        return mixed(hashes, TEMPLATE), first, reading, bare
 
     def slots(self, first: int, reading: int, place: int, width: int) -> list[dict]:
         """The values in a run that starts ``place`` words into its text."""
@@ -126,13 +147,41 @@ class Templates:
         return found
 
 
-def template_runs(table: DataFrame, only: Broadcast | None = None, widths: tuple[int, ...] = tuple(range(1, WIDTH + 1))) -> DataFrame:
-    """Runs of template words of every text, with the places and values of their slots.
-
-    ``table`` has ``id`` and ``text``. With ``only`` (the benchmark's :func:`run_filter`) all
-    other runs are left out where they arise. Runs have ``WIDTH`` words. A
-    benchmark item of fewer words is one run, so texts are also cut into runs of
-    the other ``widths``, those of such items.
+def text_runs(texts: Templates, kind: int, only: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first words and readings of the runs of one kind that the benchmark's :func:`run_filter` lets through."""
+    if kind == TEMPLATE:
+        hashes, first, reading, bare = texts.runs()
+    else:
+        hashes, first = texts.exact_runs(kind)
+        reading, bare = np.zeros(len(first), "i1"), False
+    bits = hashes % np.uint64(FILTER_BITS)
+    there = ~np.asarray(bare) & (only[(bits >> np.uint64(6)).astype("i8")] >> (bits & np.uint64(63)) & np.uint64(1) > 0)
+    return hashes[there], first[there], reading[there]
+
+
+def item_runs(texts: Templates, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first words and readings of the runs by which items are found, and the number of places that each item has."""
+    hashes, first, reading, bare = texts.runs()
+    telling = np.zeros(len(texts.words), bool)
+    telling[first] = True
+    telling[first[bare]] = False
+    owner = np.repeat(np.arange(len(texts.counts)), texts.counts)
+    places = np.bincount(owner[telling], minlength=len(texts.counts))
+    if kind == TEMPLATE:
+        kept = telling[first]
+        return hashes[kept], first[kept], reading[kept], places
+    hashes, first = texts.exact_runs(kind)
+    kept = ((places == 0) & (np.minimum(texts.counts, WIDTH) == kind))[owner[first]]
+    return hashes[kept], first[kept], np.zeros(kept.sum(), "i1"), np.maximum(texts.counts - WIDTH + 1, 1)
+
+
+def template_runs(table: DataFrame, only: Broadcast | None = None, kinds: tuple[int, ...] = (TEMPLATE, *EXACT)) -> DataFrame:
+    """Runs of words of every text, with the places and values of their slots.
+
+    ``table`` has ``id`` and ``text``. Without ``only`` these are the runs by which
+    benchmark items are found (:func:`item_runs`), ``runs`` being their places. With
+    it (the benchmark's :func:`run_filter`) they are a text's runs of the ``kinds``
+    that occur there, and all others are left out where they arise.
     """
     def runs(batches):
         import pyarrow as pa
@@ -141,28 +190,24 @@ def template_runs(table: DataFrame, only: Broadcast | None = None, widths: tuple
         for batch in batches:
             for low in range(0, len(batch), 500):
                 texts = Templates(batch.column(1)[low:low + 500].to_pylist(), inner=only is None)
-                total = np.cumsum(texts.counts)
-                for width in widths:
-                    hashes, first, reading = texts.runs(width)
-                    if only is not None:
-                        bits = hashes % np.uint64(FILTER_BITS)
-                        there = only.value[(bits >> np.uint64(6)).astype("i8")] >> (bits & np.uint64(63)) & np.uint64(1) > 0
+                total, places = np.cumsum(texts.counts), texts.counts
+                for kind in kinds:
+                    if only is None:
+                        hashes, first, reading, places = item_runs(texts, kind)
                     else:
-                        there = np.minimum(texts.counts, WIDTH)[np.searchsorted(total, first, "right")] == width
-                    hashes, first, reading = hashes[there], first[there], reading[there]
+                        hashes, first, reading = text_runs(texts, kind, only.value)
                     owner = np.searchsorted(total, first, "right")
                     place = first - (total - texts.counts)[owner]
                     level = texts.level[first] - texts.level[first - place]
-                    slots = [texts.slots(*run, width) for run in zip(first.tolist(), reading.tolist(), place.tolist())]
+                    slots = [texts.slots(*run, kind or WIDTH) for run in zip(first.tolist(), reading.tolist(), place.tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0)[low:low + 500].take(pa.array(owner)), pa.array(hashes.view("i8")), pa.array(place),
-                         pa.array(level), pa.array(np.maximum(texts.counts - WIDTH + 1, 1)[owner]), pa.array(slots, slot_type),
-                         pa.array(np.full(len(owner), width))],
-                        ["id", "run", "place", "level", "runs", "slots", "width"])
+                         pa.array(level), pa.array(places[owner]), pa.array(slots, slot_type), pa.array(np.full(len(owner), kind))],
+                        ["id", "run", "place", "level", "runs", "slots", "kind"])
         # The process goes on to other tasks, which need the memory.
         _words.clear()
 
-    return table.mapInArrow(runs, "id long, run long, place long, level long, runs long, slots array<struct<spot:long,value:string>>, width long")
+    return table.mapInArrow(runs, "id long, run long, place long, level long, runs long, slots array<struct<spot:long,value:string>>, kind long")
 
 
 def run_filter(runs: DataFrame) -> np.ndarray:
@@ -181,8 +226,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, id_c
     """Documents that hold at least ``share`` of an item's runs of five template words.
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``found``
-    (share of the item's runs) and ``verbatim`` (every slot holds the item's own
-    value). Items under five words are found word for word only. NULL and empty texts hold
+    (share of the item's runs) and ``verbatim`` (every slot found holds the item's own
+    value). Items under five words, and those with nothing but numbers, names and
+    units in each run, are found word for word only. NULL and empty texts hold
     nothing; rows with a NULL document or item id are ignored; rows with equal
     ids count as one text; an empty table on either side gives no rows.
     """
@@ -192,14 +238,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, id_c
 
     items = template_runs(texts(benchmark, item_col, item_text_col))
     there = docs.sparkSession.sparkContext.broadcast(run_filter(items))
-    # At most one row per width.
-    widths = tuple(r["width"] for r in items.select("width").distinct().collect())
-    found = template_runs(texts(docs, id_col, text_col), there, widths)
+    # At most one row per kind.
+    kinds = tuple(r["kind"] for r in items.select("kind").distinct().collect())
+    found = template_runs(texts(docs, id_col, text_col), there, kinds)
     pairs = found.select(F.col("id").alias("doc_id"), "run", F.col("level").alias("at"), F.col("slots").alias("mine")).join(
-        items.select(F.col("id").alias("item_id"), "run", "place", "level", "runs", F.col("slots").alias("theirs"), "width"), "run")
+        items.select(F.col("id").alias("item_id"), "run", "place", "level", "runs", F.col("slots").alias("theirs")), "run")
     fills = F.zip_with("theirs", "mine", lambda t, m: F.struct(
         t["spot"].alias("spot"), t["value"].alias("theirs"), m["value"].alias("mine")))
-    pairs = pairs.where((F.col("width") == WIDTH) | F.forall(fills, lambda f: f["theirs"] == f["mine"]))
     # One occurrence of an item keeps the distance between its places and the text's, names not counted.
     occurrences = pairs.groupBy("doc_id", "item_id", "runs", (F.col("at") - F.col("level")).alias("shift")).agg(
         F.collect_set(F.struct("place", fills.alias("fills"))).alias("found"))

@@ -74,3 +74,20 @@ def test_items_of_few_words_are_found_word_for_word(spark):
                                  "doc_id long, text string")
     rows = decontamination.contaminated(docs, items).collect()
     assert {(r.doc_id, r.item_id, r.found) for r in rows} == {(1, 1, 1.0), (3, 2, 1.0)}
+
+
+def test_tables_of_numbers_meet_only_their_own_values(spark):
+    # Made-up items and texts.
+    numbers = " ".join(str(k) for k in range(100, 140))
+    item = f"The yearly totals were {numbers} as the old harbour office wrote in its last report"
+    changed = item.replace("10", "77")
+    items = spark.createDataFrame([(1, numbers), (2, item), (3, "42")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(str(k) for k in range(3000, 9000))), (2, f"see {numbers} there"), (3, item), (4, changed), (5, "take 42.")],
+                                 "doc_id long, text string")
+    rows = {(r.doc_id, r.item_id): r for r in decontamination.contaminated(docs, items).collect()}
+    assert set(rows) == {(2, 1), (3, 1), (3, 2), (4, 2), (5, 3)}
+    assert all(r.found == 1 for r in rows.values()) and rows[3, 2].verbatim and not rows[4, 2].verbatim
+    runs = decontamination.template_runs(items.withColumnRenamed("item_id", "id"))
+    there = spark.sparkContext.broadcast(decontamination.run_filter(runs))
+    # The long table of other numbers sends nothing on.
+    assert decontamination.template_runs(docs.where("doc_id = 1").withColumnRenamed("doc_id", "id"), there).join(runs, "run").count() == 0
