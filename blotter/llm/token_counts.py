@@ -23,6 +23,60 @@ from blotter.llm.bpe import MAX_PIECE_CHARS, MAX_PIECES, byte_characters, split_
 from blotter.llm.staging import id_and_text
 
 
+class ChangingWord:
+    """Token count of a long word that changes in one place at a time.
+
+    Keeps, for every prefix, its last token and its number of tokens inside a
+    longer word. After a change they are found anew from there on, until they
+    agree with the old ones for as long as a token can be.
+    """
+
+    def __init__(self, table: PrefixCounts):
+        self.table, self.raw, self.symbols = table, b"", ""
+        self.lasts, self.inner, self.count = [""], np.zeros(1, "i8"), 0
+
+    def token_before(self, end: int, ending: str = "") -> tuple[int, str]:
+        """Start and text of the last token of ``symbols[:end]``."""
+        vocab, apart = self.table.vocab, self.table.stays_apart
+        for start in range(end - 1, max(-1, end - self.table.longest - 1), -1):
+            token = self.symbols[start:end] + ending
+            if token in vocab and apart(self.lasts[start], token):
+                return start, token
+        raise ValueError("a symbol is missing in the vocabulary")
+
+    def become(self, raw: bytes) -> None:
+        """Take new UTF-8 text."""
+        old, new = np.frombuffer(self.raw, "u1"), np.frombuffer(raw, "u1")
+        size = same = min(len(old), len(new))
+        if not raw.startswith(self.raw):
+            differs = np.flatnonzero(old[:size] != new[:size])
+            same = int(differs[0]) if len(differs) else size
+        differs = np.flatnonzero(old[len(old) - size + same:][::-1] != new[len(new) - size + same:][::-1])
+        alike = int(differs[0]) if len(differs) else size - same
+        middle = raw[same:len(new) - alike].decode("latin-1").translate(self.table.table)
+        self.symbols = self.symbols[:same] + middle + self.symbols[len(old) - alike:]
+        self.raw, moved = raw, len(new) - len(old)
+
+        inner, found, agreeing, gap, rest = self.inner, [], 0, None, len(new) + 1
+        lasts = self.lasts[same + 1:]
+        del self.lasts[same + 1:]
+        for end in range(same + 1, len(new) + 1):
+            start, token = self.token_before(end)
+            found.append((int(inner[start]) if start <= same else found[start - same - 1]) + 1)
+            self.lasts.append(token)
+            if end > len(new) - alike:
+                before = end - moved
+                apart = found[-1] - int(inner[before])
+                agreeing = (agreeing if apart == gap else 0) + 1 if lasts[before - same - 1] == token else 0
+                gap = apart
+                if agreeing > self.table.longest:
+                    rest = end + 1
+                    break
+        self.lasts += lasts[rest - moved - same - 1:]
+        self.inner = np.concatenate([inner[:same + 1], np.array(found, "i8"), inner[rest - moved:] + (gap or 0)])
+        self.count = int(self.inner[self.token_before(len(new), self.table.suffix)[0]]) + 1
+
+
 class PrefixCounts(dict):
     """Maps a piece of text to the change of the token count at each character.
 
@@ -90,7 +144,7 @@ class PrefixCounts(dict):
         return [state[2] for state in states]
 
     def changes(self, piece: str) -> bytes:
-        lower = piece.lower()
+        lower = piece.replace("Σ", "σ").lower()  # the library knows no form for word ends
         if not piece.isascii() and (len(lower) != len(piece) or not unicodedata.is_normalized("NFC", piece)
                                     or any(map(unicodedata.combining, piece))):
             return self.library_changes(piece)
@@ -125,15 +179,43 @@ class PrefixCounts(dict):
             done, word = max(done, end), word_id
         return [piece[a:b] for a, b in pairwise([*cuts, len(piece)])]
 
+    def growing_counts(self, piece: str) -> list[int] | None:
+        """Token count of every prefix of a piece in which marks still move and letters still compose.
+
+        None if the library counts otherwise, as it may for characters newer than its tables.
+        """
+        text, words, counts = "", [], [0]
+        for char in piece:
+            mark = unicodedata.combining(char)
+            if words and mark and mark == unicodedata.combining(text[-1]) and words[-1].raw.endswith(text[-1].encode()):
+                # Behind a mark of its own class a mark neither moves nor composes.
+                text += char
+                words[-1].become(words[-1].raw + char.encode())
+            else:
+                text = unicodedata.normalize("NFC", text + char.lower())
+                split = self.split(text)
+                words = words[:len(split)] + [ChangingWord(self) for _ in split[len(words):]]
+                for word, now in zip(words, split):
+                    if word.raw != (now := now.encode()):
+                        word.become(now)
+            counts.append(sum(word.count for word in words))
+        return counts if counts[-1] == len(self.library.encode(piece, add_special_tokens=False).ids) else None
+
     def library_changes(self, piece: str) -> bytes:
         """For contractions, combining marks and special strings, whose splits depend on what follows.
 
-        Every prefix is encoded; long pieces are cut into :meth:`parts` first.
+        Every prefix is encoded; long pieces are cut into :meth:`parts` first,
+        and :meth:`growing_counts` takes parts that stay long.
         """
-        if len(piece) > MAX_PIECE_CHARS and len(parts := self.parts(piece)) > 1:
-            return b"".join(self[part][1:] for part in parts)
-        counts = [0, *(len(self.library.encode(piece[:k], add_special_tokens=False).ids)
-                       for k in range(1, len(piece) + 1))]
+        counts = None
+        if len(piece) > MAX_PIECE_CHARS:
+            if len(parts := self.parts(piece)) > 1:
+                return b"".join(self[part][1:] for part in parts)
+            if not any(s in piece.lower() for s in self.special):
+                counts = self.growing_counts(piece)
+        if counts is None:
+            counts = [0, *(len(self.library.encode(piece[:k], add_special_tokens=False).ids)
+                           for k in range(1, len(piece) + 1))]
         return np.clip(np.diff(counts), -127, 127).astype("i1").tobytes()
 
     def __missing__(self, piece: str) -> bytes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from blotter.llm import bpe, packing, queries, token_counts, token_files
 
 ODD_TEXTS = ["", " ", "   ", "a  b   c \n d\n\ne\t f", "it's we'RE 'sx ''s", "x<|endoftext|>y <|endoftext|> z",
              "日本語 テキスト。 ñ é ｆｕｌｌ", "é a ́b", "İstanbul ΣΑΣ", "a\x1cb \x85 c\xa0 d", "don't 45a5",
-             "longword" * 400, "\r\n \r\n x", "same text", "same text"]
+             "longword" * 400, "ΤΟΥΣ ΤΗΣ ΩΣ ΙΗΣΟΥΣ", "\r\n \r\n x", "same text", "same text"]
 
 
 def vocabulary(name: str) -> str:
@@ -57,6 +58,22 @@ def test_prefix_counts_do_not_depend_on_length():
         assert token_counts.counts_at(table.of_text(text)).tolist() == want, text
 
 
+def test_prefix_counts_of_moving_marks():
+    """Made-up runs of combining marks, which take their order by class and may compose with the letter."""
+    table = token_counts.PrefixCounts(bpe.default_vocabulary("word_bpe_49k.json"))
+    library, draw = Tokenizer.from_file(vocabulary("word_bpe_49k.json")), random.Random(5)
+    marks = "\u0300\u0301\u0302\u0308\u0323\u0327\u031b\u0338\u0345"
+    texts = [draw.choice("aeoUIs") + "".join(draw.choices(marks, k=draw.randrange(49, 110))) for _ in range(40)]
+    texts += [draw.choice("aeoUI") + "".join(m * draw.randrange(1, 30) for m in draw.choices(marks, k=9)) for _ in range(20)]
+    texts += ["".join(draw.choices(["a", "E", "'", "!", *marks[:5], "\u1112", "\u1161", "\u11ab"], k=90)) for _ in range(40)]
+    for text in texts:
+        want = [len(e.ids) for e in library.encode_batch([text[:k] for k in range(len(text) + 1)], add_special_tokens=False)]
+        assert token_counts.counts_at(table.of_text(text)).tolist() == want, ascii(text)
+        assert table.growing_counts(text) == want
+    long = "a" + marks[1] * 40000
+    assert token_counts.counts_at(table.of_text(long))[-1] == len(library.encode(long, add_special_tokens=False).ids)
+
+
 def test_token_counts_of_odd_rows(spark, odd_docs):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     got = token_counts.prefix_token_counts(odd_docs, bpe.default_vocabulary("word_bpe_49k.json"), limit=5)
