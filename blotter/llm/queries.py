@@ -43,7 +43,8 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and positions of the credentials in every document."""
     found = secrets.find_spans(read_table(spark, tables_dir, "documents"))
-    kinds = {k: F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
+    found = found.withColumn("kinds", F.col("spans.kind"))
+    kinds = {k: (F.size("kinds") - F.size(F.array_remove("kinds", i))).cast("long").alias(f"n_{k}")
              for i, k in enumerate(secrets.KINDS)}
     base = F.filter("spans", lambda s: s["kind"] < len(secrets.BASE))
     return found.select("doc_id", *(kinds[k] for k in secrets.BASE),
