@@ -120,7 +120,7 @@ def spelling_clusters(spark: SparkSession, tables_dir: str, columns: list[str] |
 def column_dependencies(spark: SparkSession, tables_dir: str, share: float = 0.01, columns: list[str] | None = None) -> DataFrame:
     """Columns, alone or in pairs, that determine another one; their conflicting values are written."""
     columns = columns or CODED_COLUMNS
-    lines = stored(unique_complaint_lines(spark, tables_dir, columns), "coded_lines")
+    lines = unique_complaint_lines(spark, tables_dir, columns)
     rules, conflicts = dependencies.column_dependencies(lines, columns, share)
     stored(conflicts, "dependency_conflicts")
     return rules

@@ -75,3 +75,17 @@ def test_rules_equal_a_test_of_each_pair(spark):
     wrong = conflicts.where("determinant = 'fine' and target = 'coarse' and target_value = '9'").agg(F.sum("n")).first()[0]
     assert errors == wrong > 0
     assert dependencies.column_dependencies(lines.limit(0), columns, key="key")[0].count() == 0
+
+
+def test_rules_read_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = spark.createDataFrame([(k, str(k % 5), str(k % 10), "x") for k in range(200)], "key int, a string, b string, c string")
+    rules, _ = dependencies.column_dependencies(lines.mapInArrow(counted, lines.schema), ["a", "b", "c"], key="key")
+    assert ("b", "a") in {(r.determinant, r.target) for r in rules.collect()}
+    assert read.value == 200
