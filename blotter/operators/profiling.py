@@ -26,12 +26,17 @@ def key_uniqueness(lines: DataFrame, key: str = "cmplnt_num") -> DataFrame:
     """Do key values identify lines?
 
     A key conflicts when its lines are not identical in every column (NULL
-    equals NULL, '' differs from NULL). Grouping by every column gives the
+    equals NULL, '' differs from NULL). Lines are compared by their SHA-256
+    digest, so only that and the key are shuffled. Grouping by both gives the
     distinct lines with their multiplicity; grouping those by key gives each
     key's line count and its number of distinct lines. Both steps are hash
     aggregates whose map-side combine absorbs keys with many copies.
     """
-    per_line = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_m"))
+    # Each cell with its length before it, so that text can't move between cells unseen.
+    texts = [F.col(c).cast("string") for c in lines.columns]
+    whole = F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts))
+    digests = lines.select(key, F.unhex(F.sha2(whole.cast("binary"), 256)).alias("_line"))
+    per_line = digests.groupBy(key, "_line").agg(F.count(F.lit(1)).alias("_m"))
     per_key = per_line.groupBy(key).agg(F.sum("_m").alias("n"), F.count(F.lit(1)).alias("v"))
     return per_key.agg(
         F.sum("n").cast("bigint").alias("n_lines"),

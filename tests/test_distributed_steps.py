@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from blotter.operators import descriptives, ordering
+from blotter.operators import descriptives, ordering, profiling
 from blotter.plans import exports, profile
 from blotter.session import fresh_dir
 from blotter.sources.tables import COMPLAINT_COLUMNS, complaint_lines, read_table, unique_complaint_lines
@@ -157,3 +157,13 @@ def test_numbering_splits_a_hot_key(spark):
     assert ks == sorted(ks)
     per_task = got.where("k = 7").select(F.spark_partition_id().alias("p")).distinct().count()
     assert per_task > 1
+
+
+def test_key_check_shuffles_no_whole_lines(spark):
+    rows = [("1", "a", None), ("1", None, "a"), ("2", "", "b"), ("2", None, "b"), ("3", "ab", "c"), ("3", "a", "bc"),
+            ("4", "x", "y"), ("4", "x", "y"), ("5", "x", "y"), (None, "x", None), (None, "x", None)]
+    found = profiling.key_uniqueness(spark.createDataFrame(rows, "k string, first string, second string"), "k")
+    assert tuple(found.first()) == (11, 6, 5, 3, False)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("first#" in line for line in shuffles)
