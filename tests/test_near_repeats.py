@@ -6,7 +6,9 @@ import datetime as dt
 import random
 from itertools import combinations
 
-from blotter.operators.near_repeats import near_repeats
+import pandas as pd
+
+from blotter.operators.near_repeats import _partners, near_repeats
 
 
 def pair_counts(points: list, feet: int, days: int) -> tuple:
@@ -33,3 +35,13 @@ def test_equals_all_pairs(spark):
             c: pair_counts(p, feet, days) for c, p in groups.items() if len(p) > 1}
         assert got["apart"].expected_pairs == 0 and got["apart"].ratio is None
     assert near_repeats(incidents.limit(0)).count() == 0
+
+
+def test_few_pairs_are_held_at_a_time():
+    draw = random.Random(5)
+    rows = pd.DataFrame([(draw.randrange(300), draw.randrange(300), draw.randrange(40), draw.randrange(1, 4), draw.random() < 0.7)
+                         for _ in range(300)], columns=["x", "y", "day", "n", "home"])
+    points = list(rows.itertuples(index=False))
+    want = sum(a.n * b.n for a in points if a.home for b in points
+               if (a.x - b.x) ** 2 + (a.y - b.y) ** 2 <= 50 ** 2 and abs(a.day - b.day) <= 7)
+    assert [_partners(rows, 50, 7, most) for most in (1, 100, 1 << 20)] == [want] * 3
