@@ -22,6 +22,7 @@ TIME_COLUMNS = ["cmplnt_fr_tm", "cmplnt_to_tm"]
 CODE_COLUMNS = ["ky_cd", "pd_cd", "addr_pct_cd", "x_coord_cd", "y_coord_cd"]
 COORDINATE_COLUMNS = ["latitude", "longitude"]
 NINE_DIGITS = r"^[0-9]{9}\z"
+LINES_PER_RANGE = 250_000
 
 
 def typed_columns(lines: DataFrame) -> DataFrame:
@@ -101,13 +102,16 @@ def chunk_export(spark: SparkSession, tables_dir: str, parts: int = 3,
     """Cut distinct complaints into ``parts`` consecutive chunks by number.
 
     Chunks 1..parts-1 hold ``floor(n / parts)`` lines and the last the rest.
-    Each chunk's full lines are written as CSV with a header and a row index,
-    one folder per chunk.
+    Each chunk's full lines are written as gzip-compressed CSV with a header and
+    a row index, one folder per chunk.
     """
     base = out_dir or fresh_dir(spark, "chunk_export")
     lines = unique_complaint_lines(spark, tables_dir).withColumn("k", cells.as_long(KEY)) \
         .where(F.col("k").isNotNull())
-    numbered = ordering.numbered(lines, ["k"])
+    # Ranges of a bounded number of lines are sorted in memory, however long the table.
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                 read_table(spark, tables_dir, "complaints").count() // LINES_PER_RANGE)
+    numbered = ordering.numbered(lines, ["k"], buckets=ranges)
     n = numbered.agg(F.count(F.lit(1))).first()[0]
     size = n // parts
     if size == 0:
@@ -120,7 +124,7 @@ def chunk_export(spark: SparkSession, tables_dir: str, parts: int = 3,
     # recomputing ``out`` for the files and for the result gives the same rows.
     csv_io.write_csv(out.select("chunk", "row_index", *COMPLAINT_COLUMNS)
                      .sortWithinPartitions("chunk", "row_index"),
-                     base, index_col="row_index", partition_by=["chunk"])
+                     base, index_col="row_index", partition_by=["chunk"], compression="gzip")
     return out.select(KEY, "position", "chunk", "row_index")
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from blotter.operators import descriptives, ordering, profiling
 from blotter.plans import exports, profile
 from blotter.session import fresh_dir
+from blotter.sources import tables
 from blotter.sources.tables import COMPLAINT_COLUMNS, complaint_lines, read_table, unique_complaint_lines
 from blotter.streaming import complaints as stream
+from frames import spark_rows
 
 
 def test_numbering_equals_a_global_row_number(spark):
@@ -52,6 +54,26 @@ def test_chunks_are_consecutive(spark, small_dir):
     assert sorted(r.position for r in rows) == list(range(1, n + 1))
 
 
+def test_chunk_files_are_compressed_and_whole(spark, small_dir):
+    out = fresh_dir(spark, "chunks")
+    rows = exports.chunk_export(spark, small_dir, parts=3, out_dir=out).collect()
+    for chunk in (1, 2, 3):
+        files = spark.read.option("header", True).csv(f"{out}/chunk={chunk}")
+        assert all(name.endswith(".csv.gz") for name in files.inputFiles())
+        assert files.columns == ["row_index", *COMPLAINT_COLUMNS]
+        written = sorted((int(r.row_index), r.cmplnt_num) for r in files.select("row_index", "cmplnt_num").collect())
+        assert written == sorted((r.row_index, r.cmplnt_num) for r in rows if r.chunk == chunk)
+
+
+def test_only_lines_with_copies_are_shuffled_whole(spark):
+    lines = spark.range(100_000, 105_000).select(
+        F.col("id").cast("string").alias("cmplnt_num"), *[F.concat(F.lit(c), "id").alias(c) for c in COMPLAINT_COLUMNS[1:]])
+    copied = lines.unionByName(lines.where(F.col("cmplnt_num") < "100020")).unionByName(lines.limit(5))
+    single, shared = tables.split_by_copies(copied)
+    assert shared.count() < 100 and single.count() + shared.count() == copied.count()
+    assert spark_rows(tables.distinct_lines(copied)) == spark_rows(lines)
+
+
 def _stage(spark, lines, folder, parts):
     """Split lines into files that arrive one per batch."""
     for i in range(parts):
