@@ -136,6 +136,17 @@ def test_inferred_scan_ignores_repeated_header_lines(spark):
     assert sorted(r[0] for r in index.collect()) == [0, 1, 2]
 
 
+def test_type_inference_tests_each_cell_with_one_expression(spark):
+    row = ("7", "-3000000000", "99999999999999999999", "0.5", " 1", None)
+    df = spark.createDataFrame([row, ("12",) * 6], "a string, b string, c string, d string, e string, f string")
+    assert csv_io.inferred_types(df) == {"a": "int", "b": "bigint", "c": "double", "d": "double", "e": "string", "f": "int"}
+    assert csv_io.inferred_types(df.limit(1))["f"] == "string"
+
+    def patterns(frame):
+        return csv_io.needed_types(frame)._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+    assert patterns(df) == patterns(df.select("*", *[df.a.alias(f"a{i}") for i in range(30)])) > 0
+
+
 def test_two_header_csv_years_align_by_label(spark):
     import os
 
