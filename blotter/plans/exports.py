@@ -58,7 +58,8 @@ def _split_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None)
     reason = quarantine_reason()
     aside = raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
     aside.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    typed = typed_columns(distinct_lines(raw.where(reason.isNull()))).withColumn("report_year", F.year("rpt_dt"))
+    # A header line has no number either, so the number alone tells which lines are kept.
+    typed = typed_columns(distinct_lines(raw.where(cells.matches(KEY, NINE_DIGITS)))).withColumn("report_year", F.year("rpt_dt"))
     typed.write.mode("errorifexists").partitionBy("report_year").parquet(f"{base}/typed")
     # With the schema given, results without any row can be read back too.
     return (spark.read.schema(typed.schema).parquet(f"{base}/typed").drop("report_year"),
