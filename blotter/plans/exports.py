@@ -23,6 +23,8 @@ CODE_COLUMNS = ["ky_cd", "pd_cd", "addr_pct_cd", "x_coord_cd", "y_coord_cd"]
 COORDINATE_COLUMNS = ["latitude", "longitude"]
 NINE_DIGITS = r"^[0-9]{9}\z"
 LINES_PER_RANGE = 250_000
+# More than the years that a report date can have, so each year of a task has its file open.
+OPEN_FILES = 150
 
 
 def typed_columns(lines: DataFrame) -> DataFrame:
@@ -51,6 +53,20 @@ def quarantine_reason():
             .when(~cells.matches(KEY, NINE_DIGITS), F.lit("bad_key")))
 
 
+def write_by_year(typed: DataFrame, path: str) -> None:
+    """Write one folder per report year without first sorting each task's lines by year.
+
+    That sort would hold or spill whole lines. The session's setting is put back afterwards.
+    """
+    conf, setting = typed.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, str(OPEN_FILES))
+    try:
+        typed.write.mode("errorifexists").partitionBy("report_year").parquet(path)
+    finally:
+        conf.set(setting, before)
+
+
 def _split_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
     """Write the typed and the quarantined lines and return both as written."""
     base = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else fresh_dir(spark, "typed_complaints")
@@ -60,7 +76,7 @@ def _split_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None)
     aside.write.mode("errorifexists").parquet(f"{base}/quarantine")
     # A header line has no number either, so the number alone tells which lines are kept.
     typed = typed_columns(distinct_lines(raw.where(cells.matches(KEY, NINE_DIGITS)))).withColumn("report_year", F.year("rpt_dt"))
-    typed.write.mode("errorifexists").partitionBy("report_year").parquet(f"{base}/typed")
+    write_by_year(typed, f"{base}/typed")
     # With the schema given, results without any row can be read back too.
     return (spark.read.schema(typed.schema).parquet(f"{base}/typed").drop("report_year"),
             spark.read.schema(aside.schema).parquet(f"{base}/quarantine"))

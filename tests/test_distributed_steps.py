@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import descriptives, ordering, profiling
@@ -189,3 +189,18 @@ def test_key_check_shuffles_no_whole_lines(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
     assert shuffles and not any("first#" in line for line in shuffles)
+
+
+def test_typed_lines_are_not_sorted_for_their_year_folders(spark, small_dir, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", {}
+    before, parquet = spark.conf.get(setting), DataFrameWriter.parquet
+
+    def write(writer, path, *args, **kwargs):
+        seen[path.rsplit("/", 1)[1]] = int(spark.conf.get(setting))
+        return parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    typed = exports.typed_complaints(spark, small_dir)
+    years = typed.select(F.year("rpt_dt")).distinct().count()
+    assert seen["typed"] > years  # as many files open as there are years, so nothing is sorted or spilled
+    assert spark.conf.get(setting) == before
