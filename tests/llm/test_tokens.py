@@ -36,6 +36,26 @@ def test_ids_equal_the_library(name, small_dir, spark):
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == want.ids, text[:80]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_many_texts_equal_the_library(name):
+    encoder, library = bpe.TextEncoder(bpe.default_vocabulary(name)), Tokenizer.from_file(vocabulary(name))
+    texts = ODD_TEXTS + ["a new, word. é, new. Σ. x., ,. .", "a\n new\n, 's, we're. \u0301, 12. 1,2, ", "a  new, <|endoftext|>, b<|endoftext|>."] * 2
+    got = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode_all(texts)]
+    assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_new_words_are_merged_together(monkeypatch):
+    alone = []
+    one = bpe.PieceEncoder.ids
+    monkeypatch.setattr(bpe.PieceEncoder, "ids", lambda self, piece: alone.append(piece) or one(self, piece))
+    draw = random.Random(3)
+    texts = ["start " + " ".join("".join(draw.choices("aehinorst", k=9)) + draw.choice(["", ",", "."]) for _ in range(500))
+             for _ in range(20)]
+    encoder = bpe.TextEncoder(bpe.default_vocabulary("byte_bpe_50k.json"))
+    assert len(encoder.encode_all(texts)) == 20
+    assert alone == ["start"]
+
+
 def test_every_prefix_count_is_exact(small_dir, spark):
     table = token_counts.PrefixCounts(bpe.default_vocabulary("word_bpe_49k.json"))
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
