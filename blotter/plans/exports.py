@@ -128,13 +128,10 @@ def chunk_export(spark: SparkSession, tables_dir: str, parts: int = 3,
     # Ranges of a bounded number of lines are sorted in memory, however long the table.
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                  read_table(spark, tables_dir, "complaints").count() // LINES_PER_RANGE)
-    numbered = ordering.numbered(lines, ["k"], buckets=ranges)
-    n = numbered.agg(F.count(F.lit(1))).first()[0]
-    size = n // parts
-    if size == 0:
-        chunk = F.lit(parts)
-    else:
-        chunk = F.least(F.lit(parts), F.floor((F.col("position") - 1) / size) + 1)
+    # The number of lines comes with each line, so the stored lines aren't read once more to count them.
+    numbered = ordering.numbered(lines.withColumn("one", F.lit(1)), ["k"], buckets=ranges, summed="one")
+    size = F.floor(F.col("total") / parts)
+    chunk = F.when(size == 0, parts).otherwise(F.least(F.lit(parts), F.floor((F.col("position") - 1) / size) + 1))
     out = (numbered.withColumn("chunk", chunk.cast("int"))
            .withColumn("row_index", (F.col("position") - 1 - (F.col("chunk") - 1) * size).cast("bigint")))
     # Positions derive from the checkpointed ranges inside ``numbered``, so

@@ -65,6 +65,40 @@ def test_chunk_files_are_compressed_and_whole(spark, small_dir):
         assert written == sorted((r.row_index, r.cmplnt_num) for r in rows if r.chunk == chunk)
 
 
+def test_chunk_files_are_written_in_one_pass_over_the_numbered_lines(spark, small_dir, monkeypatch):
+    read, numbered = spark.sparkContext.accumulator(0), ordering.numbered
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def watched(*args, **kwargs):
+        lines = numbered(*args, **kwargs)
+        return lines.mapInArrow(counted, lines.schema)
+
+    monkeypatch.setattr(ordering, "numbered", watched)
+    out = exports.chunk_export(spark, small_dir)
+    written = read.value
+    assert written == out.count() > 0
+
+
+def test_chunks_of_few_and_odd_lines(spark):
+    # Made-up lines: repeated lines, a header line, numbers that are none, and one number written in two ways.
+    numbers = ["12", "7", "7", "007", "-3", "cmplnt_num", "x1", "", None]
+    fields = [F.when(F.col("cmplnt_num") == "cmplnt_num", F.lit(c)).alias(c) for c in COMPLAINT_COLUMNS[1:]]
+    lines = spark.createDataFrame([(n,) for n in numbers], "cmplnt_num string").select("cmplnt_num", *fields)
+
+    def chunks(kept, parts):
+        folder = fresh_dir(spark, "few_lines")
+        kept.write.parquet(f"{folder}/complaints.parquet")
+        return sorted((r.position, r.chunk, r.row_index, int(r.cmplnt_num)) for r in exports.chunk_export(spark, folder, parts).collect())
+
+    assert chunks(lines, 3) == [(1, 1, 0, -3), (2, 2, 0, 7), (3, 3, 0, 7), (4, 3, 1, 12)]
+    assert chunks(lines, 5) == [(1, 5, 0, -3), (2, 5, 1, 7), (3, 5, 2, 7), (4, 5, 3, 12)]
+    assert chunks(lines.limit(0), 3) == []
+
+
 def test_only_lines_with_copies_are_shuffled_whole(spark):
     lines = spark.range(100_000, 105_000).select(
         F.col("id").cast("string").alias("cmplnt_num"), *[F.concat(F.lit(c), "id").alias(c) for c in COMPLAINT_COLUMNS[1:]])
