Quality audit: label each distinct value once (quality_audit)

Symptom: quality_audit spent most of its time testing the validation rules on every cell of every line, repeated values included.
Evidence: over 2.2 million lines, a trial without the rules took a third of that stage's CPU time (52 instead of 154 s); 51 million cells hold 6.8 million distinct values.
Fix: count the cells by column and value first, then apply the rules to the distinct values; the label also leaves the grouping key.
Effect: at 1 GB of input CPU 1184 -> 1097 s, shuffle 1.20 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 63 -> 31 s, peak JVM execution memory of a task 839 -> 738 MB; at 6 GB of input CPU 7050 -> 5006 s, shuffle 4.69 -> 6.53 GB, spill 2.49 -> 0.00 GB, read 17.11 -> 17.11 GB, longest task 91 -> 39 s, peak JVM execution memory of a task 919 -> 805 MB; with hot keys, at 1 GB of input CPU 1527 -> 1058 s, shuffle 1.20 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 85 -> 32 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -1,10 +1,11 @@
 """Cell validation and column audit of raw text tables.
 
 All three operators label cells with the same rule list (see
-:mod:`blotter.functions.rules`). Each rule's label is computed once per line;
-lines are then unpivoted into one row per ruled cell and counted by a single
-aggregate that combines map-side before its shuffle, so the number of jobs
-and shuffles does not grow with the number of rules.
+:mod:`blotter.functions.rules`). Each rule's label is computed once per line,
+or once per distinct value where those are needed anyway. Lines are unpivoted
+into one row per ruled cell and counted by a single aggregate that combines
+map-side before its shuffle, so the number of jobs and shuffles does not grow
+with the number of rules.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import cells
 from blotter.functions.rules import INVALID, NULL, VALID, Rule
+from blotter.operators.profiling import unpivot_cells
 
 
 def labelled(df: DataFrame, rules: list[Rule], keep: list[str] | None = None) -> DataFrame:
@@ -70,19 +72,22 @@ def quality_audit(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
     ``n_missing`` counts NULL or '' cells, ``n_space`` cells of one space;
     ``min_text``/``max_text`` and the exact ``n_distinct`` skip NULL, '' and
-    ' '. Each line is unpivoted once into ``(column, value, label)`` rows and
-    grouped by ``(column, value, label)``; a value's label depends only on
-    the value, so the groups are the distinct values and every count follows
-    from that one grouped table, whose partial aggregation already collapses
-    repeated values map-side. The text extremes come from an ungrouped
+    ' '. Each line is unpivoted once into ``(column, value)`` rows, which are
+    counted by column and value; the partial aggregation already collapses
+    repeated values map-side. A value's label depends only on the value, so
+    each distinct value is labelled once, not once per line, and every count
+    follows from that one table. The text extremes come from an ungrouped
     aggregate of their own: under a grouping key Spark would sort for them.
     """
     keep = [r.column for r in rules]
-    cells_ = labelled(df, rules, keep).select(F.inline(F.array(*[
-        F.struct(F.lit(r.column).alias("col_name"), F.col(r.column).alias("value"),
-                 F.col(f"_l{i}").alias("label"))
-        for i, r in enumerate(rules)])))
-    values = cells_.groupBy("col_name", "value", "label").agg(F.count(F.lit(1)).alias("n"))
+    found = unpivot_cells(df, keep).toDF("_name", "_value").groupBy("_name", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    # Every rule finds the value under its own column's name; only the label of the column it came from is worked out.
+    placed = found.select("*", *[F.col("_value").alias(c) for c in keep])
+    label = F.when(F.col("_name") == keep[0], F.col("_l0"))
+    for i, c in enumerate(keep[1:], 1):
+        label = label.when(F.col("_name") == c, F.col(f"_l{i}"))
+    values = labelled(placed, rules, ["_name", "_value", "_n"]).select(
+        F.col("_name").alias("col_name"), F.col("_value").alias("value"), F.col("_n").alias("n"), label.alias("label"))
     v, n = F.col("value"), F.col("n")
     present = cells.is_present(v, cells.MISSING_OR_SPACE)
 

@@ -121,3 +121,27 @@ def test_digit_range_pattern_matches_exactly():
         pattern = re.compile("^" + cells.digit_range_pattern(lo, hi, width) + "$")
         for v in range(10 ** width):
             assert bool(pattern.match(f"{v:0{width}d}")) == (lo <= v <= hi)
+
+
+def test_audit_labels_each_distinct_value_once(spark):
+    tested = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def short(text):
+        tested.add(1)
+        return text is not None and len(text) < 3
+
+    lines = spark.range(0, 1000, 1, 4).select(F.repeat(F.lit("x"), (F.col("id") % 5 + 1).cast("int")).alias("c"))
+    audit = V.quality_audit(lines, [Rule("c", "text", short)]).collect()
+    assert [(r.n_valid, r.n_invalid, r.n_distinct) for r in audit] == [(400, 600, 5)]
+    assert 5 <= tested.value < 100
+
+
+def test_audit_keeps_the_rules_of_columns_with_equal_values_apart(spark):
+    # Made-up cells: missing ones, a space, and the same texts in columns with different rules.
+    rows = [("7", "7"), ("7", "7"), ("ab", "ab"), (" ", " "), ("", ""), (None, None), (None, "ab")]
+    lines = spark.createDataFrame(rows, "value string, n string")
+    rules = [Rule("value", "integer", digits()), Rule("n", "text", lambda c: c == "ab", cells.MISSING_OR_SPACE)]
+    assert sorted(map(tuple, V.quality_audit(lines, rules).collect())) == [
+        ("n", 7, 2, 1, 2, 2, 3, "7", "ab", 2, False), ("value", 7, 3, 1, 2, 2, 3, "7", "ab", 2, False)]
+    assert V.quality_audit(lines.limit(0), rules).collect() == []
